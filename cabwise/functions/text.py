@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabwise.functions.timefn import local_text
+
 _INTEGRAL = {"tinyint", "smallint", "int", "bigint", "byte", "short", "long", "integer"}
 
 
@@ -27,7 +29,7 @@ def value_text(c: Column, dtype: str) -> Column:
     if dtype in _INTEGRAL or dtype == "string":
         return c.cast("string")
     if dtype.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return local_text(c)
     if dtype in ("double", "float"):
         return plain_decimal_text(c.cast("double"))
     if dtype == "date":

@@ -55,31 +55,43 @@ def file_month_start(file_name: Column) -> Column:
     return F.to_date(F.concat(file_month(file_name), F.lit("-01")))
 
 
+def _utc_instant(text: Column, pattern: str) -> Column:
+    """Strictly parse text that carries an explicit UTC offset ('Z')."""
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
+
+
+def text_as_utc(text: Column) -> Column:
+    """Read 'yyyy-MM-dd HH:mm:ss' text as a UTC instant; null if invalid.
+
+    The explicit offset keeps the result independent of the session time
+    zone; the strict parser rejects impossible dates such as Feb 30.
+    """
+    return F.when(text.rlike(TEXT_TIME), _utc_instant(text, "yyyy-MM-dd HH:mm:ss"))
+
+
 def parse_local_time(text: Column) -> Column:
     """Read 'yyyy-MM-dd HH:mm:ss' text as a zone-less timestamp; null if invalid.
 
-    Fields are taken apart by pattern and rebuilt, so impossible dates
-    (Feb 30) and other formats give null instead of failing the job.
+    Text is first checked with the strict lenient-free parser, so other
+    formats and impossible dates give null instead of failing the job.
     """
-    part = [F.regexp_extract(text, TEXT_TIME, i) for i in range(1, 7)]
-    built = F.try_make_timestamp_ntz(
-        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
-        part[3].cast("int"), part[4].cast("int"), part[5].cast("decimal(8,6)"),
-    )
-    return F.when(text.rlike(TEXT_TIME), built)
+    return F.when(text_as_utc(text).isNotNull(), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
-def local_as_utc(c: Column) -> Column:
-    """Read a zone-less timestamp as a UTC instant."""
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-        F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
-    )
+def local_text(c: Column, length: int = 19) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' text of a zone-less timestamp, cut to `length`.
+
+    Casting a zone-less value to text never consults the session time zone
+    (date_format would, and shifts wall times inside daylight-saving gaps).
+    """
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, length)
 
 
-def text_as_utc(text: Column) -> Column:
-    """Read 'yyyy-MM-dd HH:mm:ss' text as a UTC instant; null if invalid."""
-    return local_as_utc(parse_local_time(text))
+def local_as_utc(c: Column) -> Column:
+    """Read a zone-less timestamp as a UTC instant (microseconds kept)."""
+    whole = _utc_instant(local_text(c), "yyyy-MM-dd HH:mm:ss")
+    micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint") % F.lit(1_000_000)
+    return F.timestamp_micros(F.unix_micros(whole) + micros)
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

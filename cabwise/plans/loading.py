@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.text import md5_bytes, md5_hex
-from cabwise.functions.timefn import file_month, in_range, local_as_utc
+from cabwise.functions.timefn import file_month, in_range, local_as_utc, local_text
 from cabwise.operators.merge import (
     earliest_batch_rows,
     ensure_table,
@@ -55,7 +55,7 @@ def stamp(rows: DataFrame, service: str, separator: str = "") -> DataFrame:
 
 
 def _month_of(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM")
+    return local_text(c, 7)
 
 
 def merged_schema(service: str) -> str:
