@@ -1,0 +1,26 @@
+"""Prefix scans over an ordered table without a single-partition window."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_BLOCK = 1024
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add `out_col` = max of `value_col` over rows with a smaller `order_col`.
+
+    Rows are grouped in blocks of consecutive order values: a window inside
+    each block gives the running maximum, and a small table of block
+    maxima carries the maximum of all earlier blocks.  No window ever spans
+    the whole table.  `order_col` must be an integer.
+    """
+    blocked = df.withColumn("__blk", F.floor(F.col(order_col) / F.lit(_BLOCK)))
+    inside = Window.partitionBy("__blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = blocked.withColumn("__in", F.max(value_col).over(inside))
+    per_block = blocked.groupBy("__blk").agg(F.max(value_col).alias("__bmax"))
+    earlier = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.withColumn("__carry", F.max("__bmax").over(earlier)).drop("__bmax")
+    out = scanned.join(carried, "__blk", "left")
+    return out.withColumn(out_col, F.greatest("__in", "__carry")).drop("__blk", "__in", "__carry")

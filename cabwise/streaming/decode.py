@@ -68,7 +68,7 @@ def _field_types() -> dict[str, str]:
 _SIGNATURE = "^OBJECT<" + ", ".join(f"{n}: ({t})" for n, t in sorted(_field_types().items())) + ">$"
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate and decode each message; bad ones get status 'quarantined'.
 
     Keeps the message coordinates (partition, offset) and adds status, the
@@ -79,11 +79,12 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     text = F.regexp_replace(raw, _BARE_SPECIAL, f'$1"{_MARK}$2"$3')
-    parsed = messages.select("partition", "offset", F.try_parse_json(text).alias("__doc"))
+    parsed = messages.select("partition", "offset", *keep, F.try_parse_json(text).alias("__doc"))
     doc = F.col("__doc")
     extracted = parsed.select(
         "partition",
         "offset",
+        *keep,
         F.schema_of_variant(doc).alias("__sig"),
         *[F.try_variant_get(doc, _path(n), "int").alias(n) for n in INT_FIELDS],
         *[F.try_variant_get(doc, _path(n), "string").alias(f"__txt_{n}") for n in INT_FIELDS + NUM_FIELDS],
@@ -127,7 +128,7 @@ def decode(messages: DataFrame) -> DataFrame:
         for n in NUM_FIELDS
     }
     staged = typed.select(
-        "partition", "offset", reason.alias("reason"),
+        "partition", "offset", *keep, reason.alias("reason"),
         *INT_FIELDS, *[numbers[n].alias(n) for n in NUM_FIELDS], *TIME_FIELDS,
         F.col("__utc_lpep_pickup_datetime").alias("__event_time"),
     )
@@ -135,7 +136,7 @@ def decode(messages: DataFrame) -> DataFrame:
     out = [F.col("partition"), F.col("offset"),
            F.when(valid, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status")]
     out += [F.when(valid, F.col(n)).alias(n) for n in RIDE_KEYS]
-    out += [F.when(valid, F.col("__event_time")).alias("event_time"), F.col("reason")]
+    out += [F.when(valid, F.col("__event_time")).alias("event_time"), F.col("reason"), *keep]
     return staged.select(*out)
 
 

@@ -351,3 +351,67 @@ SELECT PULocationID, session_start, session_end, num_trips FROM (
   FROM ({ZONE_SESSIONS_SQL}) z
 ) q WHERE rn = 1
 """
+
+
+def late_rides(messages: DataFrame, width: str = "5 minutes", delay_s: int = 60, trigger_s: int = 10) -> DataFrame:
+    """Per window: rides seen, rides the stream counted, rides dropped as late.
+
+    Models the stream run with a `trigger_s` trigger: messages arriving in
+    the same trigger interval (by broker time) form one micro-batch, and a
+    batch drops rides older than the watermark left by earlier batches (the
+    latest event time seen so far minus `delay_s`).
+    """
+    from cabwise.operators.scan import running_max_before
+
+    rides = decode(messages, keep=("broker_time",)).filter(F.col("status") == F.lit("ok"))
+    trigger_us = trigger_s * 1_000_000
+    tagged = rides.select(
+        "event_time",
+        F.floor(F.unix_micros("broker_time") / F.lit(trigger_us)).alias("__batch"),
+        F.unix_micros("event_time").alias("__event_us"),
+    )
+    batches = tagged.groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
+    marks = running_max_before(batches, "__batch", "__max_us", "__seen_us").select(
+        "__batch", (F.col("__seen_us") - F.lit(delay_s * 1_000_000)).alias("__watermark_us")
+    )
+    judged = tagged.join(marks, "__batch").withColumn(
+        "__late", F.coalesce(F.col("__event_us") < F.col("__watermark_us"), F.lit(False))
+    )
+    out = judged.groupBy(F.window("event_time", width).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rides"), F.count_if("__late").alias("rides_dropped")
+    )
+    return out.select("window_start", "rides", (F.col("rides") - F.col("rides_dropped")).alias("rides_counted"), "rides_dropped")
+
+
+def late_ride_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Rides per 5-minute window counted by the stream and dropped by its watermark."""
+    return late_rides(topic_log(spark, tables))
+
+
+def ride_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish green trips as one JSON message per trip; the messages read back.
+
+    Without a broker the topic is a folder of text files, one message per
+    line (see `publish_to_kafka` for a live topic).  Only the eight needed
+    columns are read from the trips.
+    """
+    from cabwise.sources.trips import trips
+    from cabwise.streaming.decode import encode, from_value, ride_struct
+
+    output = output or f"{run_folder(spark, 'ride_topic')}/messages"
+    rides = ride_struct(trips(spark, tables, "green"))
+    rides.select(encode(rides).alias("value")).write.mode("overwrite").text(output)
+    return from_value(spark.read.text(output))
+
+
+def publish_to_kafka(rides: DataFrame, servers: str, topic: str) -> None:
+    """Send each ride as one JSON message (no key) to a Kafka topic."""
+    from cabwise.streaming.decode import encode
+
+    (
+        rides.select(encode(rides).cast("binary").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
