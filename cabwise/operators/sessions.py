@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabwise.session import ensure_checkpoint_dir
+
 _BLOCK = 1024
 
 
@@ -28,13 +30,18 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def gap_buckets(events: DataFrame, time_col: str, keys: list[str], gap_us: int, weight: str | None = None) -> DataFrame:
-    """Per key and gap-wide bucket: events, first and last time (epoch micros)."""
+def gap_buckets(events: DataFrame, time_col: str, keys: list[str], gap_us: int) -> DataFrame:
+    """Per key and gap-wide bucket: events, first and last time (epoch micros).
+
+    The bucket table is checkpointed: the session scan reads it several
+    times, and the events behind it (often a parsed stream) are read once.
+    """
     us = F.unix_micros(F.col(time_col))
-    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return events.filter(F.col(time_col).isNotNull()).groupBy(
+    buckets = events.filter(F.col(time_col).isNotNull()).groupBy(
         *keys, F.floor(us / F.lit(gap_us)).alias("__b")
-    ).agg(n.alias("__n"), F.min(us).alias("__first"), F.max(us).alias("__last"))
+    ).agg(F.count(F.lit(1)).alias("__n"), F.min(us).alias("__first"), F.max(us).alias("__last"))
+    ensure_checkpoint_dir(events.sparkSession)
+    return buckets.checkpoint(eager=True)
 
 
 def label_sessions(buckets: DataFrame, keys: list[str], gap_us: int) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.csvtext import field_count, split_fields, strip_line_end
-from cabwise.session import read_table
+from cabwise.session import read_table, spread
 
 
 def csv_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "trip_csv_lines")
+    return spread(read_table(spark, tables, "trip_csv_lines"))
 
 
 def service_of(file_name) -> F.Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.session import read_table
+from cabwise.session import read_table, spread
 
 TOPIC_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
@@ -12,8 +12,8 @@ TOPIC_SCHEMA = (
 
 
 def topic_log(spark: SparkSession, tables: str) -> DataFrame:
-    """Every message of the stored topic, as a batch."""
-    return read_table(spark, tables, "ride_messages")
+    """Every message of the stored topic, as a batch, spread over all cores."""
+    return spread(read_table(spark, tables, "ride_messages"))
 
 
 def topic_stream(spark: SparkSession, folder: str, file_glob: str = "ride_messages*.parquet") -> DataFrame:

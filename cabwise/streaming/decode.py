@@ -68,6 +68,16 @@ def _field_types() -> dict[str, str]:
 _SIGNATURE = "^OBJECT<" + ", ".join(f"{n}: ({t})" for n, t in sorted(_field_types().items())) + ">$"
 
 
+def _once(expr: Column, name: str) -> Column:
+    """`expr` as a generated column: evaluated once per row.
+
+    Filters on the decoded status are pushed down through projections and
+    would otherwise inline this expression once per reference; a filter
+    cannot move below the generator that produces its input.
+    """
+    return F.inline(F.array(F.struct(expr.alias(name))))
+
+
 def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate and decode each message; bad ones get status 'quarantined'.
 
@@ -79,13 +89,13 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     text = F.regexp_replace(raw, _BARE_SPECIAL, f'$1"{_MARK}$2"$3')
-    parsed = messages.select("partition", "offset", *keep, F.try_parse_json(text).alias("__doc"))
+    parsed = messages.select("partition", "offset", *keep, _once(F.try_parse_json(text), "__doc"))
     doc = F.col("__doc")
     extracted = parsed.select(
         "partition",
         "offset",
         *keep,
-        F.schema_of_variant(doc).alias("__sig"),
+        _once(F.schema_of_variant(doc), "__sig"),
         *[F.try_variant_get(doc, _path(n), "int").alias(n) for n in INT_FIELDS],
         *[F.try_variant_get(doc, _path(n), "string").alias(f"__txt_{n}") for n in INT_FIELDS + NUM_FIELDS],
         *[F.try_variant_get(doc, _path(n), "double").alias(f"__num_{n}") for n in NUM_FIELDS],

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabwise.operators.merge import ensure_table
 from cabwise.operators.ranking import top_per_group, top_rows
 from cabwise.operators.sessions import sessions, shared_sessions
-from cabwise.session import run_folder
+from cabwise.session import ensure_checkpoint_dir, run_folder
 from cabwise.sources.topic import topic_log, topic_stream
 from cabwise.streaming.decode import RIDE_KEYS, decode, valid_rides
 from cabwise.streaming.sinks import KeyedTable, SingleRowTable
@@ -371,9 +371,10 @@ def late_rides(messages: DataFrame, width: str = "5 minutes", delay_s: int = 60,
         F.unix_micros("event_time").alias("__event_us"),
     )
     batches = tagged.groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
+    ensure_checkpoint_dir(messages.sparkSession)
     marks = running_max_before(batches, "__batch", "__max_us", "__seen_us").select(
         "__batch", (F.col("__seen_us") - F.lit(delay_s * 1_000_000)).alias("__watermark_us")
-    )
+    ).checkpoint(eager=True)
     judged = tagged.join(marks, "__batch").withColumn(
         "__late", F.coalesce(F.col("__event_us") < F.col("__watermark_us"), F.lit(False))
     )
