@@ -345,11 +345,16 @@ def refresh_interval(
         spark.conf.set(mode_key, previous)
     written = {r["pickup_date"] for r in replacement.select("pickup_date").distinct().collect()}
     before = {r["pickup_date"] for r in current.select("pickup_date").distinct().collect()}
-    data_cols = [c for c in spark.table(name).columns if c != "pickup_date"]
+    nothing = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+        for f in spark.table(name).schema.fields
+        if f.name != "pickup_date"
+    )
     for day in sorted(before - written):
+        # Overwriting a day's partition with no rows clears it.
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (pickup_date = DATE'{day.isoformat()}') "
-            f"SELECT {', '.join('`' + c + '`' for c in data_cols)} FROM {name} WHERE false"
+            f"SELECT * FROM (SELECT {nothing}) WHERE false"
         )
 
 

@@ -25,6 +25,8 @@ TIME_FIELDS = [n for n, t in RIDE_FIELDS if t == "string"]
 # distinguishable from the text "NaN".
 _MARK = "\u0001"
 _BARE_SPECIAL = r"([:\[,]\s*)(-?NaN|-?Infinity)(\s*[,}\]])"
+# The marker is written as a JSON escape, so the quoted token stays valid JSON.
+_MARKED = r'$1"\\u0001$2"$3'
 
 
 def ride_struct(trip_rows: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     token types, so the per-message work is a few lookups.
     """
     raw = F.col("value").cast("string")
-    text = F.regexp_replace(raw, _BARE_SPECIAL, f'$1"{_MARK}$2"$3')
+    text = F.regexp_replace(raw, _BARE_SPECIAL, _MARKED)
     parsed = messages.select("partition", "offset", *keep, _once(F.try_parse_json(text), "__doc"))
     doc = F.col("__doc")
     extracted = parsed.select(

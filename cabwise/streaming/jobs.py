@@ -233,7 +233,7 @@ def counts_from_events(events: DataFrame) -> DataFrame:
 RIDE_DECODE_SQL = r"""
 WITH m AS (
   SELECT partition, "offset",
-         regexp_replace(value, '([:\[,]\s*)(-?NaN|-?Infinity)(\s*[,}\]])', '\1"' || chr(1) || '\2"\3', 'g') AS t
+         regexp_replace(value, '([:\[,]\s*)(-?NaN|-?Infinity)(\s*[,}\]])', '\1"\\u0001\2"\3', 'g') AS t
   FROM ride_messages
 ), j AS (
   SELECT partition, "offset", t,
