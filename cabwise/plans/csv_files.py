@@ -91,6 +91,7 @@ def strict_csv_load(spark: SparkSession, tables: str, staging: str | None = None
         ).filter(F.col("text") != F.lit(""))
         (
             body.select("file_name", "line_no", *_by_position(layout))
+            .hint("rebalance", "file_name")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")

@@ -22,13 +22,13 @@ def zone_lookup_load(spark: SparkSession, tables: str, folder: str | None = None
 def land_raw(df: DataFrame, root: str, service: str) -> None:
     """Write one service's rows as text CSV under `root/<service>/month=YYYY-MM/`.
 
-    Rows are clustered by month before the write so each task writes few
-    folders; a month that holds a third of the data is split by the
-    shuffle's partition count, not sent to a single writer.
+    Rows are rebalanced by month before the write, so each task writes few
+    folders and adaptive execution splits a month that holds a third of the
+    data across several writers.
     """
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != "source_file"],
                         file_month(F.col("source_file")).alias("month"))
-    as_text.write.mode("overwrite").option("header", True).partitionBy("month").csv(f"{root}/{service}")
+    as_text.hint("rebalance", "month").write.mode("overwrite").option("header", True).partitionBy("month").csv(f"{root}/{service}")
 
 
 def raw_lake_landing(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

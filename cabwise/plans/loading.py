@@ -85,7 +85,7 @@ def load_month(
     probe = partitions_to_probe(staged, MONTH_PART, _month_of(F.col(dropoff)))
     existing = spark.read.schema(merged_schema(service)).parquet(target).filter(probe_filter(MONTH_PART, probe))
     inserted = new_rows(staged, existing)
-    inserted.write.mode("append").partitionBy(MONTH_PART).parquet(target)
+    inserted.hint("rebalance", MONTH_PART).write.mode("append").partitionBy(MONTH_PART).parquet(target)
 
 
 def file_months(source: DataFrame) -> list[str]:
@@ -107,7 +107,7 @@ def monthly_trip_merge(
     target: str | None = None,
 ) -> DataFrame:
     """Load a service's monthly files one by one, oldest first, into a merged table."""
-    source = trips(spark, tables, service)
+    source = trips(spark, tables, service, heavy=True)
     folder = run_folder(spark, f"merge_{service}")
     target = target or f"{folder}/target"
     staging = f"{folder}/staging"
@@ -137,7 +137,7 @@ def backfill_service(
     staged = spark.read.parquet(staged_path)
     probe = partitions_to_probe(staged, MONTH_PART, _month_of(F.col(dropoff)))
     existing = spark.read.schema(merged_schema(service)).parquet(target).filter(probe_filter(MONTH_PART, probe))
-    new_rows(staged, existing).write.mode("append").partitionBy(MONTH_PART).parquet(target)
+    new_rows(staged, existing).hint("rebalance", MONTH_PART).write.mode("append").partitionBy(MONTH_PART).parquet(target)
 
 
 def _months_between(first: str, last: str) -> list[str]:
@@ -160,7 +160,7 @@ def trip_backfill(
     """Backfill services over an inclusive month range, one job per service."""
     out = None
     for service in services:
-        source = trips(spark, tables, service)
+        source = trips(spark, tables, service, heavy=True)
         months = file_months(source)
         if first_month or last_month:
             chosen = set(_months_between(first_month or months[0], last_month or months[-1]))
@@ -191,7 +191,7 @@ def file_load_reconciliation(spark: SparkSession, tables: str, service: str = "y
     Computed in one pass with the same earliest-file rule the merge uses,
     so the inserted counts add up to the merged table's size.
     """
-    stamped = stamp(trips(spark, tables, service), service).withColumn(
+    stamped = stamp(trips(spark, tables, service, heavy=True), service).withColumn(
         "__file_month", file_month(F.col("filename"))
     )
     first = stamped.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
@@ -205,7 +205,7 @@ def file_load_reconciliation(spark: SparkSession, tables: str, service: str = "y
 
 def fingerprint_collisions(spark: SparkSession, tables: str, service: str = "yellow") -> DataFrame:
     """Fingerprints shared by rows whose fingerprinted values differ."""
-    source = trips(spark, tables, service)
+    source = trips(spark, tables, service, heavy=True)
     fields = [c for c, _ in fingerprint_fields(service)]
     keyed = source.select(md5_hex(fingerprint_fields(service)).alias("unique_row_id"), *fields)
     variants = keyed.groupBy("unique_row_id", *[c for c in keyed.columns[1:]]).agg(F.count(F.lit(1)).alias("n"))
@@ -285,7 +285,7 @@ def warehouse_load_month(
     )
     existing = spark.table(target_name).filter(probe_filter("pickup_date", probe))
     inserted = new_rows(monthly, existing).select(*[c for c, _, _ in WAREHOUSE_COLUMNS])
-    inserted.write.insertInto(target_name)
+    inserted.hint("rebalance", "pickup_date").write.insertInto(target_name)
 
 
 def warehouse_trip_merge(
@@ -295,7 +295,7 @@ def warehouse_trip_merge(
     folder = run_folder(spark, "warehouse")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     create_warehouse_target(spark, name, f"{folder}/target")
-    source = trips(spark, tables, "yellow")
+    source = trips(spark, tables, "yellow", heavy=True)
     for month in sorted(months or file_months(source)):
         warehouse_load_month(spark, source, month, name, folder)
     return spark.table(name)
@@ -326,7 +326,7 @@ def refresh_interval(
     pickup = F.col("tpep_pickup_datetime")
     dated = rows.withColumn("pickup_date", F.to_date(pickup))
     if full_refresh:
-        dated.write.mode("overwrite").format("parquet").partitionBy("pickup_date").saveAsTable(name)
+        dated.hint("rebalance", "pickup_date").write.mode("overwrite").format("parquet").partitionBy("pickup_date").saveAsTable(name)
         return
     first_day, last_day = lower.date(), (upper - dt.timedelta(microseconds=1)).date()
     days = (F.col("pickup_date") >= F.lit(first_day)) & (F.col("pickup_date") <= F.lit(last_day))
@@ -340,7 +340,7 @@ def refresh_interval(
     previous = spark.conf.get(mode_key)
     spark.conf.set(mode_key, "dynamic")
     try:
-        replacement.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
+        replacement.select(*spark.table(name).columns).hint("rebalance", "pickup_date").write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(mode_key, previous)
     written = {r["pickup_date"] for r in replacement.select("pickup_date").distinct().collect()}
@@ -368,11 +368,12 @@ def interval_refresh(
 ) -> DataFrame:
     """Build a day-partitioned table from files up to `cutoff`, then refresh [start, end)."""
     folder = run_folder(spark, "interval_refresh")
-    source = trips(spark, tables, "yellow")
+    source = trips(spark, tables, "yellow", heavy=True)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     early = _distinct_rows(source.filter(file_month(F.col("source_file")) <= F.lit(cutoff)))
     (
         early.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+        .hint("rebalance", "pickup_date")
         .write.format("parquet")
         .partitionBy("pickup_date")
         .option("path", f"{folder}/target")

@@ -2,8 +2,9 @@
 
 Every job here works on all lines of all files in one pass.  A file's
 header is a single row; headers join back to their lines through a
-broadcast of one short row per file, so no file's lines are gathered into
-one task.
+broadcast of one short row per file while the file count is small enough,
+and through a shuffle join (split by adaptive execution when one file is
+hot) beyond that, so no file's lines are gathered into one task.
 """
 
 from __future__ import annotations
@@ -43,7 +44,13 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+MAX_BROADCAST_FILES = 50_000
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header, each with its file's header."""
     body = prepared(lines.filter(F.col("line_no") > F.lit(1))).filter(F.col("text") != F.lit(""))
-    return body.join(F.broadcast(headers(lines)), "file_name", "left")
+    heads = headers(lines)
+    if lines.filter(F.col("line_no") == F.lit(1)).count() <= MAX_BROADCAST_FILES:
+        heads = F.broadcast(heads)
+    return body.join(heads, "file_name", "left")

@@ -19,12 +19,15 @@ def topic_log(spark: SparkSession, tables: str) -> DataFrame:
 def topic_stream(spark: SparkSession, folder: str, file_glob: str = "ride_messages*.parquet") -> DataFrame:
     """The stored topic as a stream: files of `folder` are read oldest first,
     so a new query starts from the earliest message."""
-    return (
+    stream = (
         spark.readStream.schema(TOPIC_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("latestFirst", "false")
         .parquet(folder)
     )
+    # A stored topic is a few large files; spread each micro-batch over all
+    # cores before messages are parsed.
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -38,6 +41,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
         .load()
         .withColumnRenamed("timestamp", "broker_time")
     )

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.session import read_table
+from cabwise.session import read_table, spread
 
 SERVICES = ("yellow", "green", "fhv")
 
 
-def trips(spark: SparkSession, tables: str, service: str) -> DataFrame:
-    """Rows of one service's monthly files, with their `source_file`."""
+def trips(spark: SparkSession, tables: str, service: str, heavy: bool = False) -> DataFrame:
+    """Rows of one service's monthly files, with their `source_file`.
+
+    `heavy` marks CPU-heavy per-row work (fingerprints, parsing): the scan is
+    then spread over all cores if it arrives in fewer partitions.
+    """
     if service not in SERVICES:
         raise ValueError(f"unknown service {service!r}")
-    return read_table(spark, tables, f"{service}_trips")
+    df = read_table(spark, tables, f"{service}_trips")
+    return spread(df) if heavy else df
 
 
 def zones(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,6 +50,7 @@ class KeyedTable:
         kept.unionByName(rows).write.mode("overwrite").parquet(merged_path)
         (
             spark.read.parquet(merged_path)
+            .hint("rebalance", "__day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("__day")
