@@ -69,3 +69,20 @@ def read_parquet_months(spark: SparkSession, paths: list[str], columns: list[str
     """Parquet monthly files in one scan, optionally pruned to `columns`."""
     df = with_source_file(spark.read.parquet(*paths))
     return df.select(*columns, "source_file") if columns else df
+
+
+def monthly_paths(root: str, service: str, months: list[str], suffix: str = ".csv.gz") -> list[str]:
+    """Paths of the monthly files `{service}_tripdata_{YYYY-MM}` below `root`."""
+    return [f"{root.rstrip('/')}/{service}_tripdata_{month}{suffix}" for month in months]
+
+
+def read_json_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Whole JSON documents (one per file), schema inferred from all of them."""
+    return spark.read.option("multiLine", True).json(paths)
+
+
+def file_line_counts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines per file and data rows without the header, counted in one scan."""
+    lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"))
+    counted = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    return counted.withColumn("data_rows", F.col("lines") - F.lit(1))
