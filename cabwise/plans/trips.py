@@ -98,8 +98,12 @@ def top_zone_for_year(fact: DataFrame, zone_df: DataFrame, service_type: str, ye
     # A revenue month lies in the year exactly when the pickup does, so the
     # year becomes a pickup range that the Parquet scan can skip row groups on.
     where = (F.col("service_type") == F.lit(service_type)) & in_range(F.col("pickup_datetime"), lower, upper)
-    mart = zone_revenue_by_month(fact, zone_df, where)
-    totals = mart.groupBy("pickup_zone").agg(F.sum("revenue_monthly_total_amount").alias("total_revenue"))
+    # Summing the mart's monthly totals over the year equals summing the
+    # year's trips directly, so the month grain is skipped: trips are summed
+    # per zone ID, named, and summed again per zone name.
+    per_id = fact.filter(where).groupBy("PULocationID").agg(F.sum("total_amount").alias("amount"))
+    named = per_id.join(zone_names(zone_df, "pu", ("Zone",)), F.col("PULocationID") == F.col("pu_id"), "left")
+    totals = named.groupBy(F.col("pu_zone").alias("pickup_zone")).agg(F.sum("amount").alias("total_revenue"))
     return top_rows(totals, [F.col("total_revenue").desc_nulls_last(), F.col("pickup_zone").asc_nulls_last()])
 
 

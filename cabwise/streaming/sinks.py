@@ -33,29 +33,33 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        staged_path = f"{self.path}__staging/epoch={epoch_id}"
-        rows = batch.withColumn("__day", F.to_date(F.col(self.day_of)))
-        rows.write.mode("overwrite").parquet(staged_path)
-        rows = spark.read.parquet(staged_path)
-        days = [r["__day"] for r in rows.select("__day").distinct().collect()]
-        if not days:
-            return
-        current = spark.read.schema(self.schema).parquet(self.path).filter(F.col("__day").isin(days))
-        cond = None
-        for k in self.keys:
-            c = current[k].eqNullSafe(rows[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(rows, cond, "left_anti")
-        merged_path = f"{self.path}__staging/merged-epoch={epoch_id}"
-        kept.unionByName(rows).write.mode("overwrite").parquet(merged_path)
-        (
-            spark.read.parquet(merged_path)
-            .hint("rebalance", "__day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("__day")
-            .parquet(self.path)
-        )
+        # The micro-batch is used three times; persisting it is the usual
+        # foreachBatch idiom (a lost block is recomputed from the source).
+        rows = batch.withColumn("__day", F.to_date(F.col(self.day_of))).persist()
+        try:
+            days = [r["__day"] for r in rows.select("__day").distinct().collect()]
+            if not days:
+                return
+            current = spark.read.schema(self.schema).parquet(self.path).filter(F.col("__day").isin(days))
+            cond = None
+            for k in self.keys:
+                c = current[k].eqNullSafe(rows[k])
+                cond = c if cond is None else cond & c
+            kept = current.join(rows, cond, "left_anti")
+            # The touched days are read above and replaced below, so the merge
+            # is written to a per-batch folder first; a replay rewrites it.
+            merged_path = f"{self.path}__staging/merged-epoch={epoch_id}"
+            kept.unionByName(rows).write.mode("overwrite").parquet(merged_path)
+            (
+                spark.read.parquet(merged_path)
+                .hint("rebalance", "__day")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("__day")
+                .parquet(self.path)
+            )
+        finally:
+            rows.unpersist()
 
 
 class SingleRowTable:
