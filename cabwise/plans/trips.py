@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.timefn import in_range, month_bounds, month_start
 from cabwise.operators.ranking import top_rows
+from cabwise.session import run_folder
 from cabwise.sources.trips import trips, zone_names, zones
 
 UNIONED_COLUMNS = [
@@ -82,12 +83,11 @@ def zone_revenue_by_month(fact: DataFrame, zone_df: DataFrame, where: Column | N
 def monthly_zone_revenue(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The monthly zone revenue mart, rebuilt in full and stored as a table.
 
-    Each run replaces the stored mart (a full refresh); the result is the
-    stored table read back.  Without `output` the mart stays a lazy plan.
+    Each run replaces the stored mart (a full refresh from the trips, never
+    an increment); the result is the stored table read back.
     """
+    output = output or f"{run_folder(spark, 'fct_monthly_zone_revenue')}/table"
     mart = zone_revenue_by_month(load_unioned(spark, tables), zones(spark, tables))
-    if output is None:
-        return mart
     mart.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

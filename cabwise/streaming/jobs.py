@@ -196,9 +196,8 @@ def global_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return shared_sessions(_batch_rides(spark, tables), "event_time", "PULocationID", FIVE_MINUTES_US)
 
 
-def longest_session(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored zone session with the most trips, over all zones."""
-    stored = zone_sessions(spark, tables)
+def longest_session_of(stored: DataFrame) -> DataFrame:
+    """The session with the most trips over all zones (ties: earliest, then lowest zone)."""
     best = top_rows(
         stored,
         [F.col("num_trips").desc(), F.col("session_start").asc(), F.col("PULocationID").asc_nulls_last()],
@@ -206,6 +205,13 @@ def longest_session(spark: SparkSession, tables: str) -> DataFrame:
     return best.select("PULocationID", "session_start", "session_end", "num_trips")
 
 
+def longest_session(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Batch query over the stored sessions; written to longest_session_per_pulocation."""
+    output = output or f"{_stream_folder(spark, 'longest_session_per_pulocation')}/table"
+    longest_session_of(zone_sessions(spark, tables)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def longest_session_per_zone(spark: SparkSession, tables: str) -> DataFrame:
     """Each zone's stored session with the most trips."""
     stored = zone_sessions(spark, tables)

@@ -12,7 +12,7 @@ from cabwise.operators.sessions import sessions, shared_sessions
 from cabwise.session import run_folder
 from cabwise.sources.topic import topic_stream
 from cabwise.streaming.decode import decode, ride_struct, valid_rides
-from cabwise.streaming.jobs import FIVE_MINUTES_US, late_rides, stream_zone_counts, zone_window_counts
+from cabwise.streaming.jobs import FIVE_MINUTES_US, late_rides, stream_zone_counts, stream_zone_sessions, zone_window_counts
 from cabwise.streaming.sinks import KeyedTable
 
 GOOD = {"PULocationID": 74, "DOLocationID": 29, "passenger_count": 1, "trip_distance": 1.5, "tip_amount": 0.0,
@@ -162,3 +162,25 @@ def test_late_rides_counts_rows_behind_the_watermark(spark):
     topic = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp")
     got = {r["window_start"].minute: (r["rides"], r["rides_dropped"]) for r in late_rides(topic).collect()}
     assert got == {0: (3, 1), 20: (1, 0)}
+
+
+def test_session_stream_equals_batch_after_flush(spark):
+    folder = run_folder(spark, "test_session_stream")
+    minutes = [0, 3, 9, 20, 24, 31, 33, 60]
+    values = [json.dumps({**GOOD, "PULocationID": 1 + i % 2,
+                          "lpep_pickup_datetime": (dt.datetime(2024, 10, 1) + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")})
+              for i, m in enumerate(minutes)]
+    topic = _topic(spark, values)
+    topic.write.parquet(f"{folder}/topic")
+    table = KeyedTable(f"{folder}/table", ["session_start", "session_end", "PULocationID"], "session_start",
+                       "session_start timestamp, session_end timestamp, PULocationID int, num_trips bigint").create(spark)
+    stream_zone_sessions(topic_stream(spark, f"{folder}/topic", "*.parquet"), table, f"{folder}/ckpt")
+    # A far-future sentinel ride (made up for the test) closes every open session.
+    flush = {**GOOD, "PULocationID": 99, "lpep_pickup_datetime": "2030-01-01 00:00:00"}
+    spark.createDataFrame([_message(json.dumps(flush), 100)],
+                          "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
+                          ).write.mode("append").parquet(f"{folder}/topic")
+    stream_zone_sessions(topic_stream(spark, f"{folder}/topic", "*.parquet"), table, f"{folder}/ckpt")
+    stored = table.read(spark).filter("PULocationID <> 99")
+    expected = sessions(valid_rides(decode(topic)), "event_time", ["PULocationID"], FIVE_MINUTES_US)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
