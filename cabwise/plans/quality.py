@@ -51,6 +51,14 @@ def quarantine_payments(rows: DataFrame, accepted: tuple[int, ...], output: str)
     return stored.filter(F.col("quarantined").cast("string") == F.lit("true")).drop("quarantined")
 
 
+def payment_type_check(
+    spark: SparkSession, tables: str, accepted: tuple[int, ...] = (1, 2, 3, 4, 5)
+) -> tuple[DataFrame, bool]:
+    """Quarantine bad payment types; the check passes only when none is found."""
+    quarantined = payment_type_violations(spark, tables, accepted)
+    return quarantined, quarantined.isEmpty()
+
+
 def payment_type_violations(spark: SparkSession, tables: str, accepted: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
     """Trips whose payment type is not accepted (code 6 fails by default)."""
     return quarantine_payments(payment_rows(spark, tables), accepted, run_folder(spark, "payment_quarantine")).select(

@@ -119,7 +119,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str) -> LoadResult:
-    """Extract, normalize and load one run; record it in the metadata tables."""
+    """Extract, normalize and load one run; record it in the metadata tables.
+
+    The raw responses are stored first; page selection, landing and
+    normalization all read the stored copy, never the endpoint again.
+    """
+    pages_path = f"{root}/raw_pages/{load_id}"
+    responses.write.mode("overwrite").parquet(pages_path)
+    responses = responses.sparkSession.read.parquet(pages_path)
     raw_path = f"{root}/raw/{load_id}"
     land_records(responses, raw_path)
     tables = normalize(spark, raw_path, load_id)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import io
 import os
-import random
 
 import numpy as np
 import pyarrow.parquet as pq

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from cabwise.plans.landing import parquet_rewrite
 from cabwise.sources.files import (
     create_external_csv_table,
     file_line_counts,
@@ -17,8 +19,8 @@ from cabwise.sources.files import (
     read_csv_untyped,
     read_json_documents,
 )
-from cabwise.sources.rest import fetch_waves, pages_to_load
 from cabwise.session import run_folder
+from cabwise.sources.rest import fetch_waves, pages_to_load
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,store_and_fwd_flag,"
           "PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,tolls_amount,improvement_surcharge,"
@@ -85,3 +87,12 @@ def test_fetch_waves_stops_at_first_empty_page(spark):
     fetched = fetch_waves(spark, ["a", "b"], fetch, folder, wave=3)
     pages = sorted((r["resource"], r["page"]) for r in pages_to_load(fetched).collect())
     assert pages == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+
+
+def test_parquet_rewrite_writes_exactly_four_files(spark, tables):
+    output = run_folder(spark, "test_rewrite")
+    first = parquet_rewrite(spark, tables, output=output).count()
+    again = parquet_rewrite(spark, tables, output=output)
+    files = [f for f in os.listdir(output) if f.startswith("part-") and f.endswith(".parquet")]
+    assert len(files) == 4
+    assert again.count() == first

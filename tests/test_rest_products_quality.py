@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from cabwise.operators.nesting import snake_case
 from cabwise.operators.quality import Check, offending_rows, run_checks

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import random
 
-from pyspark.sql import functions as F
 
 from cabwise.operators.sessions import sessions, shared_sessions
 from cabwise.session import run_folder
