@@ -129,9 +129,10 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         checks.append((~ok, f"{n} is not a yyyy-MM-dd HH:mm:ss time"))
     # Whatever still breaks the signature is a surplus key.
     checks.append((~F.col("__well_formed"), "keys differ from the ride schema"))
-    reason = F.lit(None).cast("string")
-    for failed, why in reversed(checks):
-        reason = F.when(F.coalesce(failed, F.lit(True)), F.lit(why)).otherwise(reason)
+    # The first failed rule names the reason (a flat array keeps the
+    # expression shallow, which keeps planning cheap for every micro-batch).
+    flags = F.array(*[F.when(F.coalesce(failed, F.lit(True)), F.lit(why)) for failed, why in checks])
+    reason = F.try_element_at(F.array_compact(flags), F.lit(1))
     numbers = {
         n: F.when(
             F.startswith(F.col(f"__txt_{n}"), F.lit(_MARK)),
