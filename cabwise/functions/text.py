@@ -13,14 +13,27 @@ _INTEGRAL = {"tinyint", "smallint", "int", "bigint", "byte", "short", "long", "i
 def plain_decimal_text(c: Column) -> Column:
     """A double as plain decimal text: no exponent, no trailing zeros.
 
-    7.0 gives '7', 0.50 gives '0.5', 1.0E7 gives '10000000'.  The decimal
-    cast keeps the shortest digits that identify the double.  NaN and
-    infinities keep their names; magnitudes beyond 1e20 keep Spark's text.
+    7.0 gives '7', 0.50 gives '0.5', 1.0E7 gives '10000000', 1.5E-4 gives
+    '0.00015'.  The digits are Spark's own text of the double; scientific
+    notation is rewritten by moving the decimal point, so no digit is lost
+    at any magnitude.  NaN and infinities keep their names.
     """
-    digits = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
+    text = c.cast("string")
+    sign = F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    body = F.regexp_replace(text, "^-", "")
+    sci = r"^([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    digits_raw = F.concat(F.regexp_extract(body, sci, 1), F.regexp_extract(body, sci, 2))
+    digits = F.regexp_replace(digits_raw, "(?<=.)0+$", "")
+    point = F.regexp_extract(body, sci, 3).cast("int") + F.lit(1)
+    size = F.length(digits)
+    shifted = (
+        F.when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
+        .when(point > 0, F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
     )
-    return F.when(F.isnan(c) | (F.abs(c) >= F.lit(1e20)), c.cast("string")).otherwise(digits)
+    plain = F.when(body.rlike(sci), shifted).otherwise(F.regexp_replace(body, r"\.0$", ""))
+    plain = F.when(plain == F.lit("0"), plain).otherwise(F.concat(sign, plain))
+    return F.when(F.isnan(c), text).otherwise(plain)
 
 
 def value_text(c: Column, dtype: str) -> Column:
