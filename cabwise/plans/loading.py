@@ -223,20 +223,20 @@ def staging_dedup(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse
 
 WAREHOUSE_COLUMNS = [
-    ("unique_row_id", "binary", "MD5 of vendor, pickup, dropoff, pickup zone and dropoff zone"),
-    ("filename", "string", "Monthly file the row was loaded from"),
-    ("VendorID", "string", "Provider code of the trip record"),
-    ("tpep_pickup_datetime", "timestamp", "Meter engaged"),
-    ("tpep_dropoff_datetime", "timestamp", "Meter disengaged"),
-    ("passenger_count", "bigint", "Passengers reported by the driver"),
-    ("trip_distance", "decimal(38,9)", "Distance in miles from the taximeter"),
-    ("PULocationID", "string", "Pickup taxi zone"),
-    ("DOLocationID", "string", "Dropoff taxi zone"),
-    ("payment_type", "bigint", "Numeric payment code"),
-    ("fare_amount", "decimal(38,9)", "Time-and-distance fare"),
-    ("tip_amount", "decimal(38,9)", "Tip; card tips only"),
-    ("total_amount", "decimal(38,9)", "Total charged to the passenger"),
-    ("pickup_date", "date", "Calendar day of the pickup; the partition column"),
+    ("unique_row_id", "binary", "Row fingerprint: 16-byte MD5 over vendor, pickup, dropoff and both zones"),
+    ("filename", "string", "Monthly file this row was loaded from"),
+    ("VendorID", "string", "Code of the company whose device sent the record"),
+    ("tpep_pickup_datetime", "timestamp", "Start of the ride, local time read as UTC"),
+    ("tpep_dropoff_datetime", "timestamp", "End of the ride, local time read as UTC"),
+    ("passenger_count", "bigint", "Riders on board as keyed in at the cab"),
+    ("trip_distance", "decimal(38,9)", "Miles travelled by the meter's count"),
+    ("PULocationID", "string", "Zone ID where the ride began"),
+    ("DOLocationID", "string", "Zone ID where the ride ended"),
+    ("payment_type", "bigint", "Code of the payment method"),
+    ("fare_amount", "decimal(38,9)", "Metered fare before extras, taxes and tips"),
+    ("tip_amount", "decimal(38,9)", "Tip taken by card; cash tips are missing"),
+    ("total_amount", "decimal(38,9)", "Amount charged, without cash tips"),
+    ("pickup_date", "date", "Day of the pickup; the table is partitioned on it"),
 ]
 
 

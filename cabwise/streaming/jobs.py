@@ -381,10 +381,10 @@ def late_rides(messages: DataFrame, width: str = "5 minutes", delay_s: int = 60,
     marks = running_max_before(batches, "__batch", "__max_us", "__seen_us").select(
         "__batch", (F.col("__seen_us") - F.lit(delay_s * 1_000_000)).alias("__watermark_us")
     ).checkpoint(eager=True)
-    judged = tagged.join(marks, "__batch").withColumn(
+    flagged = tagged.join(marks, "__batch").withColumn(
         "__late", F.coalesce(F.col("__event_us") < F.col("__watermark_us"), F.lit(False))
     )
-    out = judged.groupBy(F.window("event_time", width).start.alias("window_start")).agg(
+    out = flagged.groupBy(F.window("event_time", width).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rides"), F.count_if("__late").alias("rides_dropped")
     )
     return out.select("window_start", "rides", (F.col("rides") - F.col("rides_dropped")).alias("rides_counted"), "rides_dropped")
