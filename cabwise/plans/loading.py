@@ -263,8 +263,13 @@ def warehouse_rows(month_rows: DataFrame) -> DataFrame:
     )
 
 
+def _sql_text(text: str) -> str:
+    """Escape text for a single-quoted SQL literal."""
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def create_warehouse_target(spark: SparkSession, name: str, location: str) -> None:
-    cols = ", ".join(f"`{c}` {t} COMMENT '{d}'" for c, t, d in WAREHOUSE_COLUMNS)
+    cols = ", ".join(f"`{c}` {t} COMMENT '{_sql_text(d)}'" for c, t, d in WAREHOUSE_COLUMNS)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY (pickup_date) LOCATION '{location}'"
