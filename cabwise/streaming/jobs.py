@@ -362,34 +362,53 @@ SELECT PULocationID, session_start, session_end, num_trips FROM (
 def late_rides(messages: DataFrame, width: str = "5 minutes", delay_s: int = 60, trigger_s: int = 10) -> DataFrame:
     """Per window: rides seen, rides the stream counted, rides dropped as late.
 
-    Models the stream run with a `trigger_s` trigger: messages arriving in
-    the same trigger interval (by broker time) form one micro-batch, and a
-    batch drops rides older than the watermark left by earlier batches (the
-    latest event time seen so far minus `delay_s`).
+    Replays the topic as the windowed stream would see it with a `trigger_s`
+    trigger: messages arriving in the same trigger interval (broker time)
+    form one micro-batch.  The watermark after a batch is the latest event
+    time seen so far minus `delay_s`.  Spark drops a ride when its window
+    ends at or before the watermark that was in effect in the previous
+    batch: after back-to-back batches that is the watermark of two batches
+    back; after an idle interval a no-data batch has already caught up.
     """
     from cabwise.operators.scan import running_max_before
 
     rides = decode(messages, keep=("broker_time",)).filter(F.col("status") == F.lit("ok"))
     trigger_us = trigger_s * 1_000_000
+    width_us = _duration_us(width)
     tagged = rides.select(
-        "event_time",
         F.floor(F.unix_micros("broker_time") / F.lit(trigger_us)).alias("__batch"),
-        F.unix_micros("event_time").alias("__event_us"),
+        (F.floor(F.unix_micros("event_time") / F.lit(width_us)) * F.lit(width_us)).alias("__window_us"),
     )
-    batches = tagged.groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
+    per_batch = rides.select(
+        F.floor(F.unix_micros("broker_time") / F.lit(trigger_us)).alias("__batch"),
+        F.unix_micros("event_time").alias("__event_us"),
+    ).groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
     ensure_checkpoint_dir(messages.sparkSession)
-    marks = running_max_before(batches, "__batch", "__max_us", "__seen_us").select(
-        "__batch", (F.col("__seen_us") - F.lit(delay_s * 1_000_000)).alias("__watermark_us")
+    seen = running_max_before(per_batch, "__batch", "__max_us", "__seen_us")
+    seen = running_max_before(seen, "__batch", "__batch", "__prev")
+    before_prev = seen.select(F.col("__batch").alias("__prev"), F.col("__seen_us").alias("__seen_prev_us"))
+    marks = seen.join(before_prev, "__prev", "left").select(
+        "__batch",
+        (
+            F.when((F.col("__batch") - F.col("__prev")) >= 2, F.col("__seen_us")).otherwise(F.col("__seen_prev_us"))
+            - F.lit(delay_s * 1_000_000)
+        ).alias("__watermark_us"),
     ).checkpoint(eager=True)
     flagged = tagged.join(marks, "__batch").withColumn(
-        "__late", F.coalesce(F.col("__event_us") < F.col("__watermark_us"), F.lit(False))
+        "__late", F.coalesce((F.col("__window_us") + F.lit(width_us)) <= F.col("__watermark_us"), F.lit(False))
     )
-    out = flagged.groupBy(F.window("event_time", width).start.alias("window_start")).agg(
+    out = flagged.groupBy(F.timestamp_micros("__window_us").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rides"), F.count_if("__late").alias("rides_dropped")
     )
     return out.select("window_start", "rides", (F.col("rides") - F.col("rides_dropped")).alias("rides_counted"), "rides_dropped")
 
 
+def _duration_us(text: str) -> int:
+    amount, unit = text.split()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * seconds * 1_000_000
+
+
 def late_ride_report(spark: SparkSession, tables: str) -> DataFrame:
     """Rides per 5-minute window counted by the stream and dropped by its watermark."""
     return late_rides(topic_log(spark, tables))

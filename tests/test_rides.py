@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import time
 
 
 from cabwise.operators.sessions import sessions, shared_sessions
@@ -183,3 +184,30 @@ def test_session_stream_equals_batch_after_flush(spark):
     stored = table.read(spark).filter("PULocationID <> 99")
     expected = sessions(valid_rides(decode(topic)), "event_time", ["PULocationID"], FIVE_MINUTES_US)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_late_model_matches_a_real_stream(spark):
+    # Five arrival batches, one second apart: {00:01, 00:04}, {00:20}, {00:02}, {00:03}, {00:40}.
+    folder = run_folder(spark, "test_late_stream")
+    batches = [[1, 4], [20], [2], [3], [40]]
+    offset = 0
+    rows_all = []
+    for i, minutes in enumerate(batches):
+        rows = []
+        for m in minutes:
+            value = json.dumps({**GOOD, "PULocationID": 1, "lpep_pickup_datetime": f"2024-10-01 00:{m:02d}:00"})
+            rows.append(_message(value, offset, dt.datetime(2024, 10, 1, 1, 0, i, tzinfo=dt.timezone.utc)))
+            offset += 1
+        rows_all += rows
+        spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
+                              ).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        time.sleep(1.1)
+    stream = (spark.readStream.schema("topic string, partition int, offset bigint, key binary, value string, broker_time timestamp")
+              .option("maxFilesPerTrigger", 1).parquet(f"{folder}/topic"))
+    table = KeyedTable(f"{folder}/table", ["window_start", "PULocationID"], "window_start",
+                       "window_start timestamp, PULocationID int, num_trips bigint").create(spark)
+    stream_zone_counts(stream, table, f"{folder}/ckpt")
+    counted = {r["window_start"].minute: r["num_trips"] for r in table.read(spark).collect()}
+    topic = spark.createDataFrame(rows_all, "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp")
+    model = {r["window_start"].minute: r["rides_counted"] for r in late_rides(topic, trigger_s=1).collect()}
+    assert counted == model == {0: 3, 20: 1, 40: 1}
