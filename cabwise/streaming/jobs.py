@@ -375,17 +375,17 @@ def late_rides(messages: DataFrame, width: str = "5 minutes", delay_s: int = 60,
     rides = decode(messages, keep=("broker_time",)).filter(F.col("status") == F.lit("ok"))
     trigger_us = trigger_s * 1_000_000
     width_us = _duration_us(width)
+    ensure_checkpoint_dir(messages.sparkSession)
+    # Three numbers per ride, materialized once: both passes below read them
+    # instead of parsing the topic twice.
     tagged = rides.select(
-        F.floor(F.unix_micros("broker_time") / F.lit(trigger_us)).alias("__batch"),
-        (F.floor(F.unix_micros("event_time") / F.lit(width_us)) * F.lit(width_us)).alias("__window_us"),
-    )
-    per_batch = rides.select(
         F.floor(F.unix_micros("broker_time") / F.lit(trigger_us)).alias("__batch"),
         F.unix_micros("event_time").alias("__event_us"),
-    ).groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
-    ensure_checkpoint_dir(messages.sparkSession)
+        (F.floor(F.unix_micros("event_time") / F.lit(width_us)) * F.lit(width_us)).alias("__window_us"),
+    ).checkpoint(eager=True)
+    per_batch = tagged.groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
     seen = running_max_before(per_batch, "__batch", "__max_us", "__seen_us")
-    seen = running_max_before(seen, "__batch", "__batch", "__prev")
+    seen = running_max_before(seen, "__batch", "__batch", "__prev").checkpoint(eager=True)
     before_prev = seen.select(F.col("__batch").alias("__prev"), F.col("__seen_us").alias("__seen_prev_us"))
     marks = seen.join(before_prev, "__prev", "left").select(
         "__batch",
