@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.csvtext import parse_failed, typed_value
 from cabwise.schemas import GREEN_LAYOUT, YELLOW_LAYOUT
-from cabwise.session import run_folder
+from cabwise.session import ensure_checkpoint_dir, run_folder
 from cabwise.sources.csv_lines import csv_lines, data_lines, headers, prepared, service_of
 
 LAYOUT_BY_SERVICE = {"yellow": YELLOW_LAYOUT, "green": GREEN_LAYOUT}
@@ -81,9 +81,11 @@ def strict_csv_load(spark: SparkSession, tables: str, staging: str | None = None
     staging = staging or run_folder(spark, "strict_csv_staging")
     lines = csv_lines(spark, tables)
     files = lines.select("file_name").distinct()
+    ensure_checkpoint_dir(spark)
+    # One row per file, decided once and reused by both writes and the report.
     checks = files.join(file_checks(lines), "file_name", "left").select(
         "file_name", (F.coalesce(F.col("bad_lines"), F.lit(0)) == F.lit(0)).alias("ok")
-    )
+    ).checkpoint(eager=True)
     good_lines = lines.join(checks.filter("ok").select("file_name"), "file_name", "left_semi")
     for service, layout in LAYOUT_BY_SERVICE.items():
         body = prepared(
