@@ -503,3 +503,8 @@ SELECT unique_row_id, filename, CAST(VendorID AS VARCHAR) AS VendorID,
        CAST(total_amount AS DECIMAL(38,9)) AS total_amount, CAST(tpep_pickup_datetime AS DATE) AS pickup_date
 FROM k WHERE fm = first_fm
 """
+
+
+def empty_table(spark: SparkSession, name: str) -> None:
+    """Remove every row of a catalog table and keep its schema."""
+    spark.sql(f"TRUNCATE TABLE {name}")

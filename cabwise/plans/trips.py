@@ -264,3 +264,20 @@ SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month
 FROM t WHERE pickup_datetime IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def materialize(df: DataFrame, name: str, how: str = "replace", path: str | None = None) -> DataFrame:
+    """Store a mart as a table (`replace` or `append`) or expose it as a view.
+
+    `replace` is a full refresh: the table is rebuilt from `df` alone.
+    """
+    if how == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if how not in ("replace", "append"):
+        raise ValueError(f"unknown materialization {how!r}")
+    writer = df.write.mode("overwrite" if how == "replace" else "append").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)

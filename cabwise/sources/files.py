@@ -86,3 +86,20 @@ def file_line_counts(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"))
     counted = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     return counted.withColumn("data_rows", F.col("lines") - F.lit(1))
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int = 1,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a loaded database table back; split on `column` into `partitions` ranges."""
+    if column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties or {})

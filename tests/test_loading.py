@@ -7,7 +7,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from cabwise.plans.loading import backfill_service, load_month, monthly_trip_merge, read_merged, refresh_interval
+from cabwise.plans.loading import (
+    backfill_service,
+    empty_table,
+    load_month,
+    monthly_trip_merge,
+    read_merged,
+    refresh_interval,
+)
+from cabwise.plans.trips import materialize
 from cabwise.session import run_folder
 from tests.helpers import yellow_frame, yellow_row
 
@@ -83,3 +91,15 @@ def test_refresh_clears_emptied_days_and_keeps_the_rest(spark):
     refresh_interval(spark, fresh, name, day(2, 0), day(3, 12), f"{folder}/scratch")
     got = sorted(r["VendorID"] for r in spark.table(name).collect())
     assert got == [1, 3, 9]
+
+
+def test_materialize_modes_and_truncate(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    name = "materialize_test_table"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert materialize(df, name, "replace").count() == 2
+    assert materialize(df, name, "append").count() == 4
+    assert materialize(df, name, "replace").count() == 2
+    assert materialize(df, "materialize_test_view", "view").count() == 2
+    empty_table(spark, name)
+    assert spark.table(name).count() == 0 and spark.table(name).columns == ["id", "v"]
