@@ -19,8 +19,12 @@ def plain_decimal_text(c: Column) -> Column:
     at any magnitude.  NaN and infinities keep their names.
     """
     text = c.cast("string")
-    sign = F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
-    body = F.regexp_replace(text, "^-", "")
+    negative = F.startswith(text, F.lit("-"))
+    body = F.when(negative, F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+    # Common case, no exponent: Spark's text only ever ends in a lone ".0".
+    simple = F.when(
+        F.endswith(body, F.lit(".0")), F.substring(body, F.lit(1), F.length(body) - F.lit(2))
+    ).otherwise(body)
     sci = r"^([0-9])\.([0-9]+)E(-?[0-9]+)$"
     digits_raw = F.concat(F.regexp_extract(body, sci, 1), F.regexp_extract(body, sci, 2))
     digits = F.regexp_replace(digits_raw, "(?<=.)0+$", "")
@@ -31,8 +35,8 @@ def plain_decimal_text(c: Column) -> Column:
         .when(point > 0, F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
         .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
     )
-    plain = F.when(body.rlike(sci), shifted).otherwise(F.regexp_replace(body, r"\.0$", ""))
-    plain = F.when(plain == F.lit("0"), plain).otherwise(F.concat(sign, plain))
+    plain = F.when(F.contains(body, F.lit("E")), shifted).otherwise(simple)
+    plain = F.when(negative & (plain != F.lit("0")), F.concat(F.lit("-"), plain)).otherwise(plain)
     return F.when(F.isnan(c), text).otherwise(plain)
 
 

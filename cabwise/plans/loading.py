@@ -132,12 +132,14 @@ def backfill_service(
         .withColumn(MONTH_PART, _month_of(F.col(pickup)))
         .withColumn("__file_month", file_month(F.col("filename")))
     )
+    # Stage the stamped batch once; fingerprints are never computed twice.
     staged_path = run_folder(spark, f"backfill_{service}_staging")
-    earliest_batch_rows(stamped, "__file_month").drop("__file_month").write.parquet(staged_path)
+    stamped.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    earliest = earliest_batch_rows(staged, "__file_month").drop("__file_month")
     probe = partitions_to_probe(staged, MONTH_PART, _month_of(F.col(dropoff)))
     existing = spark.read.schema(merged_schema(service)).parquet(target).filter(probe_filter(MONTH_PART, probe))
-    new_rows(staged, existing).hint("rebalance", MONTH_PART).write.mode("append").partitionBy(MONTH_PART).parquet(target)
+    new_rows(earliest, existing).hint("rebalance", MONTH_PART).write.mode("append").partitionBy(MONTH_PART).parquet(target)
 
 
 def _months_between(first: str, last: str) -> list[str]:
@@ -194,13 +196,21 @@ def file_load_reconciliation(spark: SparkSession, tables: str, service: str = "y
     stamped = stamp(trips(spark, tables, service, heavy=True), service).withColumn(
         "__file_month", file_month(F.col("filename"))
     )
-    first = stamped.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
-    marked = stamped.join(first, "unique_row_id")
+    # Rows per (fingerprint, file) first: both branches below read this one
+    # aggregate, so each fingerprint is computed once and the join is small.
+    per_file = stamped.groupBy("unique_row_id", "filename", "__file_month").agg(F.count(F.lit(1)).alias("__n"))
+    first = per_file.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
+    marked = per_file.join(first, "unique_row_id")
     out = marked.groupBy("filename").agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(F.col("__file_month") == F.col("__first")).alias("inserted_rows"),
+        F.sum("__n").alias("source_rows"),
+        F.sum(F.when(F.col("__file_month") == F.col("__first"), F.col("__n")).otherwise(F.lit(0))).alias("inserted_rows"),
+    )
+    return out.select(
+        "filename",
+        F.col("source_rows").cast("bigint").alias("source_rows"),
+        F.col("inserted_rows").cast("bigint").alias("inserted_rows"),
+        (F.col("source_rows") - F.col("inserted_rows")).cast("bigint").alias("skipped_rows"),
     )
-    return out.withColumn("skipped_rows", F.col("source_rows") - F.col("inserted_rows"))
 
 
 def fingerprint_collisions(spark: SparkSession, tables: str, service: str = "yellow") -> DataFrame:
