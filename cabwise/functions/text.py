@@ -19,24 +19,35 @@ def plain_decimal_text(c: Column) -> Column:
     at any magnitude.  NaN and infinities keep their names.
     """
     text = c.cast("string")
-    negative = F.startswith(text, F.lit("-"))
-    body = F.when(negative, F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+    absolute = F.abs(c).cast("string")
     # Common case, no exponent: Spark's text only ever ends in a lone ".0".
     simple = F.when(
-        F.endswith(body, F.lit(".0")), F.substring(body, F.lit(1), F.length(body) - F.lit(2))
-    ).otherwise(body)
+        F.endswith(absolute, F.lit(".0")), F.substring(absolute, F.lit(1), F.length(absolute) - F.lit(2))
+    ).otherwise(absolute)
     sci = r"^([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    digits_raw = F.concat(F.regexp_extract(body, sci, 1), F.regexp_extract(body, sci, 2))
-    digits = F.regexp_replace(digits_raw, "(?<=.)0+$", "")
-    point = F.regexp_extract(body, sci, 3).cast("int") + F.lit(1)
-    size = F.length(digits)
-    shifted = (
-        F.when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
-        .when(point > 0, F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
-        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+    # Digits and point position are bound once (one-element transform), so
+    # the generated code stays small however often the branch uses them.
+    parts = F.array(
+        F.struct(
+            F.regexp_replace(
+                F.concat(F.regexp_extract(absolute, sci, 1), F.regexp_extract(absolute, sci, 2)), "(?<=.)0+$", ""
+            ).alias("d"),
+            (F.regexp_extract(absolute, sci, 3).cast("int") + F.lit(1)).alias("p"),
+        )
     )
-    plain = F.when(F.contains(body, F.lit("E")), shifted).otherwise(simple)
-    plain = F.when(negative & (plain != F.lit("0")), F.concat(F.lit("-"), plain)).otherwise(plain)
+
+    def shift(part: Column) -> Column:
+        digits, point = part["d"], part["p"]
+        size = F.length(digits)
+        return (
+            F.when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
+            .when(point > 0, F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, size)))
+            .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        )
+
+    shifted = F.element_at(F.transform(parts, shift), 1)
+    plain = F.when(F.contains(absolute, F.lit("E")), shifted).otherwise(simple)
+    plain = F.concat(F.when(c < F.lit(0.0), F.lit("-")).otherwise(F.lit("")), plain)
     return F.when(F.isnan(c), text).otherwise(plain)
 
 
