@@ -63,12 +63,17 @@ class WordTokenizer:
     def _chunk(self, chunk: str) -> bytes:
         if PLAIN.fullmatch(chunk) and "<|" not in chunk:
             return b"".join(map(self._part, PARTS.findall(chunk.lower())))
-        return np.array(self.full.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._whole(chunk)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         if len(self.chunks) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
             self.chunks, self.parts = {}, {}
+        if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # white space to str.split, but not to the vocabulary
+            return self._whole(text)
         words, known = text.split(), self.chunks
         try:
             return b"".join([known[w] for w in words])

@@ -28,6 +28,8 @@ LABELLED_URLS = [(f"http://{url}", label) for label, urls in (
     travel.example.com/de/berge/wandern.html   forum.example.net/thread/9911   history.example.org/en/812   city.example.gov/services/water
     thenorthern.example.com/en/51   thereader.example.net/es/602/   m.thestation.example.org/en/77?page=2   otherthing.example.com/fr/19
     www.interior.example.net/de/340.html   blog.another.example.org/en/215   theater.example.com/es/96   tinder-box.example.org/en/7
+    www.thethree.example.net/en/266   www.another.example.net/es/3854   thinner.example.net/de/51#top   archive.example.net   poetry.example.net
+    m.therein.example.net/en/8   gallery.example.net/fr/2   concerts.example.com   www.threshold.example.com/de/6789   stationer.example.net/7
     science.example.com/articles/cell-biology   journal.example.org/volume/7/issue/2   hospital.example.org/patients/visiting
     radio.example.net/programme/evening-concert   theheron.example.org/en/418/   erosion.example.com/en/903.html   intention.example.net/fr/64
     """),
