@@ -29,6 +29,8 @@ WIDTH = 24
 REACH = 2
 HIDDEN = 32
 TRAINING_ROWS = 20_000
+#: Tokens whose neighbours are added up in one go, which bounds a task's memory.
+TOKENS_AT_ONCE = 1 << 18
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -69,16 +71,26 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     def share(batches):
         place, sign = index_vectors()
         total = np.zeros(BUCKETS * WIDTH)
-        for batch in batches:
-            texts = [token_slots(value.as_py()) for value in batch.column(0)]
-            slots = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-            text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+
+        def add(texts: list[np.ndarray]) -> None:
+            slots, text_of = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
             for step in range(1, REACH + 1):
                 together = np.flatnonzero(text_of[:-step] == text_of[step:])
                 left, right = slots[together], slots[together + step]
                 for word, near in ((left, right), (right, left)):
                     for k in (0, 1):
-                        total += np.bincount(word * WIDTH + place[k, near], sign[k, near], len(total))
+                        total[:] += np.bincount(word * WIDTH + place[k, near], sign[k, near], len(total))
+
+        texts, held = [], 0
+        for batch in batches:
+            for value in batch.column(0):
+                texts.append(token_slots(value.as_py()))
+                held += len(texts[-1])
+                if held > TOKENS_AT_ONCE:
+                    add(texts)
+                    texts, held = [], 0
+        if texts:
+            add(texts)
         rows = total.reshape(BUCKETS, WIDTH)
         used = np.flatnonzero(rows.any(axis=1))
         if len(used):
