@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cabwise.functions.timefn import parse_local_time
 
-# A comma that has an even number of double quotes after it on the line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: plain characters and quoted parts, which may hold commas.
+# A quote that is never closed runs to the end of the line.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -20,15 +21,10 @@ def strip_line_end(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: split on commas outside quotes, quotes removed."""
-    parts = F.split(line, _SPLIT)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     return F.transform(parts, lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
 
 
-def field_count(line: Column) -> Column:
-    """Number of fields; 0 for an empty line."""
-    return F.when(line == F.lit(""), F.lit(0)).otherwise(F.size(F.split(line, _SPLIT)))
-
-
 def typed_value(text: Column, dtype: str) -> Column:
     """Parse one field; empty or unparseable text gives null."""
     if dtype == "bigint":

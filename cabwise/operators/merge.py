@@ -67,8 +67,9 @@ def earliest_batch_rows(staged: DataFrame, order_col: str, key: str = "unique_ro
     """Keep, for every fingerprint, all rows of its earliest file.
 
     The per-key minimum is a partial aggregate, so a fingerprint shared by
-    a third of the rows still reaches the shuffle as one row per task; the
-    semi-join back is skew-split by adaptive execution if needed.
+    a third of the rows still reaches the shuffle as one row per task.  The
+    join is on the fingerprint alone: rows are then already placed for the
+    merge with the target, which uses the same key.
     """
-    first = staged.groupBy(key).agg(F.min(order_col).alias(order_col))
-    return staged.join(first, [key, order_col], "left_semi")
+    first = staged.groupBy(key).agg(F.min(order_col).alias("__first"))
+    return staged.join(first, key).filter(F.col(order_col) == F.col("__first")).drop("__first")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.csvtext import parse_failed, typed_value
-from cabwise.schemas import GREEN_LAYOUT, YELLOW_LAYOUT
+from cabwise.schemas import GREEN_LAYOUT, YELLOW_LAYOUT, ddl
 from cabwise.session import ensure_checkpoint_dir, run_folder
 from cabwise.sources.csv_lines import csv_lines, data_lines, headers, prepared, service_of
 
@@ -50,10 +50,14 @@ def external_rows(lines: DataFrame, service: str = "yellow") -> DataFrame:
 def external_csv_table(
     spark: SparkSession, tables: str, name: str = "yellow_tripdata_ext", service: str = "yellow"
 ) -> DataFrame:
-    """Drop and recreate a table named `name` over the service's raw files."""
+    """Drop and recreate an external table named `name` over the service's raw files.
+
+    The files' typed rows are laid out in a new folder, which the table names
+    as its location; dropping the table leaves earlier folders alone.
+    """
     lines = csv_lines(spark, tables).filter(F.col("file_name").startswith(f"{service}_"))
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
-    external_rows(lines, service).createTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    external_rows(lines, service).write.option("path", run_folder(spark, name)).saveAsTable(name)
     return spark.table(name)
 
 
@@ -101,7 +105,7 @@ def strict_csv_load(spark: SparkSession, tables: str, staging: str | None = None
         )
     stored = None
     for service in LAYOUT_BY_SERVICE:
-        part = spark.read.parquet(f"{staging}/{service}").groupBy("file_name").agg(
+        part = spark.read.schema(f"file_name string, line_no bigint, {ddl(LAYOUT_BY_SERVICE[service])}").parquet(f"{staging}/{service}").groupBy("file_name").agg(
             F.count(F.lit(1)).alias("rows_loaded")
         )
         stored = part if stored is None else stored.unionByName(part)
@@ -159,8 +163,6 @@ def file_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return per_file.unionByName(totals)
 
 
-_SPLIT_SQL = "regexp_split_to_array(regexp_replace(line, '\\r$', ''), ',(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)')"
-
 FILE_ROW_COUNTS_SQL = """
 WITH f AS (
   SELECT regexp_extract(file_name, '^(yellow|green)_', 1) AS service,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.functions.timefn import file_month, file_month_start, month_start, parse_local_time
+from cabwise.functions.timefn import file_month_start, month_start, parse_local_time
 from cabwise.session import run_folder
-from cabwise.sources.trips import trips
+from cabwise.sources.trips import from_months, trips
 
 RAW_COLUMNS = [
     "dispatching_base_num", "pickup_datetime", "dropoff_datetime", "PUlocationID",
@@ -41,7 +41,7 @@ def null_base_rows(staged: DataFrame) -> DataFrame:
 def fhv_staging(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the staging table, validate it, and return it read back."""
     output = output or run_folder(spark, "fhv_staging")
-    stage_fhv(trips(spark, tables, "fhv", heavy=True)).write.mode("overwrite").parquet(output)
+    stage_fhv(trips(spark, tables, "fhv")).write.mode("overwrite").parquet(output)
     staged = spark.read.parquet(output)
     bad = null_base_rows(staged).first()["null_bases"]
     if bad:
@@ -55,7 +55,7 @@ def fhv_base_month_trips(spark: SparkSession, tables: str) -> DataFrame:
     A base that dispatches a fifth of all trips is still one small row per
     month: the count is combined inside each task before the exchange.
     """
-    staged = stage_fhv(trips(spark, tables, "fhv", heavy=True)).filter(F.col("pickup_datetime").isNotNull())
+    staged = stage_fhv(trips(spark, tables, "fhv")).filter(F.col("pickup_datetime").isNotNull())
     out = staged.groupBy(
         base_key(F.col("dispatching_base_num")).alias("base"),
         month_start(F.col("pickup_datetime")).alias("month"),
@@ -68,7 +68,7 @@ def fhv_base_month_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_bases(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct bases per file month (HyperLogLog++, error `rsd`)."""
-    raw = trips(spark, tables, "fhv", heavy=True)
+    raw = trips(spark, tables, "fhv")
     base = base_key(F.col("dispatching_base_num"))
     base = F.when(base != F.lit(""), base)
     out = raw.groupBy(file_month_start(F.col("source_file")).alias("month")).agg(
@@ -85,7 +85,7 @@ def fhv_year_to_parquet(
     """Write one year of for-hire files to Parquet as table fhv_tripdata_{year}."""
     location = location or run_folder(spark, f"fhv_tripdata_{year}")
     raw = trips(spark, tables, "fhv")
-    rows = raw.filter(file_month(F.col("source_file")).startswith(f"{year}-")).select(*RAW_COLUMNS)
+    rows = from_months(raw, "fhv", [f"{year}-{month:02d}" for month in range(1, 13)]).select(*RAW_COLUMNS)
     name = f"fhv_tripdata_{year}"
     rows.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return spark.table(name)

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from cabwise.functions.timefn import file_month
 from cabwise.session import run_folder
 from cabwise.sources.files import read_csv_untyped
-from cabwise.sources.trips import trips, zones
+from cabwise.sources.trips import from_months, trips, zones
+
+
+#: CSV options that keep white space at either end of a value.
+AS_IS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def zone_lookup_load(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The zone lookup as published (CSV with a header), read back untyped."""
     folder = folder or run_folder(spark, "zone_lookup")
-    zones(spark, tables).coalesce(1).write.mode("overwrite").option("header", True).csv(folder)
+    zones(spark, tables).coalesce(1).write.mode("overwrite").options(**AS_IS).csv(folder)
     return read_csv_untyped(spark, [folder]).select("LocationID", "Borough", "Zone", "service_zone")
 
 
@@ -28,7 +32,7 @@ def land_raw(df: DataFrame, root: str, service: str) -> None:
     """
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != "source_file"],
                         file_month(F.col("source_file")).alias("month"))
-    as_text.hint("rebalance", "month").write.mode("overwrite").option("header", True).partitionBy("month").csv(f"{root}/{service}")
+    as_text.hint("rebalance", "month").write.mode("overwrite").options(**AS_IS).partitionBy("month").csv(f"{root}/{service}")
 
 
 def raw_lake_landing(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -36,8 +40,10 @@ def raw_lake_landing(spark: SparkSession, tables: str, root: str | None = None)
     root = root or run_folder(spark, "raw_lake")
     counts = None
     for service in ("yellow", "green", "fhv"):
-        land_raw(trips(spark, tables, service), root, service)
-        landed = spark.read.option("header", True).option("basePath", f"{root}/{service}").csv(f"{root}/{service}")
+        rows = trips(spark, tables, service)
+        land_raw(rows, root, service)
+        columns = [c for c in rows.columns if c != "source_file"]
+        landed = spark.read.schema(", ".join(f"`{c}` string" for c in [*columns, "month"])).options(**AS_IS).csv(f"{root}/{service}")
         part = landed.groupBy(F.col("month").cast("string").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
         part = part.select(F.lit(service).alias("service"), "month", "rows")
         counts = part if counts is None else counts.unionByName(part)
@@ -47,7 +53,7 @@ def raw_lake_landing(spark: SparkSession, tables: str, root: str | None = None)
 def parquet_rewrite(spark: SparkSession, tables: str, month: str = "2024-11", output: str | None = None, files: int = 4) -> DataFrame:
     """Rewrite one month of yellow trips as exactly `files` Parquet files."""
     output = output or run_folder(spark, "parquet_rewrite")
-    rows = trips(spark, tables, "yellow").filter(file_month(F.col("source_file")) == F.lit(month))
+    rows = from_months(trips(spark, tables, "yellow"), "yellow", [month])
     rows.repartition(files).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
@@ -81,7 +87,7 @@ def trips_to_database(
     jdbc_url: str | None = None, location: str | None = None,
 ) -> DataFrame:
     """Replace a relational table with one month of yellow trips."""
-    rows = trips(spark, tables, "yellow").filter(file_month(F.col("source_file")) == F.lit(month)).drop("source_file")
+    rows = from_months(trips(spark, tables, "yellow"), "yellow", [month]).drop("source_file")
     if jdbc_url:
         replace_table_in_batches(rows, table, jdbc_url=jdbc_url)
         return spark.read.jdbc(jdbc_url, table)

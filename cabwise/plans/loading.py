@@ -24,7 +24,7 @@ from cabwise.operators.merge import (
 )
 from cabwise.schemas import LAYOUTS, TIME_COLUMNS, ddl
 from cabwise.session import run_folder
-from cabwise.sources.trips import trips
+from cabwise.sources.trips import from_months, trips
 
 MONTH_PART = "pickup_month"
 
@@ -62,11 +62,6 @@ def merged_schema(service: str) -> str:
     return "unique_row_id string, filename string, " + ddl(LAYOUTS[service]) + f", {MONTH_PART} string"
 
 
-def file_rows(source: DataFrame, month: str) -> DataFrame:
-    """Rows of the monthly file named for `month`."""
-    return source.filter(file_month(F.col("source_file")) == F.lit(month))
-
-
 def load_month(
     spark: SparkSession, source: DataFrame, service: str, month: str, target: str, staging: str
 ) -> None:
@@ -78,7 +73,7 @@ def load_month(
     """
     pickup, dropoff = TIME_COLUMNS[service]
     ensure_table(spark, target, merged_schema(service), MONTH_PART)
-    stamped = stamp(file_rows(source, month), service).withColumn(MONTH_PART, _month_of(F.col(pickup)))
+    stamped = stamp(from_months(source, service, [month]), service).withColumn(MONTH_PART, _month_of(F.col(pickup)))
     # The staging table holds exactly one file: it is replaced, never appended.
     stamped.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
@@ -107,7 +102,7 @@ def monthly_trip_merge(
     target: str | None = None,
 ) -> DataFrame:
     """Load a service's monthly files one by one, oldest first, into a merged table."""
-    source = trips(spark, tables, service, heavy=True)
+    source = trips(spark, tables, service)
     folder = run_folder(spark, f"merge_{service}")
     target = target or f"{folder}/target"
     staging = f"{folder}/staging"
@@ -126,7 +121,7 @@ def backfill_service(
     """
     pickup, dropoff = TIME_COLUMNS[service]
     ensure_table(spark, target, merged_schema(service), MONTH_PART)
-    batch = source.filter(file_month(F.col("source_file")).isin(months))
+    batch = from_months(source, service, months)
     stamped = (
         stamp(batch, service)
         .withColumn(MONTH_PART, _month_of(F.col(pickup)))
@@ -162,7 +157,7 @@ def trip_backfill(
     """Backfill services over an inclusive month range, one job per service."""
     out = None
     for service in services:
-        source = trips(spark, tables, service, heavy=True)
+        source = trips(spark, tables, service)
         months = file_months(source)
         if first_month or last_month:
             chosen = set(_months_between(first_month or months[0], last_month or months[-1]))
@@ -193,17 +188,17 @@ def file_load_reconciliation(spark: SparkSession, tables: str, service: str = "y
     Computed in one pass with the same earliest-file rule the merge uses,
     so the inserted counts add up to the merged table's size.
     """
-    stamped = stamp(trips(spark, tables, service, heavy=True), service).withColumn(
+    stamped = stamp(trips(spark, tables, service), service).withColumn(
         "__file_month", file_month(F.col("filename"))
     )
-    # Rows per (fingerprint, file) first: both branches below read this one
-    # aggregate, so each fingerprint is computed once and the join is small.
-    per_file = stamped.groupBy("unique_row_id", "filename", "__file_month").agg(F.count(F.lit(1)).alias("__n"))
-    first = per_file.groupBy("unique_row_id").agg(F.min("__file_month").alias("__first"))
-    marked = per_file.join(first, "unique_row_id")
-    out = marked.groupBy("filename").agg(
-        F.sum("__n").alias("source_rows"),
-        F.sum(F.when(F.col("__file_month") == F.col("__first"), F.col("__n")).otherwise(F.lit(0))).alias("inserted_rows"),
+    # One line of aggregates: rows per fingerprint and file, then each fingerprint's files side by side.
+    per_file = stamped.groupBy("unique_row_id", "filename").agg(F.min("__file_month").alias("m"), F.count(F.lit(1)).alias("n"))
+    per_id = per_file.groupBy("unique_row_id").agg(
+        F.min("m").alias("first"), F.collect_list(F.struct("filename", "m", "n")).alias("files")
+    )
+    out = per_id.select("first", F.inline("files")).groupBy("filename").agg(
+        F.sum("n").alias("source_rows"),
+        F.sum(F.when(F.col("m") == F.col("first"), F.col("n")).otherwise(F.lit(0))).alias("inserted_rows"),
     )
     return out.select(
         "filename",
@@ -215,7 +210,7 @@ def file_load_reconciliation(spark: SparkSession, tables: str, service: str = "y
 
 def fingerprint_collisions(spark: SparkSession, tables: str, service: str = "yellow") -> DataFrame:
     """Fingerprints shared by rows whose fingerprinted values differ."""
-    source = trips(spark, tables, service, heavy=True)
+    source = trips(spark, tables, service)
     fields = [c for c, _ in fingerprint_fields(service)]
     keyed = source.select(md5_hex(fingerprint_fields(service)).alias("unique_row_id"), *fields)
     variants = keyed.groupBy("unique_row_id", *[c for c in keyed.columns[1:]]).agg(F.count(F.lit(1)).alias("n"))
@@ -232,44 +227,50 @@ def staging_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
-WAREHOUSE_COLUMNS = [
-    ("unique_row_id", "binary", "Row fingerprint: 16-byte MD5 over vendor, pickup, dropoff and both zones"),
-    ("filename", "string", "Monthly file this row was loaded from"),
-    ("VendorID", "string", "Code of the company whose device sent the record"),
-    ("tpep_pickup_datetime", "timestamp", "Start of the ride, local time read as UTC"),
-    ("tpep_dropoff_datetime", "timestamp", "End of the ride, local time read as UTC"),
-    ("passenger_count", "bigint", "Riders on board as keyed in at the cab"),
-    ("trip_distance", "decimal(38,9)", "Miles travelled by the meter's count"),
-    ("PULocationID", "string", "Zone ID where the ride began"),
-    ("DOLocationID", "string", "Zone ID where the ride ended"),
-    ("payment_type", "bigint", "Code of the payment method"),
-    ("fare_amount", "decimal(38,9)", "Metered fare before extras, taxes and tips"),
-    ("tip_amount", "decimal(38,9)", "Tip taken by card; cash tips are missing"),
-    ("total_amount", "decimal(38,9)", "Amount charged, without cash tips"),
-    ("pickup_date", "date", "Day of the pickup; the table is partitioned on it"),
-]
-
-
-def warehouse_rows(month_rows: DataFrame) -> DataFrame:
-    """Warehouse typing of yellow rows, with the five-field binary fingerprint."""
-    fields = fingerprint_fields("yellow")[:5]
-    money = "decimal(38,9)"
+MONEY = "decimal(38,9)"
+
+#: Columns that the warehouse takes from each service's files, with their types there.
+WAREHOUSE_LAYOUTS = {
+    "yellow": [
+        ("VendorID", "string"), ("tpep_pickup_datetime", "timestamp"), ("tpep_dropoff_datetime", "timestamp"),
+        ("passenger_count", "bigint"), ("trip_distance", MONEY), ("PULocationID", "string"), ("DOLocationID", "string"),
+        ("payment_type", "bigint"), ("fare_amount", MONEY), ("tip_amount", MONEY), ("total_amount", MONEY),
+    ],
+    "green": [
+        ("VendorID", "string"), ("lpep_pickup_datetime", "timestamp"), ("lpep_dropoff_datetime", "timestamp"),
+        ("store_and_fwd_flag", "string"), ("RatecodeID", "string"), ("PULocationID", "string"), ("DOLocationID", "string"),
+        ("passenger_count", "bigint"), ("trip_distance", MONEY), ("fare_amount", MONEY), ("extra", MONEY), ("mta_tax", MONEY),
+        ("tip_amount", MONEY), ("tolls_amount", MONEY), ("ehail_fee", MONEY), ("improvement_surcharge", MONEY),
+        ("total_amount", MONEY), ("payment_type", "bigint"), ("trip_type", "string"), ("congestion_surcharge", MONEY),
+    ],
+}
+
+
+def warehouse_columns(service: str) -> list[tuple[str, str, str]]:
+    """Name, type and description of the target's columns: how this load makes each value."""
+    in_id = {"VendorID", "PULocationID", "DOLocationID", *TIME_COLUMNS[service]}
+    made = {
+        "string": "text as in the file, codes as digits", "bigint": "whole number, fractions cut off",
+        "timestamp": "the file's local time, read as UTC", MONEY: "exact decimal, rounded to 9 places; not-a-number is null",
+    }
+    return [
+        ("unique_row_id", "binary", "MD5 of five columns; the merge skips rows whose id an earlier file brought"),
+        ("filename", "string", "file that brought the row, without .gz"),
+        *((name, kind, made[kind] + ("; part of unique_row_id" if name in in_id else "")) for name, kind in WAREHOUSE_LAYOUTS[service]),
+        ("pickup_date", "date", "partition of the table: the pickup's date"),
+    ]
+
+
+def warehouse_rows(month_rows: DataFrame, service: str = "yellow") -> DataFrame:
+    """Warehouse typing of a service's rows, with the five-field binary fingerprint."""
+    pickup, dropoff = TIME_COLUMNS[service]
+    typed = lambda name, kind: local_as_utc(F.col(name)) if kind == "timestamp" else F.col(name).try_cast(kind)
     return month_rows.select(
-        md5_bytes(fields).alias("unique_row_id"),
+        md5_bytes(fingerprint_fields(service)[:5]).alias("unique_row_id"),
         F.regexp_replace("source_file", r"\.gz$", "").alias("filename"),
-        F.col("VendorID").cast("string").alias("VendorID"),
-        local_as_utc(F.col("tpep_pickup_datetime")).alias("tpep_pickup_datetime"),
-        local_as_utc(F.col("tpep_dropoff_datetime")).alias("tpep_dropoff_datetime"),
-        "passenger_count",
-        F.col("trip_distance").cast(money).alias("trip_distance"),
-        F.col("PULocationID").cast("string").alias("PULocationID"),
-        F.col("DOLocationID").cast("string").alias("DOLocationID"),
-        "payment_type",
-        F.col("fare_amount").cast(money).alias("fare_amount"),
-        F.col("tip_amount").cast(money).alias("tip_amount"),
-        F.col("total_amount").cast(money).alias("total_amount"),
-        F.to_date("tpep_pickup_datetime").alias("pickup_date"),
-        F.to_date("tpep_dropoff_datetime").alias("__dropoff_date"),
+        *(typed(name, kind).alias(name) for name, kind in WAREHOUSE_LAYOUTS[service]),
+        F.to_date(pickup).alias("pickup_date"),
+        F.to_date(dropoff).alias("__dropoff_date"),
     )
 
 
@@ -278,42 +279,64 @@ def _sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def create_warehouse_target(spark: SparkSession, name: str, location: str) -> None:
-    cols = ", ".join(f"`{c}` {t} COMMENT '{_sql_text(d)}'" for c, t, d in WAREHOUSE_COLUMNS)
+def create_warehouse_target(spark: SparkSession, name: str, location: str, service: str = "yellow") -> None:
+    cols = ", ".join(f"`{c}` {t} COMMENT '{_sql_text(d)}'" for c, t, d in warehouse_columns(service))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY (pickup_date) LOCATION '{location}'"
     )
 
 
-def warehouse_load_month(
-    spark: SparkSession, source: DataFrame, month: str, target_name: str, folder: str
-) -> None:
-    """Load one yellow month: external view, replaced monthly table, merge."""
-    external = f"{target_name}_ext_{month.replace('-', '_')}"
-    file_rows(source, month).createOrReplaceTempView(external)
-    monthly_path = f"{folder}/monthly/{month}"
-    warehouse_rows(spark.table(external)).write.mode("overwrite").parquet(monthly_path)
-    monthly = spark.read.parquet(monthly_path)
+def warehouse_load_month(spark: SparkSession, service: str, file_name: str, files: str, target: str, folder: str) -> None:
+    """Load one monthly file: external table over it, monthly table replaced from that, merge.
+
+    `files` holds a folder `source_file=<name>` for each file.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {target}_ext")
+    spark.sql(f"CREATE TABLE {target}_ext ({ddl(LAYOUTS[service])}) USING parquet LOCATION '{files}/source_file={file_name}'")
+    rows = warehouse_rows(spark.table(f"{target}_ext").withColumn("source_file", F.lit(file_name)), service)
+    spark.sql(f"DROP TABLE IF EXISTS {target}_month")
+    rows.write.option("path", f"{folder}/monthly/{file_name}").mode("overwrite").saveAsTable(f"{target}_month")
+    monthly = spark.table(f"{target}_month")
     probe = partitions_to_probe(
         monthly.withColumnRenamed("pickup_date", "__p"), "__p", F.col("__dropoff_date")
     )
-    existing = spark.table(target_name).filter(probe_filter("pickup_date", probe))
-    inserted = new_rows(monthly, existing).select(*[c for c, _, _ in WAREHOUSE_COLUMNS])
-    inserted.hint("rebalance", "pickup_date").write.insertInto(target_name)
+    existing = spark.table(target).filter(probe_filter("pickup_date", probe))
+    inserted = new_rows(monthly, existing).select(*[c for c, _, _ in warehouse_columns(service)])
+    inserted.hint("rebalance", "pickup_date").write.insertInto(target)
+
+
+def warehouse_merge(spark: SparkSession, source: DataFrame, service: str, name: str, months: list[str] | None = None) -> DataFrame:
+    """Load a service's monthly files, in order, into the day-partitioned table `name`.
+
+    The table is created if missing; months it already holds add nothing.
+    """
+    folder = run_folder(spark, f"warehouse_{service}")
+    create_warehouse_target(spark, name, f"{folder}/target", service)
+    if months:
+        source = from_months(source, service, months)
+    layout = [c for c, _ in LAYOUTS[service]]
+    source.select(*layout, "source_file").hint("rebalance", "source_file").write.partitionBy("source_file").parquet(f"{folder}/files")
+    names = [r[0] for r in source.select("source_file").distinct().collect()]
+    for file_name in sorted(names):
+        warehouse_load_month(spark, service, file_name, f"{folder}/files", name, folder)
+    return spark.table(name)
 
 
 def warehouse_trip_merge(
     spark: SparkSession, tables: str, months: list[str] | None = None, name: str = "yellow_tripdata_wh"
 ) -> DataFrame:
-    """Warehouse load of yellow months, in order, into a day-partitioned table."""
-    folder = run_folder(spark, "warehouse")
+    """Warehouse load of yellow months into a new table."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_warehouse_target(spark, name, f"{folder}/target")
-    source = trips(spark, tables, "yellow", heavy=True)
-    for month in sorted(months or file_months(source)):
-        warehouse_load_month(spark, source, month, name, folder)
-    return spark.table(name)
+    return warehouse_merge(spark, trips(spark, tables, "yellow"), "yellow", name, months)
+
+
+def green_warehouse_merge(
+    spark: SparkSession, tables: str, months: list[str] | None = None, name: str = "green_tripdata_wh"
+) -> DataFrame:
+    """Warehouse load of green months into a new table."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return warehouse_merge(spark, trips(spark, tables, "green"), "green", name, months)
 
 
 # ---------------------------------------------------------- interval refresh
@@ -383,9 +406,9 @@ def interval_refresh(
 ) -> DataFrame:
     """Build a day-partitioned table from files up to `cutoff`, then refresh [start, end)."""
     folder = run_folder(spark, "interval_refresh")
-    source = trips(spark, tables, "yellow", heavy=True)
+    source = trips(spark, tables, "yellow")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    early = _distinct_rows(source.filter(file_month(F.col("source_file")) <= F.lit(cutoff)))
+    early = _distinct_rows(source.filter(F.col("source_file") < F.lit(f"yellow_tripdata_{cutoff}~")))
     (
         early.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
         .hint("rebalance", "pickup_date")
@@ -514,6 +537,23 @@ SELECT unique_row_id, filename, CAST(VendorID AS VARCHAR) AS VendorID,
 FROM k WHERE fm = first_fm
 """
 
+GREEN_WAREHOUSE_MERGE_SQL = f"""
+WITH s AS (
+  SELECT unhex({_fingerprint_sql('lpep', seven=False)}) AS unique_row_id,
+         regexp_replace(source_file, '\\.gz$', '') AS filename,
+         regexp_extract(source_file, '_(\\d{{4}}-\\d{{2}})', 1) AS fm, *
+  FROM green_trips
+), k AS (SELECT *, min(fm) OVER (PARTITION BY unique_row_id) AS first_fm FROM s)
+SELECT unique_row_id, filename, CAST(VendorID AS VARCHAR), timezone('UTC', lpep_pickup_datetime),
+       timezone('UTC', lpep_dropoff_datetime), store_and_fwd_flag, CAST(RatecodeID AS VARCHAR),
+       CAST(PULocationID AS VARCHAR), CAST(DOLocationID AS VARCHAR),
+       CASE WHEN NOT isnan(passenger_count) THEN CAST(trunc(passenger_count) AS BIGINT) END,
+       {", ".join(f"TRY_CAST({c} AS DECIMAL(38,9))" for c in ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"))},
+       payment_type, CAST(trip_type AS VARCHAR), TRY_CAST(congestion_surcharge AS DECIMAL(38,9)),
+       CAST(lpep_pickup_datetime AS DATE)
+FROM k WHERE fm = first_fm
+"""
+
 
 def empty_table(spark: SparkSession, name: str) -> None:
     """Remove every row of a catalog table and keep its schema."""

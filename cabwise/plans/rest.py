@@ -10,7 +10,9 @@ resource) and the schema versions.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabwise.functions.timefn import parse_local_time
+from cabwise.operators.merge import table_exists
 from cabwise.operators.nesting import child_table, flatten_columns
 from cabwise.session import run_folder
-from cabwise.sources.rest import pages_to_load, recorded_responses
+from cabwise.sources.rest import fetch_waves, pages_to_load, recorded_responses
 
 PARENT_TABLE = "yellow_trips"
 LOADS, STATE, VERSIONS = "_loads", "_pipeline_state", "_versions"
+LOADS_SCHEMA = (
+    "load_id string, status string, tables int, rows bigint, schema_version int, schema string, inserted_at timestamp"
+)
 
 # Declared types of the known record fields (after snake-casing); fields
 # not listed keep the type inferred from the landed records.
@@ -112,55 +118,66 @@ def _schema_doc(tables: dict[str, DataFrame]) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The table at `path`, or no rows where nothing has been written yet."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _columns(schema_doc: str) -> dict[str, str]:
+    """Every column of a schema document as 'table.column', with its type."""
+    return {
+        f"{table}.{field['name']}": json.dumps(field["type"], sort_keys=True)
+        for table, schema in json.loads(schema_doc).items() for field in schema["fields"]
+    }
 
 
 def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str) -> LoadResult:
     """Extract, normalize and load one run; record it in the metadata tables.
 
     The raw responses are stored first; page selection, landing and
-    normalization all read the stored copy, never the endpoint again.
+    normalization all read the stored copy, never the endpoint again.  A run
+    that breaks off at any step is recorded as failed.  The schema version
+    rises when a run adds or changes a column relative to the run before it.
     """
-    pages_path = f"{root}/raw_pages/{load_id}"
-    responses.write.mode("overwrite").parquet(pages_path)
-    responses = responses.sparkSession.read.parquet(pages_path)
-    raw_path = f"{root}/raw/{load_id}"
-    land_records(responses, raw_path)
-    tables = normalize(spark, raw_path, load_id)
-    paths: dict[str, str] = {}
-    versions_path = f"{root}/{VERSIONS}"
-    versions = _read_or_empty(spark, versions_path, "version int, schema string, load_id string")
-    latest = versions.orderBy(F.col("version").desc()).limit(1).collect()
-    doc = _schema_doc(tables)
-    if latest and latest[0]["schema"] == doc:
-        version = latest[0]["version"]
-    else:
-        version = (latest[0]["version"] if latest else 0) + 1
-        spark.createDataFrame([(version, doc, load_id)], "version int, schema string, load_id string").write.mode(
-            "append"
-        ).parquet(versions_path)
-    status, rows = "failed", 0
+    history = _read_or_empty(spark, f"{root}/{LOADS}", LOADS_SCHEMA)
+    past = history.filter(F.col("schema").isNotNull()).orderBy(F.col("inserted_at").desc()).first()
+    version, doc = (past["schema_version"] if past else 0), None
+    status, rows, paths = "failed", 0, {}
     try:
+        pages_path = f"{root}/raw_pages/{load_id}"
+        responses.write.mode("overwrite").parquet(pages_path)
+        responses = spark.read.parquet(pages_path)
+        raw_path = f"{root}/raw/{load_id}"
+        land_records(responses, raw_path)
+        tables = normalize(spark, raw_path, load_id)
         for name, df in tables.items():
             path = f"{root}/{name}"
             # Each load owns its partition: a rerun of the same load replaces it.
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_load_id").parquet(path)
             paths[name] = path
         rows = sum(spark.read.parquet(p).filter(F.col("_load_id") == F.lit(load_id)).count() for p in paths.values())
+        doc = _schema_doc(tables)
+        if not past or _columns(doc).items() - _columns(past["schema"]).items():
+            version += 1
+            spark.createDataFrame([(version, doc, load_id)], "version int, schema string, load_id string").write.mode(
+                "append"
+            ).parquet(f"{root}/{VERSIONS}")
+        state = responses.groupBy("resource").agg(F.max("page").alias("last_page"))
+        state.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(f"{root}/{STATE}")
         status = "loaded"
     finally:
         spark.createDataFrame(
-            [(load_id, status, len(paths), rows, version)],
-            "load_id string, status string, tables int, rows bigint, schema_version int",
-        ).withColumn("inserted_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/{LOADS}")
-    state = pages_to_load(responses).groupBy("resource").agg(F.max("page").alias("last_page"))
-    state.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(f"{root}/{STATE}")
+            [(load_id, status, len(paths), rows, version, doc, dt.datetime.now(dt.timezone.utc))], LOADS_SCHEMA
+        ).write.mode("append").parquet(f"{root}/{LOADS}")
     return LoadResult(load_id, paths, version)
 
 
+def fetch_and_load(
+    spark: SparkSession, resources: list[str], fetch: Callable[[str, int], tuple[int, str | None]], root: str, load_id: str
+) -> LoadResult:
+    """Fetch every page of the resources from a live endpoint and load them as one run."""
+    return run_load(spark, fetch_waves(spark, resources, fetch, f"{root}/fetched/{load_id}"), root, load_id)
+
+
 def read_table_of_load(spark: SparkSession, result: LoadResult, name: str) -> DataFrame:
     df = spark.read.parquet(result.tables[name]).filter(F.col("_load_id") == F.lit(result.load_id))
     return df

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,66 +76,50 @@ def _usable(vec) -> F.Column:
     return vec.isNotNull() & F.exists(vec, lambda x: x != F.lit(0.0))
 
 
-def top_k_similar(
-    questions: DataFrame,
-    chunks: DataFrame,
-    k: int = 3,
-    block_rows: int = 20_000,
-) -> DataFrame:
+def _blocks(rows: DataFrame, ids: list[str], name: str, size: int) -> DataFrame:
+    """Rows packed into blocks of at most `size`: one array for each id column and one flat array of unit vectors."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
+                vectors = np.stack([np.asarray(v, np.float64) for v in part.column(len(ids)).to_pylist()])
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                yield pa.RecordBatch.from_pydict(
+                    {f"{name}_{c}": [part.column(i).to_pylist()] for i, c in enumerate(ids)} | {f"{name}_vectors": [vectors.ravel()]}
+                )
+
+    schema = ", ".join(f"{name}_{c} array<bigint>" for c in ids) + f", {name}_vectors array<double>"
+    return rows.filter(_usable(F.col("embedding"))).select(*ids, "embedding").mapInArrow(pack, schema)
+
+
+def top_k_similar(questions: DataFrame, chunks: DataFrame, k: int = 3, block: int = 1024) -> DataFrame:
     """Exact top-k chunks per question by cosine similarity.
 
-    Each task scores its own slice of chunks against a block of questions
-    with one matrix product and keeps only its k best per question (ties to
-    the smaller vec_id), so no (question, chunk) pair is ever a row.  The
-    per-task winners are merged with a group limit.  Questions travel in
-    broadcast blocks of at most `block_rows` rows; larger question sets
-    are processed block after block over the same chunk scan plan.
+    Questions and chunks are packed into blocks of at most `block` rows.  Every
+    question block meets every chunk block in a task, which holds just these
+    two and keeps the k best of each question (ties to the smaller vec_id), so
+    no (question, chunk) pair is ever a row.  Undefined scores rank last.
     """
-    spark = chunks.sparkSession
-    cands = chunks.filter(_usable(F.col("embedding"))).select("vec_id", "doc_id", "embedding")
-    qs = questions.filter(_usable(F.col("embedding"))).select("question_id", "embedding")
-    n_questions = qs.count()
-    if n_questions == 0:
-        return spark.createDataFrame([], "question_id bigint, rank int, vec_id bigint, doc_id bigint, score double")
-    n_blocks = max(1, -(-n_questions // block_rows))
-    results = None
-    for b in range(n_blocks):
-        block = qs.filter(F.pmod(F.xxhash64("question_id"), F.lit(n_blocks)) == F.lit(b)) if n_blocks > 1 else qs
-        rows = block.collect()
-        if not rows:
-            continue
-        q_ids = np.array([r["question_id"] for r in rows], dtype=np.int64)
-        q_mat = np.array([np.asarray(r["embedding"], dtype=np.float64) for r in rows])
-        q_mat /= np.linalg.norm(q_mat, axis=1, keepdims=True)
-        shipped = spark.sparkContext.broadcast((q_ids, q_mat))
-
-        def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ids, qm = shipped.value
-            frames = list(batches)
-            if not frames:
-                return
-            part = pd.concat(frames, ignore_index=True)
-            cm = np.stack([np.asarray(v, dtype=np.float64) for v in part["embedding"]])
-            cm /= np.linalg.norm(cm, axis=1, keepdims=True)
-            scores = cm @ qm.T
-            vec_ids = part["vec_id"].to_numpy()
-            doc_ids = part["doc_id"].to_numpy()
-            take = min(k, len(part))
-            out = []
-            for j, qid in enumerate(ids):
-                col = scores[:, j]
-                if len(col) > take:
-                    cut = np.partition(col, len(col) - take)[len(col) - take]
-                    idx = np.nonzero(col >= cut)[0]
-                else:
-                    idx = np.arange(len(col))
-                order = idx[np.lexsort((vec_ids[idx], -col[idx]))][:take]
-                out.append(pd.DataFrame({"question_id": qid, "vec_id": vec_ids[order], "doc_id": doc_ids[order], "score": col[order]}))
-            yield pd.concat(out, ignore_index=True)
-
-        partial = cands.mapInPandas(best, "question_id bigint, vec_id bigint, doc_id bigint, score double")
-        results = partial if results is None else results.unionByName(partial)
-    ranked = top_per_group(results, ["question_id"], [F.col("score").desc(), F.col("vec_id").asc()], k, rank_col="rank")
+    pairs = _blocks(questions, ["question_id"], "q", block).crossJoin(_blocks(chunks, ["vec_id", "doc_id"], "c", block))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                questions, q, vec_ids, doc_ids, c = (np.asarray(column[row].values) for column in batch.columns)
+                scores = q.reshape(len(questions), -1) @ c.reshape(len(vec_ids), -1).T
+                ranked = np.where(np.isnan(scores), -np.inf, scores)
+                by_id = np.argsort(vec_ids, kind="stable")
+                first = by_id[np.argsort(-ranked[:, by_id], axis=1, kind="stable")[:, :k]]
+                found = questions.repeat(first.shape[1]), vec_ids[first].ravel(), doc_ids[first].ravel()
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, found), pa.array(np.take_along_axis(scores, first, axis=1).ravel())],
+                    ["question_id", "vec_id", "doc_id", "score"],
+                )
+
+    results = pairs.mapInArrow(best, "question_id bigint, vec_id bigint, doc_id bigint, score double")
+    order = [F.isnan("score").asc(), F.col("score").desc(), F.col("vec_id").asc()]
+    ranked = top_per_group(results, ["question_id"], order, k, rank_col="rank")
     return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "vec_id", "doc_id", "score")
 
 

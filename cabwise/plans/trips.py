@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabwise.functions.timefn import in_range, month_bounds, month_start
 from cabwise.operators.ranking import top_rows
+from cabwise.plans.fhv import stage_fhv
 from cabwise.session import run_folder
 from cabwise.sources.trips import trips, zone_names, zones
 
@@ -281,3 +282,42 @@ def materialize(df: DataFrame, name: str, how: str = "replace", path: str | None
         writer = writer.option("path", path)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def demand_share(fact: DataFrame, fhv: DataFrame) -> DataFrame:
+    """Trips of each service per pickup zone and month, and their share of all three.
+
+    `fact` holds yellow and green trips, `fhv` staged for-hire trips.  Trips are
+    counted first, so the window sees one row per service, zone and month.
+    """
+    zone = F.col("pickup_location_id")
+    whole = zone.try_cast("bigint")
+    parts = [
+        fact.select("service_type", "pickup_datetime", F.col("PULocationID").cast("bigint").alias("PULocationID")),
+        fhv.select(F.lit("FHV").alias("service_type"), "pickup_datetime", F.when(whole == zone, whole).alias("PULocationID")),
+    ]
+    counts = parts[0].unionByName(parts[1]).dropna(subset=["pickup_datetime", "PULocationID"]).groupBy(
+        month_start(F.col("pickup_datetime")).alias("month"), "PULocationID", "service_type"
+    ).agg(F.count("*").alias("trips"))
+    together = F.sum("trips").over(Window.partitionBy("month", "PULocationID"))
+    return counts.withColumn("share", F.col("trips") / together)
+
+
+def zone_service_share(spark: SparkSession, tables: str) -> DataFrame:
+    """How yellow, green and for-hire trips share each pickup zone's monthly demand."""
+    return demand_share(load_unioned(spark, tables), stage_fhv(trips(spark, tables, "fhv")))
+
+
+ZONE_SERVICE_SHARE_SQL = """
+WITH a AS (
+  SELECT 'Yellow' AS service_type, tpep_pickup_datetime AS t, PULocationID AS z FROM yellow_trips
+  UNION ALL SELECT 'Green', lpep_pickup_datetime, PULocationID FROM green_trips
+  UNION ALL SELECT 'FHV', try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S'),
+                   CASE WHEN NOT isnan(PUlocationID) AND PUlocationID = trunc(PUlocationID) THEN CAST(PUlocationID AS BIGINT) END
+  FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+), c AS (
+  SELECT CAST(date_trunc('month', t) AS DATE) AS month, z, service_type, COUNT(*) AS trips
+  FROM a WHERE t IS NOT NULL AND z IS NOT NULL GROUP BY ALL
+)
+SELECT month, z AS PULocationID, service_type, trips, trips / SUM(trips) OVER (PARTITION BY month, z) AS share FROM c
+"""

@@ -85,8 +85,6 @@ RIDE_FIELDS: list[tuple[str, str]] = [
     ("lpep_dropoff_datetime", "string"),
 ]
 
-RIDE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 ZONE_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
 
 

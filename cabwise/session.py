@@ -38,22 +38,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's RDD checkpoint folder at the shared work root."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores before CPU-heavy per-row work.
-
-    A few large input files (or one row group) arrive as fewer partitions
-    than the cluster has cores; parsing them would then run on a handful
-    of tasks.  Inputs already split at least that finely pass unchanged,
-    so large tables never pay for the extra exchange.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as is.
-        return df
-    return df.repartition(cores) if partitions < cores else df

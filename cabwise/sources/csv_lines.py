@@ -1,10 +1,9 @@
 """Monthly CSV exports held as one row per line: (file_name, line_no, line).
 
 Every job here works on all lines of all files in one pass.  A file's
-header is a single row; headers join back to their lines through a
-broadcast of one short row per file while the file count is small enough,
-and through a shuffle join (split by adaptive execution when one file is
-hot) beyond that, so no file's lines are gathered into one task.
+header is a single row that joins back to the file's lines; Spark picks the
+join by size, and adaptive execution splits a hot file in a shuffle join, so
+no file's lines are gathered into one task.
 """
 
 from __future__ import annotations
@@ -12,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.functions.csvtext import field_count, split_fields, strip_line_end
-from cabwise.session import read_table, spread
+from cabwise.functions.csvtext import split_fields, strip_line_end
+from cabwise.session import read_table
 
 
 def csv_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "trip_csv_lines"))
+    return read_table(spark, tables, "trip_csv_lines")
 
 
 def service_of(file_name) -> F.Column:
@@ -25,15 +24,10 @@ def service_of(file_name) -> F.Column:
 
 
 def prepared(lines: DataFrame) -> DataFrame:
-    """Lines with the line ending removed, field list and field count."""
-    text = strip_line_end(F.col("line"))
-    return lines.select(
-        "file_name",
-        "line_no",
-        text.alias("text"),
-        F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(split_fields(text)).alias("fields"),
-        field_count(text).alias("n_fields"),
-    )
+    """Lines with the line ending removed, field list and field count (0 for an empty line)."""
+    text = lines.select("file_name", "line_no", strip_line_end(F.col("line")).alias("text"))
+    fields = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(split_fields(F.col("text")))
+    return text.withColumn("fields", fields).select("*", F.size("fields").alias("n_fields"))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -44,13 +38,7 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-MAX_BROADCAST_FILES = 50_000
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header, each with its file's header."""
     body = prepared(lines.filter(F.col("line_no") > F.lit(1))).filter(F.col("text") != F.lit(""))
-    heads = headers(lines)
-    if lines.filter(F.col("line_no") == F.lit(1)).count() <= MAX_BROADCAST_FILES:
-        heads = F.broadcast(heads)
-    return body.join(heads, "file_name", "left")
+    return body.join(headers(lines), "file_name", "left")

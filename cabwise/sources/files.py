@@ -20,19 +20,25 @@ def with_source_file(df: DataFrame) -> DataFrame:
 
 
 def read_csv_typed(spark: SparkSession, paths: list[str], service: str) -> DataFrame:
-    """Header-bound typed scan: columns bind by header name, bad values become null.
+    """Header-bound typed scan: columns bind by each file's own header, bad values become null.
 
     Every field is read as text and typed with the same rules as the
-    in-table CSV jobs, so a stray value never fails the load.
+    in-table CSV jobs, so a stray value never fails the load.  Files with the
+    same header are read in one scan.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(paths)
-    cols = []
-    for name, dtype in LAYOUTS[service]:
-        if name in raw.columns:
-            cols.append(typed_value(F.col(name), dtype).alias(name))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return with_source_file(raw).select(*cols, "source_file")
+    reader = lambda: spark.read.option("header", True).option("mode", "PERMISSIVE")
+    by_header: dict[tuple, list[str]] = {}
+    for path in paths:
+        by_header.setdefault(tuple(reader().csv(path).columns), []).append(path)
+    out = None
+    for header, same in by_header.items():
+        cols = [
+            (typed_value(F.col(f"`{name}`"), dtype) if name in header else F.lit(None).cast(dtype)).alias(name)
+            for name, dtype in LAYOUTS[service]
+        ]
+        rows = with_source_file(reader().csv(same)).select(*cols, "source_file")
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def read_csv_strict(spark: SparkSession, paths: list[str], service: str) -> DataFrame:

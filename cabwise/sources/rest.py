@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.session import read_table
@@ -29,23 +29,21 @@ def fetch_waves(
     fetch: Callable[[str, int], tuple[int, str | None]],
     folder: str,
     wave: int = 16,
-    max_waves: int = 10_000,
+    tries: int = 5,
 ) -> DataFrame:
     """Fetch pages 1, 2, ... of every resource until each returns an empty page.
 
     `fetch(resource, page)` returns (http_status, body).  Each wave asks for
-    the next `wave` pages of the resources still open, runs on executors
-    through mapInPandas, and is appended to `folder` before the driver looks
-    at how many resources are done (a handful of rows per wave).
+    the next `wave` pages of the resources still open, runs on executors, and
+    is appended to `folder` before the driver looks at what came back (a few
+    numbers per page of the wave).  A page that does not answer 200 is asked
+    for again in the next wave; after `tries` attempts the fetch fails, so no
+    page is ever missing from the result.
     """
-    open_from = {r: 1 for r in resources}
-    for _ in range(max_waves):
-        if not open_from:
-            break
-        asks = [(r, p) for r, start in open_from.items() for p in range(start, start + wave)]
-        requests = spark.createDataFrame(asks, "resource string, page int").repartition(
-            min(len(asks), spark.sparkContext.defaultParallelism)
-        )
+    next_page, failed = {r: 1 for r in resources}, {}
+    while next_page or failed:
+        asks = [(r, p) for r, start in next_page.items() for p in range(start, start + wave)] + list(failed)
+        requests = spark.createDataFrame(asks, "resource string, page int").repartition(len(asks))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -55,26 +53,30 @@ def fetch_waves(
         fetched = requests.mapInPandas(run, "resource string, page int, http_status int, body string, fetched_at timestamp")
         fetched.select("resource", "page", "http_status", "fetched_at", "body").write.mode("append").parquet(folder)
         stored = spark.read.parquet(folder)
-        ends = (
-            first_empty_pages(stored)
-            .filter(F.col("resource").isin(list(open_from)))
-            .collect()
-        )
-        for row in ends:
-            open_from.pop(row["resource"], None)
-        open_from = {r: s + wave for r, s in open_from.items()}
+        ends = {r["resource"]: r["end_page"] for r in first_empty_pages(stored).collect()}
+        answered = {(r[0], r[1]) for r in stored.filter("http_status = 200").select("resource", "page").distinct().collect()}
+        next_page = {r: start + wave for r, start in next_page.items() if r not in ends}
+        failed = {
+            ask: failed.get(ask, 0) + 1 for ask in asks if ask not in answered and ask[1] < ends.get(ask[0], ask[1] + 1)
+        }
+        if spent := [ask for ask, times in failed.items() if times >= tries]:
+            raise RuntimeError(f"no answer after {tries} tries for resource and page {sorted(spent)[:5]}")
     return spark.read.parquet(folder)
 
 
 def is_empty_page(body) -> F.Column:
-    return F.size(F.from_json(body, "array<string>")) == F.lit(0)
+    """True for a JSON array without elements."""
+    return body.rlike(r"^\s*\[\s*\]\s*$")
 
 
 def latest_ok(responses: DataFrame) -> DataFrame:
-    """The status-200 response of each (resource, page); the latest if several."""
-    w = Window.partitionBy("resource", "page").orderBy(F.col("fetched_at").desc())
+    """The status-200 response of each (resource, page); the latest if several.
+
+    Only the fetch time is compared, so page bodies are not sorted.
+    """
     ok = responses.filter(F.col("http_status") == F.lit(200))
-    return ok.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
+    latest = ok.groupBy("resource", "page").agg(F.max_by(F.struct(*ok.columns), "fetched_at").alias("r"))
+    return latest.select("r.*")
 
 
 def first_empty_pages(responses: DataFrame) -> DataFrame:

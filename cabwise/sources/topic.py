@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabwise.session import read_table, spread
+from cabwise.session import read_table
 
 TOPIC_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
@@ -12,22 +12,21 @@ TOPIC_SCHEMA = (
 
 
 def topic_log(spark: SparkSession, tables: str) -> DataFrame:
-    """Every message of the stored topic, as a batch, spread over all cores."""
-    return spread(read_table(spark, tables, "ride_messages"))
-
-
-def topic_stream(spark: SparkSession, folder: str, file_glob: str = "ride_messages*.parquet") -> DataFrame:
-    """The stored topic as a stream: files of `folder` are read oldest first,
-    so a new query starts from the earliest message."""
-    stream = (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
-    # A stored topic is a few large files; spread each micro-batch over all
-    # cores before messages are parsed.
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    """Every message of the stored topic, as a batch."""
+    return read_table(spark, tables, "ride_messages")
+
+
+def topic_stream(spark: SparkSession, tables: str, name: str = "ride_messages", files_per_batch: int | None = None) -> DataFrame:
+    """The stored topic `<tables>/<name>.parquet`, one file or a folder of files, as a stream.
+
+    Files are read oldest first, so a new query starts from the earliest
+    message.  `files_per_batch` bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A pattern may name a single file as well as a folder; a plain path must be a folder.
+    return reader.parquet(f"{tables.rstrip('/')}/{name}.parque[t]")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

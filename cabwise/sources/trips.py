@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.session import read_table, spread
+from cabwise.session import read_table
 
 SERVICES = ("yellow", "green", "fhv")
 
 
-def trips(spark: SparkSession, tables: str, service: str, heavy: bool = False) -> DataFrame:
-    """Rows of one service's monthly files, with their `source_file`.
-
-    `heavy` marks CPU-heavy per-row work (fingerprints, parsing): the scan is
-    then spread over all cores if it arrives in fewer partitions.
-    """
+def trips(spark: SparkSession, tables: str, service: str) -> DataFrame:
+    """Rows of one service's monthly files, with their `source_file`."""
     if service not in SERVICES:
         raise ValueError(f"unknown service {service!r}")
-    df = read_table(spark, tables, f"{service}_trips")
-    return spread(df) if heavy else df
+    return read_table(spark, tables, f"{service}_trips")
+
+
+def from_months(rows: DataFrame, service: str, months: list[str]) -> DataFrame:
+    """Rows of the monthly files named for `months` ('YYYY-MM').
+
+    Whole file names are compared, so the filter reaches the Parquet scan and
+    skips the row groups of all other months.
+    """
+    names = [f"{service}_tripdata_{month}{ending}" for month in months for ending in (".csv.gz", ".csv", ".parquet")]
+    return rows.filter(F.col("source_file").isin(names))
 
 
 def zones(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabwise.functions.timefn import text_as_utc
-from cabwise.schemas import RIDE_FIELDS, RIDE_TIME_FORMAT
+from cabwise.functions.timefn import local_text, text_as_utc
+from cabwise.schemas import RIDE_FIELDS
 
 RIDE_KEYS = [name for name, _ in RIDE_FIELDS]
 INT_FIELDS = [n for n, t in RIDE_FIELDS if t == "int"]
@@ -24,7 +24,7 @@ TIME_FIELDS = [n for n, t in RIDE_FIELDS if t == "string"]
 # control-character marker so the document parses and the token stays
 # distinguishable from the text "NaN".
 _MARK = "\u0001"
-_BARE_SPECIAL = r"([:\[,]\s*)(-?NaN|-?Infinity)(\s*[,}\]])"
+_BARE_SPECIAL = r"([:\[,]\s*)(NaN)(\s*[,}\]])"
 # The marker is written as a JSON escape, so the quoted token stays valid JSON.
 _MARKED = r'$1"\\u0001$2"$3'
 
@@ -39,14 +39,15 @@ def ride_struct(trip_rows: DataFrame) -> DataFrame:
         "trip_distance",
         "tip_amount",
         "total_amount",
-        F.date_format("lpep_pickup_datetime", RIDE_TIME_FORMAT).alias("lpep_pickup_datetime"),
-        F.date_format("lpep_dropoff_datetime", RIDE_TIME_FORMAT).alias("lpep_dropoff_datetime"),
+        local_text(F.col("lpep_pickup_datetime")).alias("lpep_pickup_datetime"),
+        local_text(F.col("lpep_dropoff_datetime")).alias("lpep_dropoff_datetime"),
     )
 
 
 def encode(rides: DataFrame) -> Column:
-    """UTF-8 JSON text of the eight fields; nulls are written as null."""
-    return F.to_json(F.struct(*RIDE_KEYS), {"ignoreNullFields": "false"})
+    """UTF-8 JSON text of the eight fields; nulls are written as null, NaN as a bare token."""
+    text = F.to_json(F.struct(*RIDE_KEYS), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r':"(NaN|-?Infinity)"(?=[,}])', ":$1")
 
 
 def _path(name: str) -> str:

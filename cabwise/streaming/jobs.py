@@ -15,12 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cabwise.operators.merge import ensure_table
 from cabwise.operators.ranking import top_per_group, top_rows
 from cabwise.operators.sessions import sessions, shared_sessions
-from cabwise.session import ensure_checkpoint_dir, run_folder
+from cabwise.session import read_table, run_folder
 from cabwise.sources.topic import topic_log, topic_stream
 from cabwise.streaming.decode import RIDE_KEYS, decode, valid_rides
 from cabwise.streaming.sinks import KeyedTable, SingleRowTable
 
 FIVE_MINUTES_US = 5 * 60 * 1_000_000
+SESSION_DELAY = "5 seconds"
+SESSION_SCHEMA = "session_start timestamp, session_end timestamp, PULocationID int, num_trips bigint"
 RIDE_SCHEMA = (
     "PULocationID int, DOLocationID int, passenger_count int, trip_distance double, tip_amount double, "
     "total_amount double, lpep_pickup_datetime string, lpep_dropoff_datetime string"
@@ -46,7 +48,7 @@ def window_tips(rides: DataFrame, width: str = "1 hour", delay: str | None = "1
     return out.select(F.col("window.start").alias("window_start"), "total_tip")
 
 
-def zone_session_stream(rides: DataFrame, gap: str = "5 minutes", delay: str = "5 seconds") -> DataFrame:
+def zone_session_stream(rides: DataFrame, gap: str = "5 minutes", delay: str = SESSION_DELAY) -> DataFrame:
     """Per-zone sessions on a live stream (emitted once the watermark closes them)."""
     out = (
         rides.withWatermark("event_time", delay)
@@ -121,11 +123,11 @@ def stream_long_trip_count(messages: DataFrame, table: SingleRowTable, checkpoin
     return _run(writer, checkpoint, trigger)
 
 
-# ------------------------------------------------------ registered queries
-
-
-def _stream_folder(spark: SparkSession, job: str) -> str:
-    return run_folder(spark, job)
+# --------------------------------------------------------- jobs on a topic
+#
+# Each stream job keeps its result table and its checkpoint in `folder`.  Run
+# again with the same folder, it goes on after the last message it has read;
+# without one it starts anew from the earliest message.
 
 
 def ride_decode(spark: SparkSession, tables: str, on_error: str = "quarantine", quarantine: str | None = None) -> DataFrame:
@@ -140,41 +142,41 @@ def ride_decode(spark: SparkSession, tables: str, on_error: str = "quarantine",
         if first is not None:
             raise ValueError(f"invalid ride message at partition {first[0]} offset {first[1]}: {first[2]}")
         return decoded
-    quarantine = quarantine or f"{_stream_folder(spark, 'ride_quarantine')}/quarantine"
+    quarantine = quarantine or f"{run_folder(spark, 'ride_quarantine')}/quarantine"
     bad.select("partition", "offset", "reason").write.mode("append").parquet(quarantine)
     return decoded
 
 
-def zone_trips_5min(spark: SparkSession, tables: str) -> DataFrame:
+def zone_trips_5min(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Run the 5-minute zone count stream over the topic into its keyed table."""
-    folder = _stream_folder(spark, "trips_count_per_pulocation")
+    folder = folder or run_folder(spark, "trips_count_per_pulocation")
     table = KeyedTable(f"{folder}/table", ["window_start", "PULocationID"], "window_start",
                        "window_start timestamp, PULocationID int, num_trips bigint").create(spark)
     stream_zone_counts(topic_stream(spark, tables), table, f"{folder}/checkpoint")
     return table.read(spark)
 
 
-def hourly_tips(spark: SparkSession, tables: str) -> DataFrame:
+def hourly_tips(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Run the hourly tip stream over the topic into its keyed table."""
-    folder = _stream_folder(spark, "hourly_tip_amount")
+    folder = folder or run_folder(spark, "hourly_tip_amount")
     table = KeyedTable(f"{folder}/table", ["window_start"], "window_start",
                        "window_start timestamp, total_tip double").create(spark)
     stream_hourly_tips(topic_stream(spark, tables), table, f"{folder}/checkpoint")
     return table.read(spark)
 
 
-def ride_archive(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+def ride_archive(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Run the archive stream: every valid ride appended to processed_events."""
-    folder = _stream_folder(spark, "processed_events")
-    path = path or f"{folder}/table"
+    folder = folder or run_folder(spark, "processed_events")
+    path = f"{folder}/table"
     ensure_table(spark, path, RIDE_SCHEMA, None)
     stream_archive(topic_stream(spark, tables), path, f"{folder}/checkpoint")
     return spark.read.schema(RIDE_SCHEMA).parquet(path)
 
 
-def long_trip_running_count(spark: SparkSession, tables: str) -> DataFrame:
+def long_trip_running_count(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Run the long-ride counter over the topic; the final count (0 if none)."""
-    folder = _stream_folder(spark, "long_trip_count")
+    folder = folder or run_folder(spark, "long_trip_count")
     table = SingleRowTable(f"{folder}/table")
     ensure_table(spark, table.path, "long_trips bigint", None)
     stream_long_trip_count(topic_stream(spark, tables), table, f"{folder}/checkpoint")
@@ -186,9 +188,25 @@ def _batch_rides(spark: SparkSession, tables: str) -> DataFrame:
     return valid_rides(decode(topic_log(spark, tables)))
 
 
-def zone_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-zone sessions with a 5-minute gap over the whole topic."""
-    return sessions(_batch_rides(spark, tables), "event_time", ["PULocationID"], FIVE_MINUTES_US)
+def zone_sessions(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Per-zone sessions with a 5-minute gap, stored as the stream closes them.
+
+    The stream upserts every session that its watermark has passed into
+    trips_session_per_pulocation.  Sessions that later rides may still extend
+    are taken from the log and kept apart in a table that each run replaces.
+    """
+    folder = folder or run_folder(spark, "trips_session_per_pulocation")
+    table = KeyedTable(f"{folder}/table", ["session_start", "session_end", "PULocationID"], "session_start", SESSION_SCHEMA).create(spark)
+    stream_zone_sessions(topic_stream(spark, tables), table, f"{folder}/checkpoint")
+    rides = _batch_rides(spark, tables)
+    newest = rides.agg(F.max("event_time").alias("newest"))
+    still_open = (
+        sessions(rides, "event_time", ["PULocationID"], FIVE_MINUTES_US).crossJoin(newest)  # one row
+        .filter(F.col("session_end") >= F.col("newest") - F.expr(f"INTERVAL {SESSION_DELAY}"))
+        .select("session_start", "session_end", "PULocationID", "num_trips")
+    )
+    still_open.write.mode("overwrite").parquet(f"{folder}/open")
+    return table.read(spark).unionByName(spark.read.schema(SESSION_SCHEMA).parquet(f"{folder}/open")).distinct()
 
 
 def global_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -205,16 +223,19 @@ def longest_session_of(stored: DataFrame) -> DataFrame:
     return best.select("PULocationID", "session_start", "session_end", "num_trips")
 
 
-def longest_session(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Batch query over the stored sessions; written to longest_session_per_pulocation."""
-    output = output or f"{_stream_folder(spark, 'longest_session_per_pulocation')}/table"
-    longest_session_of(zone_sessions(spark, tables)).write.mode("overwrite").parquet(output)
+def longest_session(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Batch query over the stored sessions; written to longest_session_per_pulocation.
+
+    `folder` is that of an earlier `zone_sessions` run, whose sessions are brought up to date first.
+    """
+    output = f"{run_folder(spark, 'longest_session_per_pulocation')}/table"
+    longest_session_of(zone_sessions(spark, tables, folder)).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
-def longest_session_per_zone(spark: SparkSession, tables: str) -> DataFrame:
+def longest_session_per_zone(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Each zone's stored session with the most trips."""
-    stored = zone_sessions(spark, tables)
+    stored = zone_sessions(spark, tables, folder)
     best = top_per_group(stored, ["PULocationID"], [F.col("num_trips").desc(), F.col("session_start").asc()])
     return best.select("PULocationID", "session_start", "session_end", "num_trips")
 
@@ -233,13 +254,13 @@ def counts_from_events(events: DataFrame) -> DataFrame:
     return zone_window_counts(rides.filter(F.col("event_time").isNotNull()), delay=None)
 
 
-# Reference SQL (DuckDB) over the stored topic.  Bare NaN/Infinity tokens
+# Reference SQL (DuckDB) over the stored topic.  Bare NaN tokens
 # are quoted behind a marker first, as the decoder does.
 
 RIDE_DECODE_SQL = r"""
 WITH m AS (
   SELECT partition, "offset",
-         regexp_replace(value, '([:\[,]\s*)(-?NaN|-?Infinity)(\s*[,}\]])', '\1"\\u0001\2"\3', 'g') AS t
+         regexp_replace(value, '([:\[,]\s*)(NaN)(\s*[,}\]])', '\1"\\u0001\2"\3', 'g') AS t
   FROM ride_messages
 ), j AS (
   SELECT partition, "offset", t,
@@ -359,59 +380,35 @@ SELECT PULocationID, session_start, session_end, num_trips FROM (
 """
 
 
-def late_rides(messages: DataFrame, width: str = "5 minutes", delay_s: int = 60, trigger_s: int = 10) -> DataFrame:
-    """Per window: rides seen, rides the stream counted, rides dropped as late.
+def late_rides(log: DataFrame, folder: str, slices: int = 6, files: int = 4) -> DataFrame:
+    """Per 5-minute window: rides sent, rides a live stream counted, rides it dropped as late.
 
-    Replays the topic as the windowed stream would see it with a `trigger_s`
-    trigger: messages arriving in the same trigger interval (broker time)
-    form one micro-batch.  The watermark after a batch is the latest event
-    time seen so far minus `delay_s`.  Spark drops a ride when its window
-    ends at or before the watermark that was in effect in the previous
-    batch: after back-to-back batches that is the watermark of two batches
-    back; after an idle interval a no-data batch has already caught up.
+    The log is replayed in arrival order: it is cut into `slices` of equal
+    time, each written after the one before it, and the zone count stream reads
+    them one by one.  Its watermark drops what arrives too late.  All rides of
+    the log are counted as one batch for comparison.
     """
-    from cabwise.operators.scan import running_max_before
-
-    rides = decode(messages, keep=("broker_time",)).filter(F.col("status") == F.lit("ok"))
-    trigger_us = trigger_s * 1_000_000
-    width_us = _duration_us(width)
-    ensure_checkpoint_dir(messages.sparkSession)
-    # Three numbers per ride, materialized once: both passes below read them
-    # instead of parsing the topic twice.
-    tagged = rides.select(
-        F.floor(F.unix_micros("broker_time") / F.lit(trigger_us)).alias("__batch"),
-        F.unix_micros("event_time").alias("__event_us"),
-        (F.floor(F.unix_micros("event_time") / F.lit(width_us)) * F.lit(width_us)).alias("__window_us"),
-    ).checkpoint(eager=True)
-    per_batch = tagged.groupBy("__batch").agg(F.max("__event_us").alias("__max_us"))
-    seen = running_max_before(per_batch, "__batch", "__max_us", "__seen_us")
-    seen = running_max_before(seen, "__batch", "__batch", "__prev").checkpoint(eager=True)
-    before_prev = seen.select(F.col("__batch").alias("__prev"), F.col("__seen_us").alias("__seen_prev_us"))
-    marks = seen.join(before_prev, "__prev", "left").select(
-        "__batch",
-        (
-            F.when((F.col("__batch") - F.col("__prev")) >= 2, F.col("__seen_us")).otherwise(F.col("__seen_prev_us"))
-            - F.lit(delay_s * 1_000_000)
-        ).alias("__watermark_us"),
-    ).checkpoint(eager=True)
-    flagged = tagged.join(marks, "__batch").withColumn(
-        "__late", F.coalesce((F.col("__window_us") + F.lit(width_us)) <= F.col("__watermark_us"), F.lit(False))
-    )
-    out = flagged.groupBy(F.timestamp_micros("__window_us").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rides"), F.count_if("__late").alias("rides_dropped")
-    )
-    return out.select("window_start", "rides", (F.col("rides") - F.col("rides_dropped")).alias("rides_counted"), "rides_dropped")
-
-
-def _duration_us(text: str) -> int:
-    amount, unit = text.split()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(amount) * seconds * 1_000_000
+    spark = log.sparkSession
+    first, last = log.agg(F.min("broker_time"), F.max("broker_time")).first()
+    if first is None:
+        return spark.createDataFrame([], "window_start timestamp, rides bigint, rides_counted bigint, rides_dropped bigint")
+    since = F.unix_micros("broker_time") - F.unix_micros(F.lit(first))
+    width = int((last - first).total_seconds() * 1_000_000) // slices + 1
+    for part in range(slices):
+        arrived = log.filter(F.floor(since / F.lit(width)) == part)
+        arrived.repartition(files).write.mode("append").parquet(f"{folder}/replay.parquet")
+    table = KeyedTable(f"{folder}/table", ["window_start", "PULocationID"], "window_start",
+                       "window_start timestamp, PULocationID int, num_trips bigint").create(spark)
+    stream_zone_counts(topic_stream(spark, folder, "replay", files), table, f"{folder}/checkpoint")
+    total = lambda counts, name: counts.groupBy("window_start").agg(F.sum("num_trips").alias(name))
+    sent = total(zone_window_counts(valid_rides(decode(log)), delay=None), "rides")
+    both = sent.join(total(table.read(spark), "rides_counted"), "window_start", "left").fillna(0, ["rides_counted"])
+    return both.withColumn("rides_dropped", F.col("rides") - F.col("rides_counted"))
 
 
 def late_ride_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Rides per 5-minute window counted by the stream and dropped by its watermark."""
-    return late_rides(topic_log(spark, tables))
+    """Rides per 5-minute window counted by a live stream and dropped by its watermark."""
+    return late_rides(read_table(spark, tables, "ride_arrivals"), run_folder(spark, "late_rides"))
 
 
 def ride_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

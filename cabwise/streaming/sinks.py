@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.operators.merge import ensure_table
+from cabwise.operators.merge import ensure_table, table_exists
 
 
 class KeyedTable:
@@ -14,8 +16,9 @@ class KeyedTable:
     `upsert` is a foreachBatch function.  Each micro-batch replaces, inside
     the days it touches, the rows whose key it carries; the merged days are
     first written to a per-batch staging folder and then swapped in with a
-    dynamic partition overwrite, so a replayed batch rewrites the same rows
-    and never leaves duplicate keys.  Keys may be null (null matches null).
+    dynamic partition overwrite.  A batch replayed after a crash swaps in the
+    merge it had finished, so days half replaced by the crash are restored and
+    no key is lost or doubled.  Keys may be null (null matches null).
     """
 
     def __init__(self, path: str, keys: list[str], day_of: str, schema: str):
@@ -40,27 +43,36 @@ class KeyedTable:
             days = [r["__day"] for r in rows.select("__day").distinct().collect()]
             if not days:
                 return
-            current = spark.read.schema(self.schema).parquet(self.path).filter(F.col("__day").isin(days))
-            cond = None
-            for k in self.keys:
-                c = current[k].eqNullSafe(rows[k])
-                cond = c if cond is None else cond & c
-            kept = current.join(rows, cond, "left_anti")
-            # The touched days are read above and replaced below, so the merge
-            # is written to a per-batch folder first; a replay rewrites it.
-            merged_path = f"{self.path}__staging/merged-epoch={epoch_id}"
-            kept.unionByName(rows).write.mode("overwrite").parquet(merged_path)
-            (
-                spark.read.parquet(merged_path)
-                .hint("rebalance", "__day")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("__day")
-                .parquet(self.path)
-            )
+            # Batch numbers are unique within a stream, whose id outlives restarts.
+            stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
+            merged_path = f"{self.path}__staging/{stream}/merged-epoch={epoch_id}"
+            if not table_exists(spark, f"{merged_path}-done"):
+                self._merge(spark, rows, days, merged_path)
+                spark.range(1).write.mode("overwrite").parquet(f"{merged_path}-done")
+            self._swap(spark, merged_path)
         finally:
             rows.unpersist()
 
+    def _merge(self, spark: SparkSession, rows: DataFrame, days: list, merged_path: str) -> None:
+        """Write the touched days as they are after the batch."""
+        current = spark.read.schema(self.schema).parquet(self.path).filter(F.col("__day").isin(days))
+        cond = None
+        for k in self.keys:
+            c = current[k].eqNullSafe(rows[k])
+            cond = c if cond is None else cond & c
+        current.join(rows, cond, "left_anti").unionByName(rows).write.mode("overwrite").parquet(merged_path)
+
+    def _swap(self, spark: SparkSession, merged_path: str) -> None:
+        """Replace the touched days by their merged rows."""
+        (
+            spark.read.schema(self.schema).parquet(merged_path)
+            .hint("rebalance", "__day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("__day")
+            .parquet(self.path)
+        )
+
 
 class SingleRowTable:
     """A table holding only the latest row a complete-mode aggregate emitted."""

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cabwise.plans.csv_files import csv_short_row_audit, external_rows, typed_csv_scan
+from cabwise.plans.csv_files import csv_short_row_audit, external_csv_table, external_rows, strict_csv_load, typed_csv_scan
 from cabwise.plans.retrieval import answer, chunk_words, contexts, embed, top_k_similar
 
 
@@ -82,7 +82,7 @@ def test_top_k_matches_brute_force(spark):
     questions[5] = (5, list(chunks[13][2]))
     cdf = spark.createDataFrame(chunks, "vec_id bigint, doc_id bigint, embedding array<float>").repartition(5)
     qdf = spark.createDataFrame(questions, "question_id bigint, embedding array<float>")
-    got = sorted((r["question_id"], r["rank"], r["vec_id"]) for r in top_k_similar(qdf, cdf, k=3, block_rows=7).collect())
+    got = sorted((r["question_id"], r["rank"], r["vec_id"]) for r in top_k_similar(qdf, cdf, k=3, block=7).collect())
     usable = [(v, np.array(e, dtype=np.float64)) for v, _, e in chunks if e is not None and any(e)]
     expected = []
     for q, e in questions:
@@ -112,3 +112,22 @@ def test_contexts_and_model_calls(spark):
 
     vecs = embed(spark.createDataFrame([("abc",), ("de",)], "content string"), "content", embedder).collect()
     assert [list(r["embedding"]) for r in vecs] == [[3.0, 1.0], [2.0, 1.0]]
+
+
+def test_undefined_scores_rank_last(spark):
+    chunks = [(1, 1, [1.0, 0.0]), (2, 1, [float("nan"), 1.0]), (3, 1, [0.0, 1.0]), (4, 1, [-1.0, 0.0])]
+    cdf = spark.createDataFrame(chunks, "vec_id bigint, doc_id bigint, embedding array<float>").coalesce(1)
+    qdf = spark.createDataFrame([(7, [1.0, 0.0])], "question_id bigint, embedding array<float>")
+    assert [r["vec_id"] for r in top_k_similar(qdf, cdf, k=3).orderBy("rank").collect()] == [1, 3, 4]
+    assert [r["vec_id"] for r in top_k_similar(qdf, cdf, k=4, block=1).orderBy("rank").collect()] == [1, 3, 4, 2]
+
+
+def test_strict_load_without_a_valid_file_of_a_service(spark, scratch):
+    good = "1,2024-01-01 00:00:00,2024-01-01 00:10:00,1,1.5,1,N,1,2,1,5,0,0.5,1,0,1,8.5,2.5"
+    lines = [("yellow_tripdata_2024-01-000.csv", 1, "header"), ("yellow_tripdata_2024-01-000.csv", 2, good),
+             ("green_tripdata_2024-01-000.csv", 1, "header"), ("green_tripdata_2024-01-000.csv", 2, "cut")]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{scratch}/trip_csv_lines.parquet")
+    rows = {r["file_name"][:5]: (r["status"], r["rows_loaded"]) for r in strict_csv_load(spark, scratch).collect()}
+    assert rows == {"yello": ("loaded", 1), "green": ("failed", 0)}
+    table = external_csv_table(spark, scratch, "external_test_table")
+    assert external_csv_table(spark, scratch, "external_test_table").count() == table.count() == 1

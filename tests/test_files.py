@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cabwise.plans.landing import parquet_rewrite
+from cabwise.plans.landing import AS_IS, land_raw, parquet_rewrite
+from cabwise.plans.rest import fetch_and_load
 from cabwise.sources.files import (
     create_external_csv_table,
     file_line_counts,
@@ -96,3 +97,35 @@ def test_parquet_rewrite_writes_exactly_four_files(spark, tables):
     files = [f for f in os.listdir(output) if f.startswith("part-") and f.endswith(".parquet")]
     assert len(files) == 4
     assert again.count() == first
+
+
+def test_each_file_binds_by_its_own_header(spark, tmp_path):
+    names, values = HEADER.split(","), GOOD.split(",")
+    swap = lambda row: ",".join([*row[:7], row[8], row[7], *row[9:]])  # dropoff zone before pickup zone
+    paths = [_write(str(tmp_path / "a.csv"), [HEADER, GOOD]), _write(str(tmp_path / "b.csv"), [swap(names), swap(values)]),
+             _write(str(tmp_path / "c.csv"), [",".join(names[:5]), ",".join(values[:5])])]
+    rows = read_csv_typed(spark, paths, "yellow").orderBy("source_file").collect()
+    assert [(r["PULocationID"], r["DOLocationID"]) for r in rows] == [(161, 237), (161, 237), (None, None)]
+
+
+def test_fetch_asks_again_and_misses_no_page(spark):
+    # A made-up endpoint of nine pages whose page 2 answers only the second time.
+    folder = run_folder(spark, "test_retry")
+
+    def fetch(resource, page):
+        seen = f"/tmp/{os.path.basename(folder)}-{page}"
+        if page == 2 and not os.path.exists(seen):
+            open(seen, "w").close()
+            return 503, None
+        return 200, "[]" if page > 9 else json.dumps([{"trip": page}])
+
+    result = fetch_and_load(spark, ["a"], fetch, folder, "load-a")
+    assert sorted(r["page"] for r in spark.read.parquet(result.tables["yellow_trips"]).collect()) == list(range(1, 10))
+    with pytest.raises(RuntimeError):
+        fetch_waves(spark, ["a"], lambda r, p: (503, None), f"{folder}/down", wave=1, tries=2)
+
+
+def test_landed_text_keeps_white_space(spark, tmp_path):
+    rows = spark.createDataFrame([(" B1 ", "fhv_tripdata_2024-01.csv.gz")], "base string, source_file string")
+    land_raw(rows, str(tmp_path), "fhv")
+    assert spark.read.options(**AS_IS).csv(f"{tmp_path}/fhv").first()["base"] == " B1 "

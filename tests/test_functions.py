@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cabwise.functions.csvtext import field_count, split_fields, strip_line_end, typed_value
+from cabwise.functions.csvtext import split_fields, strip_line_end, typed_value
 from cabwise.functions.text import md5_bytes, md5_hex, plain_decimal_text
 from cabwise.functions.timefn import local_as_utc, parse_local_time, text_as_utc
 
@@ -54,13 +54,13 @@ def test_time_parsing_is_strict_and_zone_free(spark):
 
 
 def test_csv_split_and_types(spark):
-    lines = ['1,"N",2.5,,x\r', '"a,b",2', "", "7,8"]
+    lines = ['1,"N",2.5,,x\r', '"a,b",2', ",", "7,8", '1,2,"abc,4']  # the last one is cut inside quotes
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     text = strip_line_end(F.col("line"))
-    rows = df.select(split_fields(text).alias("f"), field_count(text).alias("n")).collect()
+    rows = df.select(split_fields(text).alias("f")).collect()
     assert rows[0]["f"] == ["1", "N", "2.5", "", "x"]
     assert rows[1]["f"] == ["a,b", "2"]
-    assert [r["n"] for r in rows] == [5, 2, 0, 2]
+    assert rows[2]["f"] == ["", ""] and rows[3]["f"] == ["7", "8"] and rows[4]["f"] == ["1", "2", '"abc,4']
     vals = spark.createDataFrame([("12",), ("1.5",), ("abc",), ("",), ("NaN",), ("-3",)], "s string")
     got = vals.select(typed_value(F.col("s"), "bigint").alias("i"), typed_value(F.col("s"), "double").alias("d")).collect()
     assert [r["i"] for r in got] == [12, None, None, None, None, -3]

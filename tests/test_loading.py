@@ -14,6 +14,7 @@ from cabwise.plans.loading import (
     monthly_trip_merge,
     read_merged,
     refresh_interval,
+    warehouse_merge,
 )
 from cabwise.plans.trips import materialize
 from cabwise.session import run_folder
@@ -23,6 +24,17 @@ JAN = "yellow_tripdata_2024-01.csv.gz"
 FEB = "yellow_tripdata_2024-02.csv.gz"
 
 
+def test_warehouse_load_is_rerun_safe_and_described(spark):
+    name = "warehouse_test_table"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    source = yellow_frame(spark, [yellow_row(VendorID=1, source_file=JAN), yellow_row(VendorID=1, source_file=FEB),
+                                  yellow_row(VendorID=2, trip_distance=float("nan"), source_file=FEB)])
+    for _ in range(2):
+        rows = warehouse_merge(spark, source, "yellow", name).collect()
+        assert sorted((r["VendorID"], r["filename"][-6:-4], r["trip_distance"] is None) for r in rows) == [("1", "01", False), ("2", "02", True)]
+    assert all(c.description for c in spark.catalog.listColumns(name))
+
+
 def _ids(df):
     return sorted(r["VendorID"] for r in df.collect())
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from cabwise.plans import analytics, csv_files, fhv, loading, trips
+from cabwise.sources import trips as sources
 from cabwise.sources.topic import topic_log
+from cabwise.sources.trips import from_months
 from cabwise.streaming.decode import decode, valid_rides
 from cabwise.streaming.jobs import FIVE_MINUTES_US, zone_window_counts
 from cabwise.operators.sessions import gap_buckets
@@ -51,3 +53,9 @@ def test_session_buckets_aggregate_before_the_exchange(spark, tables):
     text = plan_text(buckets)
     assert "partial_count" in text
     assert gap_buckets(rides, "event_time", ["PULocationID"], FIVE_MINUTES_US).count() > 0
+
+
+def test_a_month_is_picked_by_the_scan(spark, tables):
+    source = from_months(sources.trips(spark, tables, "yellow"), "yellow", ["2024-01"])
+    pushed = [line for line in plan_text(source).splitlines() if line.startswith("PushedFilters")]
+    assert "In(source_file" in pushed[0] and source.count() > 0

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cabwise.plans import analytics, fhv, landing, loading, products, quality, retrieval, trips
+from cabwise.plans import analytics, csv_files, fhv, landing, loading, products, quality, retrieval, trips
 from cabwise.streaming import jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -47,6 +47,10 @@ CASES = [
     (products.product_brand_prices, products.PRODUCT_BRAND_PRICES_SQL),
     (retrieval.similar_chunks_topk, retrieval.SIMILAR_CHUNKS_TOPK_SQL),
     (retrieval.question_contexts, retrieval.QUESTION_CONTEXTS_SQL),
+    (products.product_catalog_current, products.PRODUCT_CATALOG_CURRENT_SQL),
+    (trips.zone_service_share, trips.ZONE_SERVICE_SHARE_SQL),
+    (jobs.zone_trip_counts_batch, jobs.ZONE_TRIP_COUNTS_BATCH_SQL),
+    (csv_files.file_row_counts, csv_files.FILE_ROW_COUNTS_SQL),
     (jobs.ride_decode, jobs.RIDE_DECODE_SQL),
     (jobs.zone_sessions, jobs.ZONE_SESSIONS_SQL),
     (jobs.global_sessions, jobs.GLOBAL_SESSIONS_SQL),
@@ -62,6 +66,7 @@ CASES = [
 SLOW_CASES = [
     (loading.monthly_trip_merge, loading.MONTHLY_TRIP_MERGE_SQL),
     (loading.warehouse_trip_merge, loading.WAREHOUSE_TRIP_MERGE_SQL),
+    (loading.green_warehouse_merge, loading.GREEN_WAREHOUSE_MERGE_SQL),
     (loading.interval_refresh, loading.INTERVAL_REFRESH_SQL),
 ]
 

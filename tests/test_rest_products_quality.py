@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 
 from cabwise.operators.nesting import snake_case
 from cabwise.operators.quality import Check, offending_rows, run_checks
-from cabwise.plans.products import brand_prices, project_fields, unnest_products
+from cabwise.plans.products import brand_prices, current_catalog, project_fields, unnest_products
 from cabwise.plans.rest import run_load, trip_summary
 from cabwise.session import run_folder
 from cabwise.sources.rest import RESPONSE_SCHEMA, pages_to_load
@@ -68,15 +69,15 @@ def test_summary_on_no_rows(spark):
 def test_product_projection_and_prices(spark):
     # Product envelopes made up for the test.
     payload = json.dumps({"products": [{"brand": "Velora", "price": 10.005}, {"price": 3}, {"brand": None, "price": 1.5},
-                                       {"brand": "Velora ", "price": 2}, {"brand": "Velora"}, {"brand": "Velora", "price": 10.0}]})
+                                       {"brand": "Velora ", "price": 2}, {"brand": "Velora"}, {"brand": "Velora", "price": 10.0}]}).replace('"price": 2}', '"price": 2.50}').replace("1.5", "15e-1")
     feeds = spark.createDataFrame([(1, payload)], "feed_id bigint, payload string")
     projected = project_fields(unnest_products(feeds))
     rows = projected.orderBy("position").collect()
-    assert [(r["brand"], r["price"]) for r in rows] == [("Velora", "10.005"), ("N/A", "3"), (None, "1.5"), ("Velora ", "2"),
+    assert [(r["brand"], r["price"]) for r in rows] == [("Velora", "10.005"), ("N/A", "3"), (None, "15e-1"), ("Velora ", "2.50"),
                                                         ("Velora", "N/A"), ("Velora", "10.0")]
     prices = {r["brand"]: r["avg_price"] for r in brand_prices(projected).collect()}
     assert prices["Velora"] == 10.0  # exact mean 10.0025 rounds to 10.0
-    assert prices["N/A"] == 3.0 and prices[None] == 1.5 and prices["Velora "] == 2.0
+    assert prices["N/A"] == 3.0 and prices[None] == 1.5 and prices["Velora "] == 2.5
 
 
 def test_quality_checks(spark):
@@ -87,3 +88,30 @@ def test_quality_checks(spark):
                    ("unique", "a"): (1, False)}
     assert offending_rows(df, checks[1]).count() == 1
     assert offending_rows(df, checks[3]).count() == 2
+
+
+def test_schema_version_and_failed_runs(spark, monkeypatch):
+    root = run_folder(spark, "test_history")
+    load = lambda name, **extra: run_load(spark, _responses(spark, [("r", 1, 200, T0, json.dumps([_record(1, **extra)])), ("r", 2, 200, T0, "[]")]), root, name)
+    versions = [load("a").schema_version, load("b", device={"serial": "x"}).schema_version, load("c").schema_version,
+                load("d").schema_version, load("e", device={"serial": "x"}).schema_version]
+    assert versions == [1, 2, 2, 2, 3]  # a column that only disappears keeps the version
+    with monkeypatch.context() as patch:
+        patch.setattr("cabwise.plans.rest.normalize", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load("broken")
+    history = {r["load_id"]: (r["status"], r["tables"], r["schema_version"]) for r in spark.read.parquet(f"{root}/_loads").collect()}
+    assert history["broken"] == ("failed", 0, 3) and history["a"] == ("loaded", 1, 1) and load("f").schema_version == 3
+    assert {r["last_page"] for r in spark.read.parquet(f"{root}/_pipeline_state").collect()} == {2}
+
+
+def test_catalog_keeps_the_latest_snapshot(spark):
+    # Envelopes made up for the test.
+    feed = lambda i, hour, text: (i, dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc), text)
+    feeds = spark.createDataFrame([
+        feed(1, 5, '{"products": [{"id": 1, "title": "old", "brand": "B", "price": 1}, {"id": "2"}, {"title": "none"}]}'),
+        feed(2, 6, '{"products": [{"id": 1, "title": "first", "price": 2}, {"id": 1, "title": " new ", "brand": null, "price": "3"}]}'),
+        feed(3, 7, "{broken"),
+    ], "feed_id bigint, fetched_at timestamp, payload string")
+    rows = [tuple(r)[:6] for r in current_catalog(feeds).collect()]
+    assert rows == [(1, " new ", "N/A", None, None, 3)]

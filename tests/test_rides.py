@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
-import time
 
+import pytest
 
 from cabwise.operators.sessions import sessions, shared_sessions
 from cabwise.session import run_folder
 from cabwise.sources.topic import topic_stream
-from cabwise.streaming.decode import decode, ride_struct, valid_rides
+from cabwise.streaming import jobs
+from cabwise.streaming.decode import decode, encode, ride_struct, valid_rides
 from cabwise.streaming.jobs import FIVE_MINUTES_US, late_rides, stream_zone_counts, stream_zone_sessions, zone_window_counts
 from cabwise.streaming.sinks import KeyedTable
 
@@ -135,10 +136,10 @@ def test_stream_equals_batch_and_replay_keeps_keys_unique(spark):
                "lpep_pickup_datetime": (dt.datetime(2024, 10, 1) + dt.timedelta(minutes=2 * i)).strftime("%Y-%m-%d %H:%M:%S")}
         values.append(json.dumps(msg))
     topic = _topic(spark, values)
-    topic.write.parquet(f"{folder}/topic")
+    topic.write.parquet(f"{folder}/topic.parquet")
     table = KeyedTable(f"{folder}/table", ["window_start", "PULocationID"], "window_start",
                        "window_start timestamp, PULocationID int, num_trips bigint").create(spark)
-    stream_zone_counts(topic_stream(spark, f"{folder}/topic", "*.parquet"), table, f"{folder}/ckpt")
+    stream_zone_counts(topic_stream(spark, folder, "topic"), table, f"{folder}/ckpt")
     stored = table.read(spark)
     expected = zone_window_counts(valid_rides(decode(topic)), delay=None)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
@@ -152,18 +153,6 @@ def test_stream_equals_batch_and_replay_keeps_keys_unique(spark):
     assert again.count() == n_stored
 
 
-def test_late_rides_counts_rows_behind_the_watermark(spark):
-    # Batches {00:01, 00:04}, {00:20}, {00:02}: the last is behind 00:19 and dropped.
-    def msg(minute, arrival_s, offset):
-        value = json.dumps({**GOOD, "lpep_pickup_datetime": f"2024-10-01 00:{minute:02d}:00"})
-        return _message(value, offset, dt.datetime(2024, 10, 1, 1, 0, arrival_s, tzinfo=dt.timezone.utc))
-
-    rows = [msg(1, 0, 0), msg(4, 1, 1), msg(20, 15, 2), msg(2, 31, 3)]
-    topic = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp")
-    got = {r["window_start"].minute: (r["rides"], r["rides_dropped"]) for r in late_rides(topic).collect()}
-    assert got == {0: (3, 1), 20: (1, 0)}
-
-
 def test_session_stream_equals_batch_after_flush(spark):
     folder = run_folder(spark, "test_session_stream")
     minutes = [0, 3, 9, 20, 24, 31, 33, 60]
@@ -171,43 +160,87 @@ def test_session_stream_equals_batch_after_flush(spark):
                           "lpep_pickup_datetime": (dt.datetime(2024, 10, 1) + dt.timedelta(minutes=m)).strftime("%Y-%m-%d %H:%M:%S")})
               for i, m in enumerate(minutes)]
     topic = _topic(spark, values)
-    topic.write.parquet(f"{folder}/topic")
+    topic.write.parquet(f"{folder}/topic.parquet")
     table = KeyedTable(f"{folder}/table", ["session_start", "session_end", "PULocationID"], "session_start",
                        "session_start timestamp, session_end timestamp, PULocationID int, num_trips bigint").create(spark)
-    stream_zone_sessions(topic_stream(spark, f"{folder}/topic", "*.parquet"), table, f"{folder}/ckpt")
+    stream_zone_sessions(topic_stream(spark, folder, "topic"), table, f"{folder}/ckpt")
     # A far-future sentinel ride (made up for the test) closes every open session.
     flush = {**GOOD, "PULocationID": 99, "lpep_pickup_datetime": "2030-01-01 00:00:00"}
     spark.createDataFrame([_message(json.dumps(flush), 100)],
                           "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
-                          ).write.mode("append").parquet(f"{folder}/topic")
-    stream_zone_sessions(topic_stream(spark, f"{folder}/topic", "*.parquet"), table, f"{folder}/ckpt")
+                          ).write.mode("append").parquet(f"{folder}/topic.parquet")
+    stream_zone_sessions(topic_stream(spark, folder, "topic"), table, f"{folder}/ckpt")
     stored = table.read(spark).filter("PULocationID <> 99")
     expected = sessions(valid_rides(decode(topic)), "event_time", ["PULocationID"], FIVE_MINUTES_US)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
 
 
-def test_late_model_matches_a_real_stream(spark):
-    # Five arrival batches, one second apart: {00:01, 00:04}, {00:20}, {00:02}, {00:03}, {00:40}.
-    folder = run_folder(spark, "test_late_stream")
-    batches = [[1, 4], [20], [2], [3], [40]]
-    offset = 0
-    rows_all = []
-    for i, minutes in enumerate(batches):
-        rows = []
-        for m in minutes:
-            value = json.dumps({**GOOD, "PULocationID": 1, "lpep_pickup_datetime": f"2024-10-01 00:{m:02d}:00"})
-            rows.append(_message(value, offset, dt.datetime(2024, 10, 1, 1, 0, i, tzinfo=dt.timezone.utc)))
-            offset += 1
-        rows_all += rows
-        spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
-                              ).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
-        time.sleep(1.1)
-    stream = (spark.readStream.schema("topic string, partition int, offset bigint, key binary, value string, broker_time timestamp")
-              .option("maxFilesPerTrigger", 1).parquet(f"{folder}/topic"))
-    table = KeyedTable(f"{folder}/table", ["window_start", "PULocationID"], "window_start",
-                       "window_start timestamp, PULocationID int, num_trips bigint").create(spark)
-    stream_zone_counts(stream, table, f"{folder}/ckpt")
-    counted = {r["window_start"].minute: r["num_trips"] for r in table.read(spark).collect()}
-    topic = spark.createDataFrame(rows_all, "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp")
-    model = {r["window_start"].minute: r["rides_counted"] for r in late_rides(topic, trigger_s=1).collect()}
-    assert counted == model == {0: 3, 20: 1, 40: 1}
+def _at(minute, arrival, offset, zone=1):
+    value = json.dumps({**GOOD, "PULocationID": zone, "lpep_pickup_datetime": f"2024-10-01 00:{minute:02d}:00"})
+    return _message(value, offset, dt.datetime(2024, 10, 1, 1, arrival, tzinfo=dt.timezone.utc))
+
+
+TOPIC = "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
+
+
+def test_late_rides_are_those_a_real_stream_drops(spark):
+    # Arrivals in slices {00:01, 00:04}, {00:20}, {00:21}, {00:02}: the last one's window has long closed.
+    log = spark.createDataFrame([_at(1, 0, 0), _at(4, 1, 1), _at(20, 11, 2), _at(21, 21, 3), _at(2, 39, 4)], TOPIC)
+    rows = late_rides(log, run_folder(spark, "test_late"), slices=4, files=1).collect()
+    got = {r["window_start"].minute: (r["rides"], r["rides_counted"], r["rides_dropped"]) for r in rows}
+    assert got == {0: (3, 2, 1), 20: (2, 2, 0)}
+    assert late_rides(log.limit(0), run_folder(spark, "test_late")).collect() == []
+
+
+def test_jobs_resume_from_their_folder(spark):
+    """Every stream job is stopped, gets new messages in a folder table, and goes on."""
+    tables, folder = run_folder(spark, "test_resume"), run_folder(spark, "test_resume_state")
+    add = lambda rows: spark.createDataFrame(rows, TOPIC).write.mode("append").parquet(f"{tables}/ride_messages.parquet")
+    run = lambda job: sorted(map(tuple, job(spark, tables, f"{folder}/{job.__name__}").collect()), key=str)
+    all_jobs = (jobs.zone_trips_5min, jobs.hourly_tips, jobs.ride_archive, jobs.long_trip_running_count, jobs.zone_sessions)
+    add([_at(minute, 0, minute) for minute in (1, 2, 9, 30)])
+    for job in all_jobs:
+        run(job)
+    add([_at(33, 1, 100), _at(50, 1, 101, zone=2)])
+    for job in all_jobs:
+        once = sorted(map(tuple, job(spark, tables).collect()), key=str)
+        assert run(job) == once and once, job.__name__
+    assert jobs.longest_session(spark, tables, f"{folder}/zone_sessions").first()["num_trips"] == 2
+
+
+def test_a_replayed_batch_finishes_its_swap(spark, monkeypatch):
+    folder = run_folder(spark, "test_swap")
+    table = KeyedTable(f"{folder}/table", ["k"], "t", "t timestamp, k int, n bigint").create(spark)
+    day = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    rows = lambda *pairs: spark.createDataFrame([(day, k, n) for k, n in pairs], "t timestamp, k int, n bigint")
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "made-up-stream")
+    table.upsert(rows((1, 1), (2, 1)), 0)
+
+    def crash(self, spark, merged_path):
+        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.path)  # the old rows are gone
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_swap", crash)
+        with pytest.raises(OSError):
+            table.upsert(rows((2, 5)), 1)
+    table.upsert(rows((2, 5)), 1)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert sorted((r["k"], r["n"]) for r in table.read(spark).collect()) == [(1, 1), (2, 5)]
+
+
+def test_published_rides_decode_to_the_same_values(spark):
+    # Wall times in a daylight-saving gap of the session zone, and a NaN distance.
+    gap = dt.datetime(2024, 3, 10, 2, 30)
+    df = spark.createDataFrame([(1, 2, 1.0, float("nan"), 0.5, 12.0, gap, gap)],
+                               "PULocationID bigint, DOLocationID bigint, passenger_count double, trip_distance double, tip_amount double, "
+                               "total_amount double, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rides = ride_struct(df)
+        sent = rides.select(encode(rides).alias("value")).first()["value"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert '"trip_distance":NaN' in sent
+    row = decode(_topic(spark, [sent])).first()
+    assert row["status"] == "ok" and row["lpep_pickup_datetime"] == "2024-03-10 02:30:00" and row["trip_distance"] != row["trip_distance"]
