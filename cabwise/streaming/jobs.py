@@ -198,14 +198,16 @@ def zone_sessions(spark: SparkSession, tables: str, folder: str | None = None) -
     folder = folder or run_folder(spark, "trips_session_per_pulocation")
     table = KeyedTable(f"{folder}/table", ["session_start", "session_end", "PULocationID"], "session_start", SESSION_SCHEMA).create(spark)
     stream_zone_sessions(topic_stream(spark, tables), table, f"{folder}/checkpoint")
-    rides = _batch_rides(spark, tables)
-    newest = rides.agg(F.max("event_time").alias("newest"))
-    still_open = (
-        sessions(rides, "event_time", ["PULocationID"], FIVE_MINUTES_US).crossJoin(newest)  # one row
-        .filter(F.col("session_end") >= F.col("newest") - F.expr(f"INTERVAL {SESSION_DELAY}"))
-        .select("session_start", "session_end", "PULocationID", "num_trips")
+    everything = f"{folder}/log"
+    sessions(_batch_rides(spark, tables), "event_time", ["PULocationID"], FIVE_MINUTES_US).select(
+        "session_start", "session_end", "PULocationID", "num_trips"
+    ).write.mode("overwrite").parquet(everything)
+    logged = spark.read.schema(SESSION_SCHEMA).parquet(everything)
+    newest = logged.agg(F.max("session_end").alias("newest"))  # one row: the latest ride and the gap
+    still_open = logged.crossJoin(newest).filter(
+        F.col("session_end") >= F.col("newest") - F.expr(f"INTERVAL 5 MINUTES + INTERVAL {SESSION_DELAY}")
     )
-    still_open.write.mode("overwrite").parquet(f"{folder}/open")
+    still_open.drop("newest").write.mode("overwrite").parquet(f"{folder}/open")
     return table.read(spark).unionByName(spark.read.schema(SESSION_SCHEMA).parquet(f"{folder}/open")).distinct()
 
 
