@@ -75,6 +75,21 @@ def file_checks(lines: DataFrame) -> DataFrame:
     return rows.groupBy("file_name").agg(F.count_if(bad).alias("bad_lines"), F.count(F.lit(1)).alias("data_lines"))
 
 
+def checked_rows(lines: DataFrame, service: str) -> DataFrame:
+    """Every non-empty data line of a service's files, typed by position.
+
+    `rejected` marks lines with a wrong field count or a value that does not
+    parse; `text` is the line itself.
+    """
+    layout = LAYOUT_BY_SERVICE[service]
+    body = prepared(lines.filter((F.col("line_no") > F.lit(1)) & F.col("file_name").startswith(f"{service}_")))
+    typed = body.filter(F.col("text") != F.lit("")).select("*", *_by_position(layout))
+    rejected = F.col("n_fields") != F.lit(len(layout))
+    for i, (name, _) in enumerate(layout):
+        rejected = rejected | (F.col(name).isNull() & (F.coalesce(F.get("fields", F.lit(i)), F.lit("")) != F.lit("")))
+    return typed.withColumn("rejected", rejected).drop("fields", "n_fields")
+
+
 def strict_csv_load(spark: SparkSession, tables: str, staging: str | None = None) -> DataFrame:
     """Load every file strictly by position; a file with any bad line loads nothing.
 

@@ -111,30 +111,33 @@ def monthly_trip_merge(
     return read_merged(spark, target, service)
 
 
-def backfill_service(
-    spark: SparkSession, source: DataFrame, service: str, months: list[str], target: str
-) -> None:
-    """Load many months of one service in a single job.
+def merge_staged(spark: SparkSession, staged: DataFrame, service: str, target: str, order_col: str) -> None:
+    """Insert the stamped rows of many files, read from a table, in a single job.
 
-    Equal to loading the months one by one in order: for each fingerprint
-    not yet in the target, all rows of its earliest file are inserted.
+    Equal to loading the files one by one in the order of `order_col`: for each
+    fingerprint not yet in the target, all rows of its earliest file are inserted.
     """
-    pickup, dropoff = TIME_COLUMNS[service]
     ensure_table(spark, target, merged_schema(service), MONTH_PART)
-    batch = from_months(source, service, months)
+    earliest = earliest_batch_rows(staged, order_col)
+    probe = partitions_to_probe(staged, MONTH_PART, _month_of(F.col(TIME_COLUMNS[service][1])))
+    existing = spark.read.schema(merged_schema(service)).parquet(target).filter(probe_filter(MONTH_PART, probe))
+    columns = existing.columns
+    new_rows(earliest, existing).select(columns).hint("rebalance", MONTH_PART).write.mode("append").partitionBy(MONTH_PART).parquet(target)
+
+
+def backfill_service(
+    spark: SparkSession, source: DataFrame, service: str, months: list[str], target: str
+) -> None:
+    """Load many months of one service in a single job, as if one by one in order."""
     stamped = (
-        stamp(batch, service)
-        .withColumn(MONTH_PART, _month_of(F.col(pickup)))
+        stamp(from_months(source, service, months), service)
+        .withColumn(MONTH_PART, _month_of(F.col(TIME_COLUMNS[service][0])))
         .withColumn("__file_month", file_month(F.col("filename")))
     )
     # Stage the stamped batch once; fingerprints are never computed twice.
     staged_path = run_folder(spark, f"backfill_{service}_staging")
     stamped.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    earliest = earliest_batch_rows(staged, "__file_month").drop("__file_month")
-    probe = partitions_to_probe(staged, MONTH_PART, _month_of(F.col(dropoff)))
-    existing = spark.read.schema(merged_schema(service)).parquet(target).filter(probe_filter(MONTH_PART, probe))
-    new_rows(earliest, existing).hint("rebalance", MONTH_PART).write.mode("append").partitionBy(MONTH_PART).parquet(target)
+    merge_staged(spark, spark.read.parquet(staged_path), service, target, "__file_month")
 
 
 def _months_between(first: str, last: str) -> list[str]:

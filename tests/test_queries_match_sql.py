@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cabwise.plans import analytics, csv_files, fhv, landing, loading, products, quality, retrieval, trips
+from cabwise.plans import analytics, csv_files, exports, fhv, landing, loading, products, quality, retrieval, trips
 from cabwise.streaming import jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -49,6 +49,7 @@ CASES = [
     (retrieval.question_contexts, retrieval.QUESTION_CONTEXTS_SQL),
     (products.product_catalog_current, products.PRODUCT_CATALOG_CURRENT_SQL),
     (trips.zone_service_share, trips.ZONE_SERVICE_SHARE_SQL),
+    (exports.revenue_mart_from_exports, exports.REVENUE_MART_FROM_EXPORTS_SQL),
     (jobs.zone_trip_counts_batch, jobs.ZONE_TRIP_COUNTS_BATCH_SQL),
     (csv_files.file_row_counts, csv_files.FILE_ROW_COUNTS_SQL),
     (jobs.ride_decode, jobs.RIDE_DECODE_SQL),
