@@ -15,10 +15,12 @@ class KeyedTable:
 
     `upsert` is a foreachBatch function.  Each micro-batch replaces, inside
     the days it touches, the rows whose key it carries; the merged days are
-    first written to a per-batch staging folder and then swapped in with a
+    first written to the stream's staging folder and then swapped in with a
     dynamic partition overwrite.  A batch replayed after a crash swaps in the
     merge it had finished, so days half replaced by the crash are restored and
-    no key is lost or doubled.  Keys may be null (null matches null).
+    no key is lost or doubled.  The next batch, which starts only after this
+    one is committed, replaces the staged merge, so staging does not grow.
+    Keys may be null (null matches null).
     """
 
     def __init__(self, path: str, keys: list[str], day_of: str, schema: str):
@@ -45,14 +47,21 @@ class KeyedTable:
                 return
             # Batch numbers are unique within a stream, whose id outlives restarts.
             stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
-            merged_path = f"{self.path}__staging/{stream}/merged-epoch={epoch_id}"
-            if not table_exists(spark, f"{merged_path}-done"):
-                self._merge(spark, rows, days, merged_path)
-                spark.range(1).write.mode("overwrite").parquet(f"{merged_path}-done")
-            self._swap(spark, merged_path)
+            staging = f"{self.path}__staging/{stream}"
+            if self._merged_batch(spark, staging) != epoch_id:
+                self._merge(spark, rows, days, f"{staging}/merged")
+                spark.range(epoch_id, epoch_id + 1).write.mode("overwrite").parquet(f"{staging}/batch")
+            self._swap(spark, f"{staging}/merged")
         finally:
             rows.unpersist()
 
+    def _merged_batch(self, spark: SparkSession, staging: str) -> int | None:
+        """Number of the batch whose finished merge is staged, if any."""
+        if not table_exists(spark, f"{staging}/batch"):
+            return None
+        staged = spark.read.schema("id bigint").parquet(f"{staging}/batch").first()
+        return staged["id"] if staged else None
+
     def _merge(self, spark: SparkSession, rows: DataFrame, days: list, merged_path: str) -> None:
         """Write the touched days as they are after the batch."""
         current = spark.read.schema(self.schema).parquet(self.path).filter(F.col("__day").isin(days))
