@@ -9,7 +9,7 @@ from cabwise.functions.timefn import parse_local_time
 
 # A comma and the field after it: plain characters and quoted parts, which may hold commas.
 # A quote that is never closed runs to the end of the line.
-_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
+FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -21,7 +21,7 @@ def strip_line_end(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: split on commas outside quotes, quotes removed."""
-    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
     return F.transform(parts, lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.functions.csvtext import typed_value
-from cabwise.schemas import LAYOUTS, ddl
+from cabwise.functions.csvtext import FIELD, typed_value
+from cabwise.schemas import LAYOUTS, ddl, names
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
@@ -62,11 +62,24 @@ def read_csv_untyped(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def create_external_csv_table(spark: SparkSession, name: str, location: str, service: str) -> DataFrame:
-    """Drop and recreate a CSV table over `location` with the service layout."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Lay the table `name` over the CSV files in `location`, with the service layout.
+
+    The files are read where they are, through the table `<name>_files`; `name`
+    is a view of it that leaves out rows with too few fields.  Surplus fields are
+    ignored, and values that do not parse are null.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}_files")
+    # A row's own text is kept where it does not fit the layout; pruned columns would hide that.
     spark.sql(
-        f"CREATE TABLE {name} ({ddl(LAYOUTS[service])}) USING csv "
-        f"OPTIONS (header 'true', mode 'PERMISSIVE', timestampNTZFormat 'yyyy-MM-dd HH:mm:ss') LOCATION '{location}'"
+        f"CREATE TABLE {name}_files ({ddl(LAYOUTS[service])}, _text string) USING csv OPTIONS ("
+        "header 'true', mode 'PERMISSIVE', columnNameOfCorruptRecord '_text', columnPruning 'false', "
+        f"timestampNTZFormat 'yyyy-MM-dd HH:mm:ss') LOCATION '{location}'"
+    )
+    columns = [f"`{c}`" for c in names(LAYOUTS[service])]
+    n_fields = f"size(regexp_extract_all(concat(',', _text), r'{FIELD}', 1))"
+    spark.sql(  # a row with a value in the last column is not short
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {name}_files "
+        f"WHERE _text IS NULL OR {columns[-1]} IS NOT NULL OR {n_fields} >= {len(columns)}"
     )
     return spark.table(name)
 

@@ -61,12 +61,16 @@ def test_strict_load_fails_on_a_bad_row(spark, tmp_path):
     assert read_csv_strict(spark, [good], "yellow").count() == 1
 
 
-def test_external_table_ignores_surplus_values(spark, tmp_path):
+def test_external_table_drops_short_rows_and_surplus_values(spark, tmp_path):
     folder = tmp_path / "ext"
     folder.mkdir()
-    _write(str(folder / "part.csv"), [HEADER, GOOD + ",9,9", GOOD])
-    table = create_external_csv_table(spark, "ext_test_table", str(folder), "yellow")
-    assert table.count() == 2 and table.filter("congestion_surcharge = 2.5").count() == 2
+    no_surcharge = GOOD.removesuffix("2.5")
+    short = GOOD.removesuffix(",8.5,2.5")
+    _write(str(folder / "part.csv"), [HEADER, GOOD + ",9,9", GOOD, no_surcharge, no_surcharge + ",9", short, '"1,2"' + short[1:]])
+    for _ in range(2):  # laid again, it replaces the first
+        table = create_external_csv_table(spark, "ext_test_table", str(folder), "yellow")
+        assert table.count() == 4 and table.filter("congestion_surcharge = 2.5").count() == 2
+        assert table.filter("congestion_surcharge IS NULL").select("VendorID").collect() == [(1,), (1,)]
 
 
 def test_json_documents(spark, tmp_path):
