@@ -3,7 +3,8 @@
 A byte-pair vocabulary spends one token on three or four characters of
 ordinary words, but almost one on each character of a random string.  Long
 runs with few characters for each token are therefore likely keys, unless they
-are digests of a standard length, UUIDs or plain numbers.
+are digests of a standard length, UUIDs or plain numbers.  The words of a path
+would hide a key in it, so the parts of a run are also looked at by themselves.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ HEX = re.compile(r"[0-9a-f]+")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Parts of a run between its separators; a UUID is one part.
+PART = re.compile(rf"{UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "random")
 CHARS_PER_TOKEN = 2.0
@@ -43,19 +46,38 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
-def looks_random(run: str, words: tiktoken.Encoding) -> bool:
+def few_characters(run: str, words: tiktoken.Encoding) -> bool:
     """Whether a run has few characters for each token and is no digest, UUID or number."""
-    plain = run.strip("=-_/+")
-    if len(plain) < 20 or DIGEST.fullmatch(plain) or UUID.fullmatch(plain) or not re.search("[A-Za-z]", plain):
+    if DIGEST.fullmatch(run) or UUID.fullmatch(run) or not re.search("[A-Za-z]", run):
         return False
-    plain = plain.lower() if plain.isupper() and plain.isalpha() else plain  # shouted words
-    return len(plain) / len(words.encode_ordinary(plain)) < CHARS_PER_TOKEN
+    run = run.lower() if run.isupper() and run.isalpha() else run  # shouted words
+    return len(run) / len(words.encode_ordinary(run)) < CHARS_PER_TOKEN
+
+
+def looks_random(run: str, words: tiktoken.Encoding) -> bool:
+    """Whether a run is long enough for a key and has few characters for each token."""
+    plain = run.strip("=-_/+")
+    return len(plain) >= 20 and few_characters(plain, words)
+
+
+def random_parts(text: str, parts: list[tuple[int, int]], words: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Spans of a run's parts that look random.
+
+    Keys may hold separators themselves, so neighbouring parts with few
+    characters for each token count as one.
+    """
+    joined: list[tuple[int, int]] = []
+    for start, end in parts:
+        if few_characters(text[start:end], words):
+            follows = joined and joined[-1][1] == start - 1
+            joined.append((joined.pop()[0] if follows else start, end))
+    return [(a, b) for a, b in joined if looks_random(text[a:b], words)]
 
 
 def find_secrets(text: str | None, words: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets of a text, by start and then kind.
 
-    Offsets count characters; the end is exclusive.  Random runs that touch a
+    Offsets count characters; the end is exclusive.  Random strings that touch a
     span of another kind are part of it and not listed again.
     """
     text = text or ""
@@ -67,10 +89,17 @@ def find_secrets(text: str | None, words: tiktoken.Encoding) -> list[tuple[str,
         spans += [("access", *m.span()) for m in ACCESS.finditer(text, start, end) if m.end() - m.start() >= 20]
         spans += [("hex", *m.span()) for m in HEX.finditer(text, start, end) if m.end() - m.start() >= 24]
     known = list(spans)
-    for start, end in runs:
+
+    def apart(start: int, end: int) -> bool:
         inside_word = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
-        if not inside_word and not any(a < end and start < b for _, a, b in known) and looks_random(text[start:end], words):
+        return not inside_word and not any(a < end and start < b for _, a, b in known)
+
+    for start, end in runs:
+        if apart(start, end) and looks_random(text[start:end], words):
             spans.append(("random", start, end))
+        else:
+            parts = [m.span() for m in PART.finditer(text, start, end) if apart(*m.span())]
+            spans += [("random", *s) for s in random_parts(text, parts, words)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

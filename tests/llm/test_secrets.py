@@ -33,6 +33,20 @@ def test_random_strings_but_not_words_digests_or_numbers(spark):
     assert all(kinds(spark, f"see {p} here") == [] for p in plain)
 
 
+def test_random_strings_inside_paths(spark):
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]
+    for path in ("com/api/projects/documents/download/", "home/user/projects/settings/production/credentials/"):
+        clean = [redact(t, find_secrets(t, encoding(vocabulary(spark)))) for t in (f"see {path}{k} here" for k in keys)]
+        assert sum(t.endswith("[secret] here") for t in clean) >= 198
+    access = "AKIA" + "ABCD2345" * 2
+    assert kinds(spark, f"see {path}{keys[0]}/{access} here") == [("random", keys[0]), ("access", access)]
+    parted = [f"{k[:14]}/{k[14:]}" for k in keys]
+    assert sum(kinds(spark, f"see {path}{k} here") == [("random", k)] for k in parted) >= 190
+    plain = ["123E4567-E89B-12D3-A456-426614174000", hashlib.md5(b"x").hexdigest().upper(), "2024/01/02/12-30-45-1234567", "a1-b2/summary"]
+    assert all(kinds(spark, f"see {path}{p} here") == [] for p in plain)
+
+
 def test_redaction_and_odd_rows(spark):
     assert redact("a bcd e", [("x", 2, 4), ("y", 3, 5)], "*") == "a * e"
     texts = [None, "", "clean", "password = hunter2222 end", prose(1, 50_000) + " token=abcdefgh"]
