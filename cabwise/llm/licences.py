@@ -19,8 +19,8 @@ SENTENCES = {
     "apache-named": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "apache-grant": ['Licensed under the Apache License, Version 2.0 (the "License")'],
     "apache-condition": ["you may not use this file except in compliance with the License"],
-    "gpl2-named": ["This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only"],
-    "gpl3-named": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only"],
+    "gpl2-named": ["This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "gpl3-named": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "by-named": ["Licensed under CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0"],
     "by-sa-named": ["Licensed under CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "by-nc-named": ["Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"],
@@ -50,6 +50,11 @@ RULES = [
     ("CC-BY-4.0", ["by-named"]),
 ]
 
+#: One licence of an SPDX line, which ends with the line and not at its colon.
+SPDX = r"SPDX-License-Identifier:[^\w\n]*([\w.+-]+)"
+#: What joins the licences of an SPDX line.
+SPDX_JOIN = r"(?<=SPDX-License-Identifier:[^\n]{0,200})\s(?:OR|AND|WITH)\s"
+
 #: A sentence ends at its mark (list numbers such as "1." aside) or at an empty line.
 SENTENCE_END = r"(?<!(?:^|\s)\d{1,2})[.!?;:][^\p{L}\p{N}\s]*(?:\s+|$)|,?\s+and\s*\n(?=\s*\n)|\n\s*\n"
 
@@ -69,7 +74,9 @@ def sentence_ids(text: Column | str, sentences: dict[str, list[str]] = SENTENCES
     known = F.create_map(*(
         part for name, wordings in sentences.items() for w in wordings for part in (normalised(F.lit(w)), F.lit(name))
     ))
-    pieces = F.split(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")), SENTENCE_END)
+    text = F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))
+    apart = F.regexp_replace(F.regexp_replace(text, SPDX_JOIN, "\n\nSPDX-License-Identifier: "), SPDX, "\n\nSPDX-License-Identifier $1\n\n")
+    pieces = F.split(F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), apart).otherwise(text), SENTENCE_END)
     known_as = lambda s: F.try_element_at(known, normalised(s))
     return F.array_compact(F.transform(pieces, lambda s: F.coalesce(known_as(s), known_as(F.substring_index(s, "\n", -1)))))
 

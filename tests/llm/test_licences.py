@@ -23,6 +23,17 @@ def test_rules_match_in_order(spark):
     }
 
 
+def test_spdx_lines(spark):
+    known = {
+        "MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-2.0-only": "GPL-2.0", "GPL-2.0+": "GPL-2.0", "GPL-3.0-only": "GPL-3.0",
+        "GPL-3.0-or-later": "GPL-3.0", "CC-BY-4.0": "CC-BY-4.0", "CC-BY-SA-4.0": "CC-BY-SA-4.0", "CC-BY-NC-4.0": "CC-BY-NC-4.0",
+    }
+    texts = [f"#!/bin/sh\n# SPDX-License-Identifier: {i}\n# Copyright the authors\nset -e" for i in known]
+    texts += ["/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT) */", "SPDX-License-Identifier: None-Such", "SPDX-License-Identifier:"]
+    licences = [f[0] for _, f in sorted(found(spark, texts).items())]
+    assert licences == [[name] for name in known.values()] + [["MIT", "GPL-2.0"], [], []]
+
+
 def test_odd_rows(spark):
     long = prose(1, 50_000) + ". Licensed under CC BY 4.0. Licensed under CC BY 4.0."
     texts = [None, "", "a license to sing", long]
