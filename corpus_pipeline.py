@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabwise.llm.decontamination import find_contamination
+from cabwise.llm.decontamination import exact_words, find_contamination
 from cabwise.llm.near_duplicates import near_duplicates
 from cabwise.llm.packing import pack, token_pieces, vocabulary
 from cabwise.llm.quality import fit_quality, quality_score
@@ -23,6 +23,8 @@ from cabwise.llm.tables import stored
 from cabwise.session import read_table
 
 MIN_QUALITY = 0.3
+#: Shorter benchmark items, such as a name or a number, also occur in texts that copy nothing.
+MIN_COPIED_WORDS = 8
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row, or a whole shorter item, of the benchmark."""
-    hits = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten words in a row, or a whole item of eight or nine, of the benchmark."""
+    benchmark = read_table(spark, sf_dir, "benchmark").where(F.size(exact_words("text")) >= MIN_COPIED_WORDS)
+    hits = find_contamination(docs, benchmark)
     return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti")
 
 

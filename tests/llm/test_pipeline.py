@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_text, run
 
 from cabwise.llm.packing import vocabulary
 
@@ -39,3 +39,12 @@ def test_stages_take_effect(spark, scratch):
     row = next(r for r in rows if r.doc_id == 403)
     ids = Tokenizer.from_str(vocabulary()).encode(kept[3][403], add_special_tokens=False).ids
     assert np.frombuffer(bytes(row.ids), "<u4").tolist() == ids + [1]
+
+
+def test_short_benchmark_items_drop_no_documents(spark, scratch):
+    eight, long = prose(1, 8), prose(2, 25)
+    items = [(1, "Paris"), (2, "the answer"), (3, prose(3, 7)), (4, eight), (5, long), (6, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["the answer is Paris", f"so {prose(3, 7)} it is", f"so {eight} it is", " ".join(long.split()[5:15]), " ".join(long.split()[5:14]), None]
+    kept = drop_benchmark_text(spark, documents(spark, texts), scratch)
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 4, 5}
