@@ -34,6 +34,26 @@ def test_spdx_lines(spark):
     assert licences == [[name] for name in known.values()] + [["MIT", "GPL-2.0"], [], []]
 
 
+def test_standard_notices_and_usual_wordings(spark):
+    grant = "# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n#\n# More."
+    cases = {
+        grant.format(":", "", ",", "3"): "GPL-3.0", grant.format(";", "", ";", "2"): "GPL-2.0",
+        grant.format(";", "Lesser ", ";", "2.1"): "LGPL-2.1", grant.format(":", "Lesser ", ",", "3"): "LGPL-3.0",
+        grant.format(":", "Affero ", ",", "3"): "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed": "MPL-2.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free": "Unlicense",
+        "## License\n\nThis project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": "MIT",
+        "This software is released under the terms of the Apache License 2.0.": "Apache-2.0",
+        "The code is available under the GNU GPL v3 or later.": "GPL-3.0", "Distributed under the BSD 3-Clause License.": "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright": "GPL-2.0", "Mozilla Public License Version 2.0\n=====\n\n1. Definitions": "MPL-2.0",
+        "This project is not licensed under the MIT License.": None, "The house is available under the bridge.": None,
+    }
+    licences = [f[0] for _, f in sorted(found(spark, list(cases)).items())]
+    assert licences == [[name] if name else [] for name in cases.values()]
+
+
 def test_odd_rows(spark):
     long = prose(1, 50_000) + ". Licensed under CC BY 4.0. Licensed under CC BY 4.0."
     texts = [None, "", "a license to sing", long]
