@@ -47,15 +47,17 @@ def _winnowed(hashes: str) -> Column:
     return F.array_distinct(F.transform(starts, lambda h, i: F.least(h, *rest(i))))
 
 
-def fingerprints(texts: DataFrame, text: str, keys: list[str], short: list[int]) -> DataFrame:
+def fingerprints(texts: DataFrame, text: str, keys: list[str], short: list[int], whole: bool = False) -> DataFrame:
     """``keys, print``: kept hashes of each text.
 
     Items with fewer than SPAN words are one window each.  Their lengths are
-    given in ``short``, and all runs of those lengths are added.
+    given in ``short``, and all runs of those lengths are added; with ``whole``,
+    as for the items themselves, only a run that is the whole text.
     """
     words = texts.select(*keys, split_words(F.lower(text)).alias("_words"))
     hashes = words.select(*keys, "_words", _grams("_words", GRAM).alias("_grams"))
-    kept = F.concat(_winnowed("_grams"), *(F.array_distinct(_grams("_words", n)) for n in short))
+    runs = lambda n: F.when(F.lit(not whole) | (F.size("_words") == n), _grams("_words", n)).otherwise(F.array().cast("array<bigint>"))
+    kept = F.concat(_winnowed("_grams"), *(F.array_distinct(runs(n)) for n in short))
     return hashes.select(*keys, F.explode(kept).alias("print"))
 
 
@@ -71,7 +73,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_words = items.select("_key", "item_id", exact_words("_text").alias("item_words"))
     short = [r[0] for r in item_words.select(F.size("item_words").alias("n")).where(f"n BETWEEN 1 AND {SPAN - 1}").distinct().collect()]
 
-    of_items = fingerprints(items, "_text", ["_key"], short)
+    of_items = fingerprints(items, "_text", ["_key"], short, whole=True)
     of_docs = fingerprints(docs.where("doc_id IS NOT NULL"), "text", ["doc_id"], short)
     pairs = of_docs.join(of_items, "print").select("doc_id", "_key").distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from cabwise.llm.decontamination import contamination_report
+from cabwise.llm.decontamination import contamination_report, find_contamination, fingerprints
 
 from .helpers import documents, prose
 
@@ -54,3 +54,14 @@ def test_matches_brute_force(spark):
 def test_empty_tables(spark):
     assert report(spark, [], [(1, "some words")]) == []
     assert report(spark, ["some words"], []) == [(2, 0, [], False)]
+
+
+def test_short_items_pair_no_document_with_long_ones(spark):
+    """Of a long item and a document that share single words, none reaches the comparison of whole texts."""
+    long = [(i, f"{prose(i, 30)} and", "x") for i in range(20)]
+    benchmark = spark.createDataFrame([*long, (99, "tiny", "x")], ITEMS)
+    items = benchmark.select("item_id", "text")
+    docs = documents(spark, [f"{prose(50 + i, 30)} and" for i in range(20)] + ["a tiny one"])
+    pairs = fingerprints(docs, "text", ["doc_id"], [1]).join(fingerprints(items, "text", ["item_id"], [1], whole=True), "print")
+    assert [(r.doc_id, r.item_id) for r in pairs.collect()] == [(20, 99)]
+    assert [(r.doc_id, r.item_id, r.start, r.end) for r in find_contamination(docs, benchmark).collect()] == [(20, 99, 1, 2)]
