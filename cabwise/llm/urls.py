@@ -65,13 +65,17 @@ def path_of(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def slots(host: Column, path: Column) -> Column:
-    """Distinct slots of the n-grams of ``host`` and of ``path``, as an int array."""
+def letters(text: Column) -> Column:
+    """Characters of ``text`` between marks for its start and end."""
+    return F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
 
-    def grams(text: Column, mark: str, n: int) -> Column:
-        letters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
-        starts = F.slice(letters, F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(0)))
-        return F.transform(starts, lambda c, i: F.xxhash64(F.lit(mark), c, *(F.get(letters, i + k) for k in range(1, n))))
+
+def slots(host: str, path: str) -> Column:
+    """Distinct slots of the n-grams in two columns of ``letters``, as an int array."""
+
+    def grams(name: str, mark: str, n: int) -> Column:
+        starts = F.slice(name, F.lit(1), F.greatest(F.size(name) - n + 1, F.lit(0)))
+        return F.transform(starts, lambda c, i: F.xxhash64(F.lit(mark), c, *(F.get(F.col(name), i + k) for k in range(1, n))))
 
     found = F.concat(*(grams(part, mark, n) for part, mark in ((host, "host"), (path, "path")) for n in GRAMS))
     return F.array_distinct(F.transform(found, lambda h: F.pmod(h, F.lit(SLOTS)).cast("int")))
@@ -82,17 +86,18 @@ def fit_weights(labelled: DataFrame) -> tuple[list[float], float]:
 
     The table is read as one partition: every training step is a Spark job.
     """
-    rows = labelled.coalesce(1).select(
-        F.col("label").cast("double"), slots(host_of("url"), path_of("url")).cast("array<string>").alias("slots")
+    split = labelled.coalesce(1).select(
+        F.col("label").cast("double"), letters(host_of("url")).alias("host"), letters(path_of("url")).alias("path")
     )
+    rows = split.select("label", slots("host", "path").cast("array<string>").alias("slots"))
     ones = CountVectorizerModel.from_vocabulary([str(i) for i in range(SLOTS)], "slots", "features")
     learner = LogisticRegression(maxIter=60, regParam=0.02, standardization=False)
     model = learner.fit(ones.transform(rows).select("label", "features"))
     return model.coefficients.tolist(), float(model.intercept)
 
 
-def block_probability(host: Column, path: Column, weights: list[float], intercept: float) -> Column:
-    """Probability that a URL is to be blocked."""
+def block_probability(host: str, path: str, weights: list[float], intercept: float) -> Column:
+    """Probability that a URL, given as two columns of ``letters``, is to be blocked."""
     table = F.lit(weights)
     total = F.aggregate(slots(host, path), F.lit(intercept), lambda acc, i: acc + F.get(table, i))
     return 1 / (1 + F.exp(-total))
@@ -121,8 +126,11 @@ def judge_urls(
     weights, intercept = fit_weights(labelled)
     parts = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     host, path = F.col("host"), F.col("path")
-    scored = parts.select(
-        "*", best_rule(host, path, rules).alias("fit"), block_probability(host, path, weights, intercept).alias("block_score")
+    # Each part is split once, in a column of its own; all n-grams read that column.
+    split = parts.select("*", letters(host).alias("_host"), letters(path).alias("_path"))
+    scored = split.select(
+        "page_id", "host", "path", best_rule(host, path, rules).alias("fit"),
+        block_probability("_host", "_path", weights, intercept).alias("block_score"),
     )
     learnt = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     return scored.select(
