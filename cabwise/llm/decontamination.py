@@ -33,6 +33,14 @@ def exact_words(text: Column | str) -> Column:
     return split_words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def rough_words(text: Column | str) -> Column:
+    """Words for fingerprints, quicker to find: texts with equal exact words have equal rough words.
+
+    ``lower`` writes the Greek sigma by its neighbours, so both small forms count as one.
+    """
+    return split_words(F.replace(F.lower(text), F.lit("\u03c2"), F.lit("\u03c3")))
+
+
 def _grams(words: str, size: int) -> Column:
     """Hashes of all runs of ``size`` words, in order."""
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
@@ -54,7 +62,7 @@ def fingerprints(texts: DataFrame, text: str, keys: list[str], short: list[int],
     given in ``short``, and all runs of those lengths are added; with ``whole``,
     as for the items themselves, only a run that is the whole text.
     """
-    words = texts.select(*keys, split_words(F.lower(text)).alias("_words"))
+    words = texts.select(*keys, rough_words(text).alias("_words"))
     hashes = words.select(*keys, "_words", _grams("_words", GRAM).alias("_grams"))
     runs = lambda n: F.when(F.lit(not whole) | (F.size("_words") == n), _grams("_words", n)).otherwise(F.array().cast("array<bigint>"))
     kept = F.concat(_winnowed("_grams"), *(F.array_distinct(runs(n)) for n in short))
@@ -119,7 +127,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = words.groupBy("doc_id").agg(F.count("*").alias("n_hit")).join(
         hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")), "doc_id"
     )
-    counted = docs.select("doc_id", F.size(split_words(F.lower("text"))).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.size(rough_words("text")).cast("long").alias("n_words"))
     return counted.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

@@ -39,9 +39,9 @@ def report(spark, texts, items, extra=""):
 
 
 def test_matches_brute_force(spark):
-    items = [(i, prose(i, 12 + i)) for i in range(12)] + [(20, "Tiny Item"), (21, "four words, no more"), (22, None), (23, " .. "), (11, prose(11, 23)), (24, "É été " * 8)]
+    items = [(i, prose(i, 12 + i)) for i in range(12)] + [(20, "Tiny Item"), (21, "four words, no more"), (22, None), (23, " .. "), (11, prose(11, 23)), (24, "É été " * 8), (25, "ΑΣ Β " * 8)]
     draw = random.Random(1)
-    texts = [None, "", "tiny item tiny ITEM!", "tiny\x01item", "éÉ été " * 12, "É été " * 30]
+    texts = [None, "", "tiny item tiny ITEM!", "tiny\x01item", "éÉ été " * 12, "É été " * 30, "ΑΣ'Β " * 8, "ας β " * 8]
     for i in range(80):
         words = items[i % 12][1].split()
         start = draw.randrange(len(words))
