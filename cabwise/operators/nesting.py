@@ -9,6 +9,7 @@ their 0-based position `_list_idx`.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +55,55 @@ def child_table(parent: DataFrame, array_col: str, element: T.DataType, extra: l
     else:
         fields = [F.col("__el").alias("value")]
     return exploded.select("_parent_id", F.col("_list_idx").cast("int").alias("_list_idx"), *fields, *extra)
+
+
+def leaves(dtype: T.StructType, keys: tuple[str, ...] = ()) -> Iterator[tuple[str, tuple[str, ...], T.DataType]]:
+    """Column name, keys on the way and type of all plain values and arrays; objects only add a prefix."""
+    for field in dtype.fields:
+        here = (*keys, field.name)
+        if isinstance(field.dataType, T.StructType):
+            yield from leaves(field.dataType, here)
+        else:
+            yield "__".join(here), here, field.dataType
+
+
+def tree_columns(dtype: T.DataType, name: str) -> dict[str, dict[str, T.DataType]]:
+    """Columns and their types of every table that `table_tree` gives for values of this type."""
+    fields = dtype if isinstance(dtype, T.StructType) else T.StructType().add("value", dtype)
+    plain, below = {}, {}
+    for column, _, kind in leaves(fields):
+        if isinstance(kind, T.ArrayType):
+            below |= tree_columns(kind.elementType, f"{name}__{column}")
+        else:
+            plain[column] = kind
+    return {name: plain, **below}
+
+
+def table_tree(rows: DataFrame, value: str, name: str, keep: list[str]) -> dict[str, DataFrame]:
+    """Tables of the nested column `value`: one for `rows` and one for each array, at any depth.
+
+    `rows` has a unique `_row_id`.  An array's table has one row per element,
+    null elements included: the columns `keep`, its own `_row_id`, the
+    `_parent_id` of the row that holds the array, and `_list_path`, the
+    0-based positions of all enclosing elements and its own.  Objects become
+    prefixed columns; an element that is no object is the column `value`.
+    """
+    kind = rows.schema[value].dataType
+    fields = list(leaves(kind)) if isinstance(kind, T.StructType) else [("value", (), kind)]
+    own = [c for c in ("_row_id", "_parent_id", "_list_path") if c in rows.columns]
+    plain, below = [], {}
+    for column, keys, dtype in fields:
+        found = F.col(value)
+        for key in keys:
+            found = found.getField(key)
+        if not isinstance(dtype, T.ArrayType):
+            plain.append(found.alias(column))
+            continue
+        above = "_list_path" if "_list_path" in own else F.lit(None).cast("string").alias("_list_path")
+        elements = rows.select(*keep, F.col("_row_id").alias("_parent_id"), above, F.posexplode(found).alias("_at", "_element"))
+        elements = elements.select(
+            *keep, F.md5(F.concat_ws("/", "_parent_id", F.lit(column), "_at")).alias("_row_id"), "_parent_id",
+            F.concat_ws("/", "_list_path", "_at").alias("_list_path"), "_element",
+        )
+        below |= table_tree(elements, "_element", f"{name}__{column}", keep)
+    return {name: rows.select(*keep, *own, *plain), **below}

@@ -23,7 +23,7 @@ from cabwise.functions.timefn import parse_local_time
 from cabwise.operators.merge import table_exists
 from cabwise.operators.nesting import child_table, flatten_columns
 from cabwise.session import run_folder
-from cabwise.sources.rest import fetch_waves, pages_to_load, recorded_responses
+from cabwise.sources.rest import fetch_waves, first_empty_pages, latest_ok, pages_to_load, recorded_responses
 
 PARENT_TABLE = "yellow_trips"
 LOADS, STATE, VERSIONS = "_loads", "_pipeline_state", "_versions"
@@ -56,6 +56,7 @@ class LoadResult:
     load_id: str
     tables: dict[str, str]
     schema_version: int
+    schemas: dict[str, T.StructType]
 
 
 def land_records(responses: DataFrame, raw_path: str) -> None:
@@ -141,7 +142,7 @@ def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str)
     history = _read_or_empty(spark, f"{root}/{LOADS}", LOADS_SCHEMA)
     past = history.filter(F.col("schema").isNotNull()).orderBy(F.col("inserted_at").desc()).first()
     version, doc = (past["schema_version"] if past else 0), None
-    status, rows, paths = "failed", 0, {}
+    status, rows, paths, schemas = "failed", 0, {}, {}
     try:
         pages_path = f"{root}/raw_pages/{load_id}"
         responses.write.mode("overwrite").parquet(pages_path)
@@ -153,7 +154,7 @@ def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str)
             path = f"{root}/{name}"
             # Each load owns its partition: a rerun of the same load replaces it.
             df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_load_id").parquet(path)
-            paths[name] = path
+            paths[name], schemas[name] = path, df.schema
         rows = sum(spark.read.parquet(p).filter(F.col("_load_id") == F.lit(load_id)).count() for p in paths.values())
         doc = _schema_doc(tables)
         if not past or _columns(doc).items() - _columns(past["schema"]).items():
@@ -161,14 +162,16 @@ def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str)
             spark.createDataFrame([(version, doc, load_id)], "version int, schema string, load_id string").write.mode(
                 "append"
             ).parquet(f"{root}/{VERSIONS}")
-        state = responses.groupBy("resource").agg(F.max("page").alias("last_page"))
+        # Fetching ends at the first empty page; stale pages behind it don't count.
+        fetched = latest_ok(responses).join(first_empty_pages(responses), "resource", "left")
+        state = fetched.groupBy("resource").agg(F.least(F.max("page"), F.max("end_page")).alias("last_page"))
         state.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(f"{root}/{STATE}")
         status = "loaded"
     finally:
         spark.createDataFrame(
             [(load_id, status, len(paths), rows, version, doc, dt.datetime.now(dt.timezone.utc))], LOADS_SCHEMA
         ).write.mode("append").parquet(f"{root}/{LOADS}")
-    return LoadResult(load_id, paths, version)
+    return LoadResult(load_id, paths, version, schemas)
 
 
 def fetch_and_load(
@@ -179,8 +182,9 @@ def fetch_and_load(
 
 
 def read_table_of_load(spark: SparkSession, result: LoadResult, name: str) -> DataFrame:
-    df = spark.read.parquet(result.tables[name]).filter(F.col("_load_id") == F.lit(result.load_id))
-    return df
+    """The rows of one load, with the columns that this load wrote; other loads may have had others."""
+    stored = spark.read.schema(result.schemas[name]).parquet(result.tables[name])
+    return stored.filter(F.col("_load_id") == F.lit(result.load_id))
 
 
 PARENT_COLUMNS = [

@@ -10,7 +10,7 @@ import pytest
 from cabwise.operators.nesting import snake_case
 from cabwise.operators.quality import Check, offending_rows, run_checks
 from cabwise.plans.products import brand_prices, current_catalog, project_fields, unnest_products
-from cabwise.plans.rest import run_load, trip_summary
+from cabwise.plans.rest import STATE, read_table_of_load, run_load, trip_summary
 from cabwise.session import run_folder
 from cabwise.sources.rest import RESPONSE_SCHEMA, pages_to_load
 
@@ -54,6 +54,17 @@ def test_normalize_children_and_row_ids(spark):
     assert again.schema_version == result.schema_version
 
 
+def test_later_loads_keep_new_columns_and_the_page_where_fetching_ended(spark):
+    root = run_folder(spark, "test_rest")
+    run_load(spark, _responses(spark, [("r", 1, 200, T0, json.dumps([_record(1)]))]), root, "load-a")
+    pages = [("r", 1, 200, T0, json.dumps([_record(2, toll_zone="N", device={"serial": "T-2"})])), ("r", 2, 200, T0, "[]"), ("r", 3, 200, T0, json.dumps([_record(3)]))]
+    later = run_load(spark, _responses(spark, pages), root, "load-b")
+    row = read_table_of_load(spark, later, "yellow_trips").first()
+    assert (row["toll_zone"], row["device__serial"], row["tip_amt"]) == ("N", "T-2", 2.0)
+    state = {r["load_id"]: r["last_page"] for r in spark.read.parquet(f"{root}/{STATE}").collect()}
+    assert state == {"load-a": 1, "load-b": 2}
+
+
 def test_snake_case():
     assert snake_case("Trip_Pickup_DateTime") == "trip_pickup_date_time"
     assert snake_case("vendor_name") == "vendor_name"
@@ -66,6 +77,16 @@ def test_summary_on_no_rows(spark):
     assert row["credit_share"] is None and row["total_tips"] == 0.0 and row["total_tips_text"] == "0.00"
 
 
+def test_products_of_any_depth_give_their_own_values(spark):
+    # An envelope made up for the test.
+    deep = '{"a":' * 12 + '1.50' + '}' * 12
+    payload = '{"products":[{"variants":[{"price":5.00}],"price":5,"id":1,"brand":"no \\"9\\" 7.0","deep":' + deep + '}, {"id":"2"}, {"id":-30,"price":"6"}], "total": 2}'
+    feeds = spark.createDataFrame([(1, T0, payload)], "feed_id bigint, fetched_at timestamp, payload string")
+    rows = project_fields(unnest_products(feeds), ("price", "brand", "deep", "id")).orderBy("position").collect()
+    assert [tuple(r)[2:] for r in rows] == [("5", 'no "9" 7.0', deep, "1"), ("N/A", "N/A", "N/A", "2"), ("6", "N/A", "N/A", "-30")]
+    assert sorted((r["product_id"], r["price"]) for r in current_catalog(feeds).collect()) == [(-30, None), (1, 5.0)]
+
+
 def test_product_projection_and_prices(spark):
     # Product envelopes made up for the test.
     payload = json.dumps({"products": [{"brand": "Velora", "price": 10.005}, {"price": 3}, {"brand": None, "price": 1.5},
