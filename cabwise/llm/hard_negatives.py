@@ -121,7 +121,7 @@ def scan(
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)], ["anchor", "row", "vec_id", "score"])
 
-    dealt = rows.unionByName(asked).repartition(blocks, "block").sortWithinPartitions("block", "asks")
+    dealt = rows.unionByName(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
     return dealt.mapInArrow(search, FOUND)
 
 
