@@ -8,17 +8,20 @@ longer contexts, by how well either would have coded the training texts.
 The work grows with the texts in three steps.  Texts are dealt into bundles of
 bounded size, and each bundle asks for its distinct byte sequences and words.
 Their training counts are added up, and the tree turns the counts into
-probabilities, one part of the contexts at a time.  The answers go back to the
-bundles that asked, which add them up for each text.
+probabilities, one part of the contexts at a time: a task holds the distinct
+sequences after one pair of bytes.  The answers go back to the bundles that
+asked, which add them up for each text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import itertools
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 from cabwise.llm.tables import stored
 from cabwise.session import read_table
 
-DEPTH = 5
-BUNDLE = 128 << 20
+DEPTH = 6
+BUNDLE = 64 << 20
 #: Positions looked at together; bounds the memory of a task.
 PART = 1 << 20
 #: Ends a text; no UTF-8 text holds this byte.
@@ -36,9 +39,6 @@ END = b"\xff"
 END_KEY = -1
 TABLE = 1 << 16
 HALF = np.log(0.5)
-import os
-SEEN = float(os.environ.get("SEEN","1"))
-DEPTH = int(os.environ.get("DEPTH","5"))
 _ODD = np.concatenate([[0.0], np.cumsum(np.log(np.arange(TABLE) + 0.5))])
 _ALL = np.concatenate([[0.0], np.cumsum(np.log(np.arange(TABLE) + 1.0))])
 
@@ -72,15 +72,27 @@ def joined(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.n
     return data, starts, starts + sizes + 1
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) % (1 << 62) - (1 << 63)
+def word_keys(words: Iterable[bytes], count: int) -> np.ndarray:
+    """62 bits of each word's hash, below ``END_KEY``."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, count)
+    return END_KEY - 1 - (hashes >> np.uint64(2)).astype(np.int64)
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sums of their counts."""
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return key[first], np.add.reduceat(count, first) if len(first) else count
 
 
 class Counts:
     """Training counts by key; keys of other texts are kept with a count of 0."""
 
     def __init__(self) -> None:
-        self.keys, self.counts, self.new, self.words = np.zeros(0, np.int64), np.zeros(0, np.int64), [], Counter()
+        self.keys, self.counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.words: Counter = Counter()
 
     def add(self, texts: list[bytes], learn: bool, depth: int) -> None:
         data, _, ends = joined(texts, depth)
@@ -89,60 +101,61 @@ class Counts:
             real[ends + back] = False
         for start in range(depth, len(data), PART):
             keys = byte_keys(data[start - depth : start + PART], depth)[real[start : start + PART]]
-            keys, counts = np.unique(keys, return_counts=True)
-            self.new.append((keys, counts * learn))
-            if sum(len(k) for k, _ in self.new) > max(len(self.keys), PART):
-                self.merge()
+            self._hold(*np.unique(keys, return_counts=True), learn)
         words: Counter = Counter()
         for text in texts:
             words.update(text.split())
-        if not learn:
-            words = Counter(dict.fromkeys(words, 0))
-        self.words.update(words)
-        self.words[END] += len(texts) * learn
+        self.words.update(words if learn else dict.fromkeys(words, 0))
+        self._hold(np.array([END_KEY]), np.array([len(texts)]), learn)
         if len(self.words) > PART:
-            self.merge()
+            self._hold_words()
+
+    def _hold(self, keys: np.ndarray, counts: np.ndarray, learn: bool) -> None:
+        self.keys.append(keys)
+        self.counts.append(counts * learn)
+        if sum(map(len, self.keys[1:])) > max(len(self.keys[0]), 4 * PART):
+            self._merge()
 
-    def merge(self) -> None:
-        words = np.array([END_KEY if w == END else word_key(w) for w in self.words], np.int64)
-        self.new += [(self.keys, self.counts), (words, np.fromiter(self.words.values(), np.int64, len(words)))]
-        keys, counts = (np.concatenate(part) for part in zip(*self.new))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, np.int64)
-        self.keys = keys[first]
-        self.counts = np.add.reduceat(counts, first) if len(first) else counts
-        self.new, self.words = [], Counter()
+    def _hold_words(self) -> None:
+        counts = np.fromiter(self.words.values(), np.int64, len(self.words))
+        self._hold(word_keys(self.words, len(counts)), counts, True)
+        self.words = Counter()
+
+    def _merge(self) -> None:
+        keys, counts = summed(self.keys, self.counts)
+        self.keys, self.counts = [keys], [counts]
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys, sorted, and their counts."""
+        self._hold_words()
+        self._merge()
+        return self.keys[0], self.counts[0]
 
 
 def count_keys(bundles: DataFrame, depth: int) -> DataFrame:
-    """``bundle, key, n``: the distinct keys of each bundle of texts with their training counts."""
+    """``bundle, key, n``: the distinct keys of each bundle of texts with their training counts.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, found = None, Counts()
+    Every partition of ``bundles`` (``bundle, learn, text``) holds one bundle.
+    """
 
-        def result() -> Iterator[pa.RecordBatch]:
-            found.merge()
-            for i in range(0, len(found.keys) if number is not None else 0, PART):
-                keys = found.keys[i : i + PART]
-                columns = [np.full(len(keys), number, np.int32), keys, found.counts[i : i + PART]]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, number = Counts(), None
+        for batch in batches:
+            if not len(batch):
+                continue
+            number = batch.column(0)[0].as_py()
+            for learn in (False, True):
+                texts = batch.column(2).filter(pa.compute.equal(batch.column(1), learn)).to_pylist()
+                if texts:
+                    found.add([t.lower() for t in texts], learn, depth)
+        if number is not None:
+            keys, counts = found.total()
+            for i in range(0, len(keys), PART):
+                part = slice(i, i + PART)
+                columns = [np.full(len(keys[part]), number, np.int32), keys[part], counts[part]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bundle", "key", "n"])
 
-        for batch in batches:
-            places, learn = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
-            texts = batch.column(2)
-            turns = np.flatnonzero((np.diff(places) != 0) | (np.diff(learn.astype(int)) != 0)) + 1
-            for start, end in zip([0, *turns], [*turns, len(places)]):
-                if start == end:
-                    continue
-                if places[start] != number:
-                    yield from result()
-                    number, found = places[start], Counts()
-                found.add([t.lower() for t in texts[start:end].to_pylist()], bool(learn[start]), depth)
-        yield from result()
-
-    dealt = bundles.select("bundle", "learn", F.col("text").cast("binary").alias("text"))
-    return dealt.sortWithinPartitions("bundle", "learn").mapInArrow(count, "bundle int, key long, n long")
+    return bundles.select("bundle", "learn", "text").mapInArrow(count, "bundle int, key long, n long")
 
 
 def weigh(keys: np.ndarray, counts: np.ndarray, depth: int):
@@ -178,7 +191,7 @@ def weigh(keys: np.ndarray, counts: np.ndarray, depth: int):
             here = node[at]
             estimate = (np.where(bit[at], ones[here], total[here] - ones[here]) + 0.5) / (total[here] + 1)
             chance = estimate if chance is None else np.where(seen, share[here] * estimate + (1 - share[here]) * chance, estimate)
-            seen, first_below, weighted = total[here] >= SEEN, first, weighted_here
+            seen, first_below, weighted = total[here] > 0, first, weighted_here
         upper = lambda e: (e >> 16) * 256 + (1 << decision) + ((e & 255) >> 8 - decision)
         last_byte = level[depth][0] >> 8 * depth
         nodes = last_byte * 256 + (1 << decision) + ((keys & 255) >> 8 - decision)
@@ -256,24 +269,30 @@ class Answers:
     def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]], tokens: int, kinds: int, depth: int):
         keys, values = (np.concatenate(part) for part in zip(*parts))
         order = np.argsort(keys)
-        self.keys, self.values, self.depth = keys[order], values[order], depth
-        self.floor, self.words = tokens + 0.5 * (kinds + 1), {}
-        self.end = self._words([END_KEY])[0]
-
-    def _words(self, keys: list[int]) -> list[tuple[float, bool]]:
-        count = self.values[np.searchsorted(self.keys, np.array(keys, np.int64))]
-        return list(zip(np.log10((count + 0.5) / self.floor).tolist(), (count > 0).tolist()))
-
-    def words_of(self, text: bytes) -> tuple[int, int, float]:
-        """Tokens, known tokens and base score."""
-        words = text.split()
-        if unknown := [w for w in dict.fromkeys(words) if w not in self.words]:
-            if len(self.words) > PART:
-                self.words, unknown = {}, list(dict.fromkeys(words))
-            self.words.update(zip(unknown, self._words([word_key(w) for w in unknown])))
-        found = [self.words[w] for w in words]
-        found.append(self.end)
-        return len(found), sum(k for _, k in found), sum(v for v, _ in found)
+        keys, values = keys[order], values[order]
+        words = int(np.searchsorted(keys, 0))
+        self.word_keys, self.word_counts = keys[:words], values[:words]
+        self.keys, self.values, self.depth = keys[words:], values[words:], depth
+        self.size = tokens + 0.5 * (kinds + 1)
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Words met so far, each with its place in ``counts``.
+        self.places: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)
+        self.counts = np.zeros(0)
+
+    def word_scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens, known tokens and log10 probability of each text by its words' own frequencies."""
+        if len(self.places) > PART:
+            self._forget()
+        places = [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in map(bytes.split, texts)]
+        known = len(self.counts)
+        new = word_keys(itertools.islice(self.places, known, None), len(self.places) - known)
+        self.counts = np.append(self.counts, self.word_counts[np.searchsorted(self.word_keys, new)])
+        end = self.word_counts[-1]
+        found = [np.append(self.counts[at], end) for at in places]
+        scores = [np.log10((counts + 0.5) / self.size).sum() for counts in found]
+        return np.array([len(c) for c in found]), np.array([(c > 0).sum() for c in found]), np.array(scores)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text and its end."""
@@ -281,11 +300,13 @@ class Answers:
         total = np.zeros(len(texts))
         for start in range(self.depth, len(data), PART):
             keys = byte_keys(data[start - self.depth : start + PART], self.depth)
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            run = np.concatenate([[0.0], np.cumsum(self.values[at])])
+            order = np.argsort(keys)  # searching in order is several times as fast
+            values = np.zeros(len(keys) + 1)
+            values[order] = self.values[np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)]
             here = slice(np.searchsorted(ends, start, side="right"), np.searchsorted(starts, start + len(keys)))
-            low, high = (np.clip(edge[here] - start, 0, len(keys)) for edge in (starts, ends))
-            total[here] += run[high] - run[low]
+            edges = np.clip(np.stack([starts[here], ends[here]], axis=1) - start, 0, len(keys))
+            if len(edges):
+                total[here] += np.add.reduceat(values, edges.ravel())[::2]
         return total
 
 
@@ -302,55 +323,48 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH) -> DataFrame
     text's bytes and its end under the context tree; contexts of 2 to 6 bytes are
     possible.  ``base_score`` is that of its words, each by its own frequency
     among ``train_tokens``; ``n_known`` of its tokens occur there.  The end of a
-    text counts as a token.  Null texts are empty.
+    text counts as a token.  Null texts are empty, a null ``learn`` is false, and
+    repeated rows are scored, and learnt from, one by one.
     """
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
     )
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0]
     if size is None:
         return docs.sparkSession.createDataFrame([], RESULT)
-    bundles = -(-size // BUNDLE)
+    bundles = max(-(-size // BUNDLE), docs.sparkSession.sparkContext.defaultParallelism)
     texts = texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int"))
     asked = stored(count_keys(texts.repartitionById(bundles, F.col("bundle")), depth), "context_tree")
     counts = stored(asked.groupBy("key").agg(F.sum("n").alias("n")), "context_tree")
-    tokens, kinds = counts.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    is_word = F.col("key") < 0
+    tokens, kinds = counts.where(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
-    known = byte_chances(counts, depth).unionByName(counts.where("key < 0").select("key", F.col("n").cast("double").alias("value")))
-    answers = asked.select("bundle", "key").join(known, "key").select(
-        "bundle", F.lit(False).alias("asks"), "key", "value", F.lit(None).cast("boolean").alias("learn"), F.lit(None).cast("binary").alias("text")
-    )
-    rows = texts.select(
-        "bundle", F.lit(True).alias("asks"), F.col("doc_id").alias("key"), F.lit(None).cast("double").alias("value"), "learn",
-        F.col("text").cast("binary").alias("text"),
-    )
+    words = counts.where(is_word).select("key", F.col("n").cast("double").alias("value"))
+    known = byte_chances(counts, depth).unionByName(words)
+    answers = asked.select("bundle", "key").join(known, "key").withColumn("asks", F.lit(False))
+    rows = texts.withColumnRenamed("doc_id", "key").withColumn("asks", F.lit(True))
+    dealt = answers.unionByName(rows, allowMissingColumns=True).repartitionById(bundles, F.col("bundle"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, waiting, told = None, [], None
+        waiting, told = [], None
         for batch in batches:
-            places, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
-            turns = np.flatnonzero((np.diff(places) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
-            for start, end in zip([0, *turns], [*turns, len(places)]):
-                if start == end:
-                    continue
-                if places[start] != number:
-                    number, waiting, told = places[start], [], None
-                part = batch.slice(start, end - start)
-                if not asks[start]:
-                    waiting.append(tuple(part.column(c).to_numpy().copy() for c in (2, 3)))
-                    continue
-                if told is None:
-                    told, waiting = Answers(waiting, tokens, kinds, depth), []
-                lowered = [t.lower() for t in part.column(5).to_pylist()]
-                n_tokens, n_known, base = zip(*map(told.words_of, lowered))
-                held_out = [not v for v in part.column(4).to_pylist()]
-                columns = [part.column(2), pa.array(held_out), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
-                           pa.array([tokens] * len(base), pa.int64()), pa.array(base, pa.float64()), pa.array(told.scores(lowered))]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in RESULT.split(", ")])
-
-    dealt = answers.unionByName(rows).repartitionById(bundles, F.col("bundle")).sortWithinPartitions("bundle", "asks")
-    return dealt.mapInArrow(score, RESULT)
+            asks = batch.column(0).to_numpy(zero_copy_only=False)
+            answered = int(np.searchsorted(asks, True))
+            if answered:
+                waiting.append(tuple(batch.column(c)[:answered].to_numpy().copy() for c in (1, 2)))
+            if answered == len(batch):
+                continue
+            if told is None:
+                told, waiting = Answers(waiting, tokens, kinds, depth), []
+            ids, learnt, texts = (batch.column(c)[answered:] for c in (1, 3, 4))
+            lowered = [t.lower() for t in texts.to_pylist()]
+            n_tokens, n_known, base = told.word_scores(lowered)
+            columns = [ids, pa.compute.invert(learnt), n_tokens, n_known, [tokens] * len(ids), base, told.scores(lowered)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RESULT.split(", ")])
+
+    return dealt.sortWithinPartitions("asks").select("asks", "key", "value", "learn", "text").mapInArrow(score, RESULT)
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
