@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from cabwise.llm.tables import stored
 from cabwise.session import read_table
 
-DEPTH = 6
-BUNDLE = 64 << 20
+DEPTH = 5
+BUNDLE = 128 << 20
 #: Positions looked at together; bounds the memory of a task.
 PART = 1 << 20
 #: Ends a text; no UTF-8 text holds this byte.
@@ -107,13 +107,13 @@ class Counts:
             words.update(text.split())
         self.words.update(words if learn else dict.fromkeys(words, 0))
         self._hold(np.array([END_KEY]), np.array([len(texts)]), learn)
-        if len(self.words) > PART:
+        if len(self.words) > PART // 4:
             self._hold_words()
 
     def _hold(self, keys: np.ndarray, counts: np.ndarray, learn: bool) -> None:
         self.keys.append(keys)
         self.counts.append(counts * learn)
-        if sum(map(len, self.keys[1:])) > max(len(self.keys[0]), 4 * PART):
+        if sum(map(len, self.keys[1:])) > max(len(self.keys[0]), PART):
             self._merge()
 
     def _hold_words(self) -> None:
@@ -283,7 +283,7 @@ class Answers:
 
     def word_scores(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, known tokens and log10 probability of each text by its words' own frequencies."""
-        if len(self.places) > PART:
+        if len(self.places) > PART // 2:
             self._forget()
         places = [np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)) for words in map(bytes.split, texts)]
         known = len(self.counts)
