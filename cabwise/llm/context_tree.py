@@ -31,8 +31,9 @@ from cabwise.session import read_table
 
 DEPTH = 5
 BUNDLE = 128 << 20
-#: Positions looked at together; bounds the memory of a task.
+#: Positions and texts looked at together; they bound the memory of a task.
 PART = 1 << 20
+TEXTS = 500
 #: Ends a text; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Keys below 0 are words, from 0 byte sequences; this one stands for the end of a text.
@@ -145,9 +146,9 @@ def count_keys(bundles: DataFrame, depth: int) -> DataFrame:
                 continue
             number = batch.column(0)[0].as_py()
             for learn in (False, True):
-                texts = batch.column(2).filter(pa.compute.equal(batch.column(1), learn)).to_pylist()
-                if texts:
-                    found.add([t.lower() for t in texts], learn, depth)
+                texts = batch.column(2).filter(pa.compute.equal(batch.column(1), learn))
+                for i in range(0, len(texts), TEXTS):
+                    found.add([t.lower() for t in texts[i : i + TEXTS].to_pylist()], learn, depth)
         if number is not None:
             keys, counts = found.total()
             for i in range(0, len(keys), PART):
@@ -358,11 +359,12 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH) -> DataFrame
                 continue
             if told is None:
                 told, waiting = Answers(waiting, tokens, kinds, depth), []
-            ids, learnt, texts = (batch.column(c)[answered:] for c in (1, 3, 4))
-            lowered = [t.lower() for t in texts.to_pylist()]
-            n_tokens, n_known, base = told.word_scores(lowered)
-            columns = [ids, pa.compute.invert(learnt), n_tokens, n_known, [tokens] * len(ids), base, told.scores(lowered)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RESULT.split(", ")])
+            for i in range(answered, len(batch), TEXTS):
+                ids, learnt, texts = (batch.column(c)[i : i + TEXTS] for c in (1, 3, 4))
+                lowered = [t.lower() for t in texts.to_pylist()]
+                n_tokens, n_known, base = told.word_scores(lowered)
+                columns = [ids, pa.compute.invert(learnt), n_tokens, n_known, [tokens] * len(ids), base, told.scores(lowered)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in RESULT.split(", ")])
 
     return dealt.sortWithinPartitions("asks").select("asks", "key", "value", "learn", "text").mapInArrow(score, RESULT)
 
