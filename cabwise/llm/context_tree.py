@@ -30,7 +30,7 @@ from cabwise.llm.tables import stored
 from cabwise.session import read_table
 
 DEPTH = 5
-BUNDLE = 128 << 20
+BUNDLE = 80 << 20
 #: Positions and texts looked at together; they bound the memory of a task.
 PART = 1 << 20
 TEXTS = 500
