@@ -163,19 +163,18 @@ def csv_short_row_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def file_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines and data rows per file, plus a yearly total per service."""
-    lines = csv_lines(spark, tables)
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).select(
+    """Lines and data rows per file, plus a yearly total per service.
+
+    Lines are read and counted once; the totals add up the counts of the files.
+    """
+    per_file = csv_lines(spark, tables).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).select(
         service_of(F.col("file_name")).alias("service"),
         F.regexp_extract("file_name", r"_(\d{4})-\d{2}", 1).cast("int").alias("year"),
         "file_name",
         "lines",
-        (F.col("lines") - F.lit(1)).alias("data_rows"),
     )
-    totals = per_file.groupBy("service", "year").agg(
-        F.sum("lines").alias("lines"), F.sum("data_rows").alias("data_rows")
-    ).select("service", "year", F.lit(None).cast("string").alias("file_name"), "lines", "data_rows")
-    return per_file.unionByName(totals)
+    totals = per_file.groupingSets([["service", "year", "file_name"], ["service", "year"]], "service", "year", "file_name")
+    return totals.agg(F.sum("lines").alias("lines"), F.sum(F.col("lines") - F.lit(1)).alias("data_rows"))
 
 
 FILE_ROW_COUNTS_SQL = """

@@ -12,8 +12,8 @@ from cabwise.sources.files import read_csv_untyped
 from cabwise.sources.trips import from_months, trips, zones
 
 
-#: CSV options that keep white space at either end of a value.
-AS_IS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: CSV options that keep white space at either end of a value, and line breaks inside it.
+AS_IS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
 
 
 def zone_lookup_load(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

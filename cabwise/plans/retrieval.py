@@ -128,6 +128,27 @@ def similar_chunks_topk(spark: SparkSession, tables: str, k: int = 3) -> DataFra
     return top_k_similar(read_table(spark, tables, "kb_questions"), read_table(spark, tables, "kb_chunks"), k)
 
 
+def search_quality(judgements: DataFrame, ranked: DataFrame, questions: DataFrame) -> DataFrame:
+    """How much of what readers call relevant the search finds, for each question with a relevant note.
+
+    A note counts as found if any of its chunks is ranked.  One verdict that a
+    note is relevant is enough, whatever other readers say.
+    """
+    relevant = judgements.where("relevant").select("question_id", "doc_id").distinct()
+    relevant = relevant.join(questions.select("question_id"), "question_id", "left_semi")
+    best = ranked.groupBy("question_id", "doc_id").agg(F.min("rank").alias("rank"))
+    found = relevant.join(best, ["question_id", "doc_id"], "left").groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("relevant"), F.count("rank").alias("found"), F.min("rank").alias("first_rank")
+    )
+    return found.select("question_id", "relevant", "found", (F.col("found") / F.col("relevant")).alias("recall"), "first_rank")
+
+
+def retrieval_quality(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+    """Recall and first hit of the k most similar chunks, by readers' judgements."""
+    ranked = similar_chunks_topk(spark, tables, k)
+    return search_quality(read_table(spark, tables, "kb_judgements"), ranked, read_table(spark, tables, "kb_questions"))
+
+
 def contexts(ranked: DataFrame, chunks: DataFrame, questions: DataFrame, separator: str = "\n\n") -> DataFrame:
     """Each question's ranked chunk texts joined in rank order."""
     texts = ranked.join(chunks.select("vec_id", "content"), "vec_id")
@@ -206,3 +227,14 @@ SELECT t.question_id, q.question, string_agg(c.content, chr(10) || chr(10) ORDER
 FROM t JOIN kb_chunks c USING (vec_id) JOIN kb_questions q USING (question_id)
 GROUP BY t.question_id, q.question
 """
+
+RETRIEVAL_QUALITY_SQL = f"""
+WITH relevant AS (
+  SELECT DISTINCT question_id, doc_id FROM kb_judgements
+  WHERE relevant AND question_id IN (SELECT question_id FROM kb_questions)
+), best AS (
+  SELECT question_id, doc_id, min(rank) AS rank FROM ({SIMILAR_CHUNKS_TOPK_SQL}) r GROUP BY ALL
+)
+SELECT question_id, count(*) AS relevant, count(rank) AS found, count(rank) / count(*) AS recall, min(rank) AS first_rank
+FROM relevant LEFT JOIN best USING (question_id, doc_id) GROUP BY question_id
+"""

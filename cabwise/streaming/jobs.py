@@ -8,6 +8,7 @@ resumes from the last committed offsets.
 
 from __future__ import annotations
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabwise.operators.merge import ensure_table
 from cabwise.operators.ranking import top_per_group, top_rows
 from cabwise.operators.sessions import sessions, shared_sessions
-from cabwise.session import read_table, run_folder
+from cabwise.session import run_folder
 from cabwise.sources.topic import topic_log, topic_stream
 from cabwise.streaming.decode import RIDE_KEYS, decode, valid_rides
 from cabwise.streaming.sinks import KeyedTable, SingleRowTable
@@ -72,7 +73,8 @@ def long_trips(rides: DataFrame, miles: float = 5.0) -> DataFrame:
 # ------------------------------------------------------------ stream runs
 
 
-def _run(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Start a stream; without a trigger, read all that is there and wait for the end."""
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(processingTime=trigger)
@@ -88,39 +90,39 @@ def stream_zone_counts(messages: DataFrame, table: KeyedTable, checkpoint: str,
     """Keep trips_count_per_pulocation up to date: upsert per micro-batch."""
     counts = zone_window_counts(valid_rides(decode(messages)))
     writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return _run(writer, checkpoint, trigger)
+    return run_stream(writer, checkpoint, trigger)
 
 
 def stream_hourly_tips(messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     tips = window_tips(valid_rides(decode(messages)))
     writer = tips.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return _run(writer, checkpoint, trigger)
+    return run_stream(writer, checkpoint, trigger)
 
 
 def stream_zone_sessions(messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Closed per-zone sessions, upserted into trips_session_per_pulocation."""
     out = zone_session_stream(valid_rides(decode(messages)))
     writer = out.writeStream.outputMode("append").foreachBatch(table.upsert)
-    return _run(writer, checkpoint, trigger)
+    return run_stream(writer, checkpoint, trigger)
 
 
 def stream_archive(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append every valid ride to the processed_events table (exactly once)."""
     rides = valid_rides(decode(messages)).select(*RIDE_KEYS)
-    return _run(rides.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
+    return run_stream(rides.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
 
 def stream_quarantine(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append every invalid message, with its reason, to a quarantine table."""
     bad = decode(messages).filter(F.col("status") == F.lit("quarantined")).select("partition", "offset", "reason")
-    return _run(bad.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
+    return run_stream(bad.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
 
 def stream_long_trip_count(messages: DataFrame, table: SingleRowTable, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Running count of long rides, rewritten after every batch."""
     count = long_trips(valid_rides(decode(messages))).groupBy().agg(F.count(F.lit(1)).alias("long_trips"))
     writer = count.writeStream.outputMode("complete").foreachBatch(table.replace)
-    return _run(writer, checkpoint, trigger)
+    return run_stream(writer, checkpoint, trigger)
 
 
 # --------------------------------------------------------- jobs on a topic
@@ -188,27 +190,35 @@ def _batch_rides(spark: SparkSession, tables: str) -> DataFrame:
     return valid_rides(decode(topic_log(spark, tables)))
 
 
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions that a stopped session stream still holds in its state, as of its last batch."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":  # no message has come yet
+            raise
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    return state.select(
+        F.col("value.session_window.start").alias("session_start"),
+        F.col("value.session_window.end").alias("session_end"),
+        F.col("value.PULocationID").alias("PULocationID"),
+        F.col("value.count").alias("num_trips"),
+    )
+
+
 def zone_sessions(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Per-zone sessions with a 5-minute gap, stored as the stream closes them.
 
     The stream upserts every session that its watermark has passed into
     trips_session_per_pulocation.  Sessions that later rides may still extend
-    are taken from the log and kept apart in a table that each run replaces.
+    come from the stream's state, and are kept apart in a table that each run
+    replaces.
     """
     folder = folder or run_folder(spark, "trips_session_per_pulocation")
     table = KeyedTable(f"{folder}/table", ["session_start", "session_end", "PULocationID"], "session_start", SESSION_SCHEMA).create(spark)
     stream_zone_sessions(topic_stream(spark, tables), table, f"{folder}/checkpoint")
-    everything = f"{folder}/log"
-    sessions(_batch_rides(spark, tables), "event_time", ["PULocationID"], FIVE_MINUTES_US).select(
-        "session_start", "session_end", "PULocationID", "num_trips"
-    ).write.mode("overwrite").parquet(everything)
-    logged = spark.read.schema(SESSION_SCHEMA).parquet(everything)
-    newest = logged.agg(F.max("session_end").alias("newest"))  # one row: the latest ride and the gap
-    still_open = logged.crossJoin(newest).filter(
-        F.col("session_end") >= F.col("newest") - F.expr(f"INTERVAL 5 MINUTES + INTERVAL {SESSION_DELAY}")
-    )
-    still_open.drop("newest").write.mode("overwrite").parquet(f"{folder}/open")
-    return table.read(spark).unionByName(spark.read.schema(SESSION_SCHEMA).parquet(f"{folder}/open")).distinct()
+    open_sessions(spark, f"{folder}/checkpoint").write.mode("overwrite").parquet(f"{folder}/open")
+    return table.read(spark).unionByName(spark.read.schema(SESSION_SCHEMA).parquet(f"{folder}/open"))
 
 
 def global_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -382,37 +392,6 @@ SELECT PULocationID, session_start, session_end, num_trips FROM (
 """
 
 
-def late_rides(log: DataFrame, folder: str, slices: int = 6, files: int = 4) -> DataFrame:
-    """Per 5-minute window: rides sent, rides a live stream counted, rides it dropped as late.
-
-    The log is replayed in arrival order: it is cut into `slices` of equal
-    time, each written after the one before it, and the zone count stream reads
-    them one by one.  Its watermark drops what arrives too late.  All rides of
-    the log are counted as one batch for comparison.
-    """
-    spark = log.sparkSession
-    first, last = log.agg(F.min("broker_time"), F.max("broker_time")).first()
-    if first is None:
-        return spark.createDataFrame([], "window_start timestamp, rides bigint, rides_counted bigint, rides_dropped bigint")
-    since = F.unix_micros("broker_time") - F.unix_micros(F.lit(first))
-    width = int((last - first).total_seconds() * 1_000_000) // slices + 1
-    for part in range(slices):
-        arrived = log.filter(F.floor(since / F.lit(width)) == part)
-        arrived.repartition(files).write.mode("append").parquet(f"{folder}/replay.parquet")
-    table = KeyedTable(f"{folder}/table", ["window_start", "PULocationID"], "window_start",
-                       "window_start timestamp, PULocationID int, num_trips bigint").create(spark)
-    stream_zone_counts(topic_stream(spark, folder, "replay", files), table, f"{folder}/checkpoint")
-    total = lambda counts, name: counts.groupBy("window_start").agg(F.sum("num_trips").alias(name))
-    sent = total(zone_window_counts(valid_rides(decode(log)), delay=None), "rides")
-    both = sent.join(total(table.read(spark), "rides_counted"), "window_start", "left").fillna(0, ["rides_counted"])
-    return both.withColumn("rides_dropped", F.col("rides") - F.col("rides_counted"))
-
-
-def late_ride_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Rides per 5-minute window counted by a live stream and dropped by its watermark."""
-    return late_rides(read_table(spark, tables, "ride_arrivals"), run_folder(spark, "late_rides"))
-
-
 def ride_publish(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish green trips as one JSON message per trip; the messages read back.
 

@@ -20,11 +20,13 @@ class KeyedTable:
     merge it had finished, so days half replaced by the crash are restored and
     no key is lost or doubled.  The next batch, which starts only after this
     one is committed, replaces the staged merge, so staging does not grow.
-    Keys may be null (null matches null).
+    Keys may be null (null matches null).  The columns in `adds` are added to
+    those of the row they replace.
     """
 
-    def __init__(self, path: str, keys: list[str], day_of: str, schema: str):
+    def __init__(self, path: str, keys: list[str], day_of: str, schema: str, adds: list[str] | None = None):
         self.path = path
+        self.adds = adds
         self.keys = keys
         self.day_of = day_of
         self.schema = schema + ", __day date"
@@ -65,11 +67,16 @@ class KeyedTable:
     def _merge(self, spark: SparkSession, rows: DataFrame, days: list, merged_path: str) -> None:
         """Write the touched days as they are after the batch."""
         current = spark.read.schema(self.schema).parquet(self.path).filter(F.col("__day").isin(days))
-        cond = None
-        for k in self.keys:
-            c = current[k].eqNullSafe(rows[k])
-            cond = c if cond is None else cond & c
-        current.join(rows, cond, "left_anti").unionByName(rows).write.mode("overwrite").parquet(merged_path)
+        if self.adds:
+            sums = [F.sum(c).alias(c) for c in self.adds]
+            merged = current.unionByName(rows).groupBy(*self.keys, "__day").agg(*sums)
+        else:
+            cond = None
+            for k in self.keys:
+                c = current[k].eqNullSafe(rows[k])
+                cond = c if cond is None else cond & c
+            merged = current.join(rows, cond, "left_anti").unionByName(rows)
+        merged.write.mode("overwrite").parquet(merged_path)
 
     def _swap(self, spark: SparkSession, merged_path: str) -> None:
         """Replace the touched days by their merged rows."""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "ride_messages", "trip_pages",
-    "product_feeds", "trip_csv_lines", "kb_documents", "kb_chunks", "kb_questions",
+    "product_feeds", "trip_csv_lines", "kb_documents", "kb_chunks", "kb_questions", "kb_judgements", "ride_arrivals",
 ]
 
 

@@ -130,6 +130,7 @@ def test_fetch_asks_again_and_misses_no_page(spark):
 
 
 def test_landed_text_keeps_white_space(spark, tmp_path):
-    rows = spark.createDataFrame([(" B1 ", "fhv_tripdata_2024-01.csv.gz")], "base string, source_file string")
+    values = [" B1 ", "two\nlines", 'one\r\n"two"\n\n', ""]
+    rows = spark.createDataFrame([(v, "x", "fhv_tripdata_2024-01.csv.gz") for v in values], "base string, other string, source_file string")
     land_raw(rows, str(tmp_path), "fhv")
-    assert spark.read.options(**AS_IS).csv(f"{tmp_path}/fhv").first()["base"] == " B1 "
+    assert sorted(r["base"] or "" for r in spark.read.options(**AS_IS).csv(f"{tmp_path}/fhv").collect()) == sorted(values)

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from cabwise.plans import analytics, csv_files, exports, fhv, landing, loading, products, quality, retrieval, trips
-from cabwise.streaming import jobs
+from cabwise.plans import analytics, csv_files, exports, fhv, landing, loading, products, quality, retrieval, traffic, trips
+from cabwise.streaming import jobs, late
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -61,6 +61,9 @@ CASES = [
     (jobs.hourly_tips, jobs.HOURLY_TIPS_SQL),
     (jobs.long_trip_running_count, jobs.LONG_TRIP_RUNNING_COUNT_SQL),
     (jobs.ride_archive, jobs.RIDE_ARCHIVE_SQL),
+    (late.late_rides, late.LATE_RIDES_SQL),
+    (traffic.trips_under_way, traffic.TRIPS_UNDER_WAY_SQL),
+    (retrieval.retrieval_quality, retrieval.RETRIEVAL_QUALITY_SQL),
 ]
 
 # Slow multi-step loads, compared on the small scale only.

@@ -13,7 +13,8 @@ from cabwise.session import run_folder
 from cabwise.sources.topic import topic_stream
 from cabwise.streaming import jobs
 from cabwise.streaming.decode import decode, encode, ride_struct, valid_rides
-from cabwise.streaming.jobs import FIVE_MINUTES_US, late_rides, stream_zone_counts, stream_zone_sessions, zone_window_counts
+from cabwise.streaming.jobs import FIVE_MINUTES_US, stream_zone_counts, stream_zone_sessions, zone_window_counts
+from cabwise.streaming.late import LateRides, late_ride_report, late_rides
 from cabwise.streaming.sinks import KeyedTable
 
 GOOD = {"PULocationID": 74, "DOLocationID": 29, "passenger_count": 1, "trip_distance": 1.5, "tip_amount": 0.0,
@@ -183,13 +184,36 @@ def _at(minute, arrival, offset, zone=1):
 TOPIC = "topic string, partition int, offset bigint, key binary, value string, broker_time timestamp"
 
 
-def test_late_rides_are_those_a_real_stream_drops(spark):
-    # Arrivals in slices {00:01, 00:04}, {00:20}, {00:21}, {00:02}: the last one's window has long closed.
-    log = spark.createDataFrame([_at(1, 0, 0), _at(4, 1, 1), _at(20, 11, 2), _at(21, 21, 3), _at(2, 39, 4)], TOPIC)
-    rows = late_rides(log, run_folder(spark, "test_late"), slices=4, files=1).collect()
-    got = {r["window_start"].minute: (r["rides"], r["rides_counted"], r["rides_dropped"]) for r in rows}
-    assert got == {0: (3, 2, 1), 20: (2, 2, 0)}
-    assert late_rides(log.limit(0), run_folder(spark, "test_late")).collect() == []
+def _arrivals(spark, folder, rows):
+    spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(f"{folder}/ride_arrivals.parquet")
+
+
+def test_late_rides_do_not_depend_on_batches(spark):
+    # Made up: the pickup minutes of ten rides; one arrives each minute from 01:00 on.
+    log = [_at(minute, i, i) for i, minute in enumerate([1, 4, 2, 5, 3, 6, 4, 20, 4, 21])]
+    expected = [(6, 0, 62 * 60.0), (8, 0, 64 * 60.0)]  # the first one just misses its window
+    for cuts in ([10], [6, 4], [2, 1, 5, 2]):
+        tables, state = run_folder(spark, "test_late"), run_folder(spark, "test_late_state")
+        start = 0
+        for size in cuts:
+            _arrivals(spark, tables, log[start : start + size])
+            start += size
+            rows = late_rides(spark, tables, state).collect()
+        assert sorted((r["offset"], r["window_start"].minute, r["delay_seconds"]) for r in rows) == expected
+    report = {r["window_start"].minute: tuple(r)[1:] for r in late_ride_report(spark, tables, state).collect()}
+    assert report == {0: (6, 4, 2), 5: (2, 2, 0), 20: (2, 2, 0)}
+
+
+def test_a_repeated_batch_counts_no_ride_twice(spark):
+    tables = LateRides(run_folder(spark, "test_late_repeat")).create(spark)
+    rides = lambda *rows: decode(spark.createDataFrame(rows, TOPIC), keep=("broker_time",))
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "made-up-stream")
+    tables.take(rides(_at(1, 0, 0), _at(20, 0, 1)), 0)
+    for _ in range(2):
+        tables.take(rides(_at(2, 30, 2), _at(22, 11, 3), _at(40, 45, 4)), 1)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert sorted(r["num_trips"] for r in tables.counts.read(spark).collect()) == [1, 1, 2]
+    assert [r["offset"] for r in tables.late.read(spark).collect()] == [2]
 
 
 def test_jobs_resume_from_their_folder(spark):
