@@ -2,8 +2,8 @@
 
 Old shard sizes and new capacities form a flow network in which bytes that stay
 cost nothing.  Its cheapest flow says how much each old shard hands to each new
-one.  Documents with equal texts move together.  Only affected shards are
-written again.
+one, and these transfers are then rounded to whole texts.  Documents with equal
+texts move together.  Only affected shards are written again.
 
 The driver sees sums alone: bytes for each old shard and slice of its texts,
 and the groups of equal texts that are large beside a shard, of which there can
@@ -100,6 +100,25 @@ def _slice(split: list[int]) -> Column:
     return F.pmod(own, F.lit(SLICES)).cast("int").alias("slice")
 
 
+def whole_units(flow: dict[tuple[int, int], int], units: dict[int, list[tuple[int, tuple]]], shards: int) -> dict[tuple, int]:
+    """New shard of every unit, so that each transfer of ``flow`` is met as closely as whole units allow.
+
+    ``units`` lists size and name of what each old shard holds.  The largest come
+    first, each where most is still to be sent.  What a new shard got too much or
+    too little from one old shard is made up for by the next ones.
+    """
+    homes, owed = {}, [0] * shards
+    for old, parts in units.items():
+        left = {j: sent + owed[j] for (i, j), sent in flow.items() if i == old}
+        for size, unit in sorted(parts, key=lambda p: (-p[0], p[1])):
+            home = max(left, key=lambda j: (left[j], j == old))
+            left[home] -= size
+            homes[unit] = home
+        for j, rest in left.items():
+            owed[j] = rest
+    return homes
+
+
 def plan_moves(docs: DataFrame, old_shards: int, shards: int) -> Plan:
     """Decide where the texts of each old shard go so that all new shards hold about as many bytes."""
     rows = _sized(docs, old_shards).select("doc_id", "size", "h1", "h2", "old")
@@ -108,40 +127,25 @@ def plan_moves(docs: DataFrame, old_shards: int, shards: int) -> Plan:
     texts = rows.groupBy("h1", "h2").agg(F.sum("size").alias("size"), F.min("old").alias("old"), F.count("*").alias("copies"))
     large = texts.where(F.col("size") * GRAIN > target).collect()
     split = [r.h1 for r in large if r.copies > 1 and r["size"] > target]  # fewer than `shards`
-    room, groups, moved = [target] * shards, {}, 0
-    for r in sorted(large, key=lambda r: (-r["size"], r.h1)):
-        if r.h1 in split:
-            continue
-        home = r.old if r.old < shards and room[r.old] >= r["size"] else max(range(shards), key=lambda j: room[j])
-        groups[r.h1, r.h2] = home
-        room[home] -= r["size"]
-        moved += r["size"] * (home != r.old)
-    whole = rows.sparkSession.createDataFrame(list(groups) or [(0, 0)], "h1 long, h2 long").limit(len(groups))
-    small = rows.join(F.broadcast(whole), ["h1", "h2"], "left_anti").select("old", _slice(split), "size")
-    sizes = {(r[0], r[1]): r[2] for r in small.groupBy("old", "slice").agg(F.sum("size")).collect()}
-
-    supply = [sum(sizes.get((i, s), 0) for s in range(SLICES)) for i in range(old_shards)]
-    room = [max(0, r) for r in room]
-    short = max(0, sum(supply) - sum(room))
-    room = [r + -(-short // shards) for r in room]
-    flow = cheapest_flow(supply, room, lambda i, j: int(i != j))
-    slices, affected = {}, {h for (h1, _), h in groups.items() if h1 % old_shards != h}
-    for i in range(old_shards):
-        parts = sorted(((j != i, j, sent) for (a, j), sent in flow.items() if a == i))
-        done, at = 0, 0
-        bound = parts[0][2] if parts else 0
-        for s in range(SLICES):
-            size = sizes.get((i, s), 0)
-            while at + 1 < len(parts) and done + size / 2 > bound:
-                at += 1
-                bound += parts[at][2]
-            slices[i, s] = parts[at][1] if parts else min(i, shards - 1)
-            done += size
-            if size and slices[i, s] != i:
-                moved += size
-                affected |= {i, slices[i, s]} & set(range(shards))
-    affected |= {h1 % old_shards for (h1, _), h in groups.items() if h1 % old_shards != h} & set(range(shards))
-    return Plan(slices, groups, split, affected, moved, max(target, 1))
+    large = [r for r in large if r.h1 not in split]
+    alone = rows.sparkSession.createDataFrame([(r.h1, r.h2) for r in large], "h1 long, h2 long")
+    small = rows.join(F.broadcast(alone), ["h1", "h2"], "left_anti").groupBy("old", _slice(split)).agg(F.sum("size").alias("size"))
+
+    units: dict[int, list[tuple[int, tuple]]] = {i: [] for i in range(old_shards)}
+    for r in large:
+        units[r.old].append((r["size"], ("text", r.h1, r.h2)))
+    for r in small.collect():
+        units[r.old].append((r["size"], ("slice", r.old, r.slice)))
+    supply = [sum(size for size, _ in parts) for parts in units.values()]
+    homes = whole_units(cheapest_flow(supply, [target] * shards, lambda i, j: int(i != j)), units, shards)
+
+    moves = [(i, homes[unit], size) for i, parts in units.items() for size, unit in parts if homes[unit] != i]
+    return Plan(
+        slices={unit[1:]: home for unit, home in homes.items() if unit[0] == "slice"},
+        groups={unit[1:]: home for unit, home in homes.items() if unit[0] == "text"},
+        split=split, affected={shard for i, j, _ in moves for shard in (i, j) if shard < shards},
+        moved_bytes=sum(size for *_, size in moves), shard_bytes=max(target, 1),
+    )
 
 
 def place(docs: DataFrame, plan: Plan, old_shards: int) -> DataFrame:
@@ -156,7 +160,7 @@ def place(docs: DataFrame, plan: Plan, old_shards: int) -> DataFrame:
     blocks = -(-plan.shard_bytes // FILE_BYTES)
     rows = (
         _sized(docs, old_shards).withColumn("slice", _slice(plan.split))
-        .join(F.broadcast(slices), ["old", "slice"]).join(F.broadcast(groups), ["h1", "h2"], "left")
+        .join(F.broadcast(slices), ["old", "slice"], "left").join(F.broadcast(groups), ["h1", "h2"], "left")
         .select(
             "row", "doc_id", "h1", "h2", F.coalesce("by_group", "by_slice").alias("shard"),
             F.pmod(F.xxhash64("doc_id", "h2"), F.lit(blocks)).alias("block"),

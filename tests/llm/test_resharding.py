@@ -28,6 +28,16 @@ def test_flow_matches_brute_force(supply, room):
     assert sum(cost(i, j) * n for (i, j), n in flow.items()) == least
 
 
+def test_transfers_are_met_by_whole_texts(spark):
+    """Few texts, each of them large beside a shard: what moves is what the flow sends, to within a text."""
+    docs = documents(spark, [prose(i, 20 + i % 50) for i in range(900)])
+    plan = plan_moves(docs, 3, 5)
+    sizes = docs.groupBy(F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(3)).alias("old")).agg(F.sum(F.octet_length("text") + 16)).collect()
+    flow = cheapest_flow([r[1] for r in sorted(sizes)], [plan.shard_bytes] * 5, lambda i, j: int(i != j))
+    assert abs(plan.moved_bytes - sum(n for (i, j), n in flow.items() if i != j)) < 1000
+    assert len(plan.groups) > 800 and plan.moved_bytes > plan.shard_bytes
+
+
 def test_documents_are_spread_evenly_and_once(spark, scratch):
     texts = [prose(i, 20 + i % 50) for i in range(900)] + [None, ""] + [prose(1, 40)] * 200
     rows = reshard(documents(spark, texts, extra="shard"), 3, 5, f"{scratch}/shards").collect()
