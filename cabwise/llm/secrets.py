@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from functools import lru_cache
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ PART = re.compile(rf"{UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "random")
 CHARS_PER_TOKEN = 2.0
+CORE = 8
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -55,9 +57,15 @@ def few_characters(run: str, words: tiktoken.Encoding) -> bool:
 
 
 def looks_random(run: str, words: tiktoken.Encoding) -> bool:
-    """Whether a run is long enough for a key and has few characters for each token."""
+    """Whether a run is long enough for a key and has few characters for each token.
+
+    So must one of its parts of CORE characters or more: versions, book numbers and
+    moves of a game are made of short parts alone.
+    """
     plain = run.strip("=-_/+")
-    return len(plain) >= 20 and few_characters(plain, words)
+    if len(plain) < 20 or not few_characters(plain, words):
+        return False
+    return any(len(part) >= CORE and few_characters(part, words) for part in PART.findall(plain))
 
 
 def random_parts(text: str, parts: list[tuple[int, int]], words: tiktoken.Encoding) -> list[tuple[int, int]]:
@@ -88,11 +96,15 @@ def find_secrets(text: str | None, words: tiktoken.Encoding) -> list[tuple[str,
     for start, end in runs:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text, start, end) if m.end() - m.start() >= 20]
         spans += [("hex", *m.span()) for m in HEX.finditer(text, start, end) if m.end() - m.start() >= 24]
-    known = list(spans)
+    starts, reach = [], []  # of the known spans, and how far those up to each one reach
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        starts.append(start)
+        reach.append(max(end, reach[-1] if reach else 0))
 
     def apart(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
         inside_word = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
-        return not inside_word and not any(a < end and start < b for _, a, b in known)
+        return not inside_word and not (before and reach[before - 1] > start)
 
     for start, end in runs:
         if apart(start, end) and looks_random(text[start:end], words):

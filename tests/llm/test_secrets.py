@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import string
+import time
 
 from cabwise.llm.secrets import encoding, find_secrets, redact, redacted, secret_spans, vocabulary
 
@@ -47,6 +49,42 @@ def test_random_strings_inside_paths(spark):
     assert all(kinds(spark, f"see {path}{p} here") == [] for p in plain)
 
 
+def test_ordinary_strings_of_short_parts(spark):
+    plain = ["ISBN-13-978-0-306-40615-7", "x86_64-pc-linux-gnu-gcc-4-8-5", "kubernetes-v1-28-3-rc1-amd64-k8s",
+             "e4-e5-Nf3-Nc6-Bb5-a6-Ba4-Nf6-O-O-Be7-Re1-b5", "eth0/10-0-0-1/up/24h/7d/3-2-1", "f1/f2/f3/g4/h5/k6/l7/m8/n9"]
+    assert all(kinds(spark, f"see {p} here") == [] for p in plain)
+
+
+def test_many_digests_take_time_in_proportion(spark):
+    words = encoding(vocabulary(spark))
+    line = "x" + hashlib.sha256(b"x").hexdigest() + "/ok\n"
+
+    def seconds(lines):
+        start = time.process_time()
+        assert len(find_secrets(line * lines, words)) == lines
+        return time.process_time() - start
+
+    assert seconds(32_000) < 16 * max(seconds(4_000), 0.05)
+
+
+def test_base_spans_match_plain_searches(spark):
+    """Random text over the characters that the forms are made of; equal to one search for each form."""
+    draw, words = random.Random(6), encoding(vocabulary(spark))
+    pieces = ["token", "Secret", "api_key", "AKIA", "=", ":", " ", '"', "'", "AB12CD34", "0123abcd", "deadbeef", "/", "-", "_", "é", "\n", "z"]
+    forms = [
+        ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
+        ("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), ("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    ]
+    some = 0
+    for _ in range(5000):
+        text = "".join(draw.choices(pieces, k=draw.randrange(30)))
+        plain = [(kind, *m.span()) for kind, form, fits in forms for m in re.finditer(form, text) if fits(m)]
+        found = [s for s in find_secrets(text, words) if s[0] != "random"]
+        assert found == sorted(plain, key=lambda s: (s[1], ["assign", "access", "hex"].index(s[0])))
+        some += len(plain)
+    assert some > 500
+
+
 def test_redaction_and_odd_rows(spark):
     assert redact("a bcd e", [("x", 2, 4), ("y", 3, 5)], "*") == "a * e"
     texts = [None, "", "clean", "password = hunter2222 end", prose(1, 50_000) + " token=abcdefgh"]
