@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from cabwise.session import read_table
 
+GPL_NOTICE = "you can redistribute it and/or modify it under the terms of the GNU General Public License version {} as published by the Free Software Foundation"
 #: Identifier and wording of the known sentences; case, punctuation and line breaks don't matter.
 SENTENCES = {
-    "mit-named": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "SPDX-License-Identifier: MIT"],
-    "apache-named": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
+    "mit-named": ["MIT License", "The MIT License (MIT)", "Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "SPDX-License-Identifier: MIT"],
+    "apache-named": ["Apache License Version 2.0, January 2004", "Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
     "apache-grant": ['Licensed under the Apache License, Version 2.0 (the "License")'],
     "apache-condition": ["you may not use this file except in compliance with the License"],
-    "gpl2-named": ["GNU General Public License Version 2, June 1991", "This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"],
-    "gpl3-named": ["GNU General Public License Version 3, 29 June 2007", "This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "gpl2-named": [GPL_NOTICE.format(2), "GNU General Public License Version 2, June 1991", "This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "gpl3-named": [GPL_NOTICE.format(3), "GNU General Public License Version 3, 29 June 2007", "This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "by-named": ["Licensed under CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0"],
     "by-sa-named": ["Licensed under CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "by-nc-named": ["Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"],
@@ -40,12 +41,16 @@ SENTENCES = {
     **{f"version-{v}": [f"{e}version {v} of the License{l}" for e, l in (("", ""), ("either ", ", or (at your option) any later version"), ("either ", ", or any later version"))] for v in ("2", "2.1", "3")},
     "mit-grant": ['Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions'],
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
-    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "isc-grant": [f"Permission to use, copy, modify, {a} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies" for a in ("and/or", "and")],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
-    "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
 }
+#: The sentence on endorsement names its own licensor, and "Example Inc." may cut it in two.
+ENDORSE = (
+    r"^(?:neither the |nor the |the )names? of .*may (?:not )?be used to endorse or promote products derived from this software"
+    r" without specific prior written permission$"
+)
 
 #: Licence and the identifiers that spell it, most specific first.
 RULES = [
@@ -101,11 +106,11 @@ NAMES = {
 }
 #: A statement's subject and verb, the licence, and where to read it.
 STATEMENT = (
-    r"^(?:(?:this|the|all|our|these) (?:[\p{L}\p{N}]+ ){1,4}?(?:is|are) |it is )?(?:free software )?(?:licensed|released|distributed|available|made available|published|provided)"
+    r"^(?:(?:this|the|all|our|these) (?:[\p{L}\p{N}]+ ){1,4}?(?:is|are|was|were|has been|have been) |it is )?(?:free software |dual )?(?:licensed|released|distributed|available|made available|published|provided)"
     r" under (?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?(.+?)"
-    r"(?: (?:or|and) (?:at your option )?(?:any )?(?:later|newer)(?: version)?| only)?(?: (?:see|as found|which|a copy|for|found in|in the) .*)?$"
+    r"(?: (?:or|and) (?:at your option )?(?:any )?(?:later|newer)(?: version)?| only| at your option)?(?: (?:see|as found|which|a copy|for|found in|in the) .*)?$"
 )
-FILLER = r"\b(?:licen[sc]e|version|the|v(?=\d))\b ?|\bv(?=\d)"
+FILLER = r"\b(?:either of|either|both|licen[sc]es?|version|the|v(?=\d))\b ?|\bv(?=\d)"
 #: The notice by which an author, named in between, gives a work to the public.
 WAIVER = r"^to the extent possible under law .+ waived all copyright and related or neighbou?ring rights to "
 
@@ -125,10 +130,13 @@ def normalised(sentence: Column) -> Column:
 
 
 def stated(words: Column) -> Column:
-    """Identifier of the licence that a normalised sentence names in usual words, or null."""
+    """Identifiers of the licences that a normalised sentence names in usual words, or null."""
     names = F.create_map(*(F.lit(part) for name, spelled in NAMES.items() for n in spelled for part in (n, name)))
-    name = F.trim(F.regexp_replace(F.regexp_extract(words, STATEMENT, 1), FILLER, ""))
-    return F.when(F.contains(words, F.lit("under ")), F.when(F.rlike(words, F.lit(WAIVER)), "cc0-named").otherwise(F.try_element_at(names, name)))
+    listed = F.split(F.regexp_replace(F.regexp_extract(words, STATEMENT, 1), FILLER, ""), " (?:or|and) ")
+    found = F.transform(listed, lambda name: F.try_element_at(names, F.trim(name)))
+    usual = F.when(F.rlike(words, F.lit(WAIVER)), F.array(F.lit("cc0-named"))).when(F.forall(found, lambda i: i.isNotNull()), found)
+    endorses = F.contains(words, F.lit("endorse")) & F.rlike(words, F.lit(ENDORSE))
+    return F.when(endorses, F.array(F.lit("bsd-endorse"))).when(F.contains(words, F.lit("under ")), usual)
 
 
 def sentence_ids(text: Column | str, sentences: dict[str, list[str]] = SENTENCES) -> Column:
@@ -138,7 +146,7 @@ def sentence_ids(text: Column | str, sentences: dict[str, list[str]] = SENTENCES
     lines, such as headings or table rows, have no end mark.
     """
     known = F.create_map(*(
-        part for name, wordings in sentences.items() for w in wordings for part in (normalised(F.lit(w)), F.lit(name))
+        part for name, wordings in sentences.items() for w in wordings for part in (normalised(F.lit(w)), F.array(F.lit(name)))
     ))
     text = F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit(""))
     apart = F.regexp_replace(F.regexp_replace(text, SPDX_JOIN, "\n\nSPDX-License-Identifier: "), SPDX, "\n\nSPDX-License-Identifier $1\n\n")
@@ -147,7 +155,7 @@ def sentence_ids(text: Column | str, sentences: dict[str, list[str]] = SENTENCES
     words = F.transform(pieces, lambda s: F.struct(
         normalised(s).alias("all"), F.when(F.contains(s, F.lit("\n")), normalised(F.substring_index(s, "\n", -1))).alias("last")
     ))
-    return F.array_compact(F.transform(words, lambda w: F.coalesce(known_as(w["all"]), known_as(w["last"]))))
+    return F.flatten(F.array_compact(F.transform(words, lambda w: F.coalesce(known_as(w["all"]), known_as(w["last"])))))
 
 
 def match_rules(ids: Column, rules: list[tuple[str, list[str]]] = RULES) -> Column:

@@ -8,13 +8,18 @@ from .helpers import documents, prose
 
 BSD2 = "{}:\n\n1. {}.\n\n2. {}.".format(*(SENTENCES[i][0] for i in ("bsd-grant", "bsd-source", "bsd-binary")))
 
+ENDORSE = (
+    "Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this\n"
+    "software without specific prior written permission"
+)
+
 
 def found(spark, texts, extra=""):
     return {r.doc_id: (r.licences, r.unmatched) for r in scan_licences(documents(spark, texts, extra)).collect()}
 
 
 def test_rules_match_in_order(spark):
-    three = BSD2 + "\n\n3. " + SENTENCES["bsd-endorse"][0] + "."
+    three = BSD2 + "\n\n3. " + ENDORSE.format("the copyright holder") + "."
     mit = SENTENCES["mit-grant"][0].replace(", ", ",\n") + ":\n\n" + SENTENCES["mit-notice"][0].upper() + "."
     texts = [BSD2, three, mit, "No end mark |\nReleased under the MIT License.\nMore", BSD2 + "\n" + mit, SENTENCES["bsd-source"][0] + "."]
     assert found(spark, texts) == {
@@ -54,6 +59,24 @@ def test_standard_notices_and_usual_wordings(spark):
     assert licences == [[name] if name else [] for name in cases.values()]
 
 
+def test_licensors_pairs_and_headings(spark):
+    isc = SENTENCES["isc-grant"][0].replace("and/or", "and")
+    cases = {
+        BSD2 + "\n\n3. " + ENDORSE.format("Example Inc.") + ".": ["BSD-3-Clause"],
+        BSD2 + "\n\n3. " + ENDORSE.format("the University of Example") + ".": ["BSD-3-Clause"],
+        BSD2 + "\n\n3. The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.": ["BSD-3-Clause"],
+        isc + ".": ["ISC"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "This crate is dual-licensed under the MIT and Apache 2.0 licenses.": ["Apache-2.0", "MIT"],
+        "The tool was released under the MIT license.": ["MIT"],
+        "# MIT License\n\nCopyright (c) 2020 Nobody": ["MIT"],
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.": ["GPL-2.0"],
+        "It was sold under the bridge or the MIT license.": [],
+        "You may use the name of the author to endorse a candidate.": [],
+    }
+    assert [sorted(f[0]) for _, f in sorted(found(spark, list(cases)).items())] == list(cases.values())
+
+
 def test_odd_rows(spark):
     long = prose(1, 50_000) + ". Licensed under CC BY 4.0. Licensed under CC BY 4.0."
     texts = [None, "", "a license to sing", long]
