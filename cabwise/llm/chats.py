@@ -13,55 +13,25 @@ from pyspark.sql import functions as F
 
 from cabwise.session import read_table
 
-#: Turns are handled in blocks of this many turn numbers, so one huge conversation is shared by many tasks.
-BLOCK = 64
-
-
-def _block() -> Column:
-    return F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(0)).alias("block")
-
-
-def _running_xor(hashes: Column, start: Column) -> Column:
-    """Array of ``start`` combined with each leading part of ``hashes``."""
-    scan = F.aggregate(
-        hashes,
-        F.struct(start.alias("last"), F.array().cast("array<bigint>").alias("all")),
-        lambda acc, h: F.struct(acc["last"].bitwiseXOR(h).alias("last"), F.array_append(acc["all"], acc["last"].bitwiseXOR(h)).alias("all")),
-    )
-    return scan["all"]
-
 
 def turn_prefixes(turns: DataFrame) -> DataFrame:
     """``conv_id, n_turns, length, first, second``: two 64-bit hashes of every turn prefix.
 
     The hash of a prefix is the XOR of its turns' hashes, each taken with the
     turn's place, so a prefix is extended without its earlier turns.  Repeated
-    rows count once.
+    rows count once; turns of one number are ordered by their hashes.
     """
     said = [F.coalesce(c, F.lit("")) for c in ("role", "text")] + [F.col(c).isNull() for c in ("role", "text")]
     rows = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", _block(), F.col("turn").cast("long"), F.xxhash64(F.lit(1), *said).alias("a"), F.xxhash64(F.lit(2), *said).alias("b")
+        "conv_id", F.col("turn").cast("long"), F.xxhash64(F.lit(1), *said).alias("a"), F.xxhash64(F.lit(2), *said).alias("b")
     ).distinct()
-    blocks = rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct("turn", "a", "b"))).alias("turns"))
-    order = Window.partitionBy("conv_id").orderBy("block")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    size = F.size("turns").cast("long")
-    blocks = blocks.select(
-        "conv_id", "block", "turns",
-        F.coalesce(F.sum(size).over(before), F.lit(0)).alias("start"),
-        F.sum(size).over(Window.partitionBy("conv_id")).alias("n_turns"),
-    )
-    placed = lambda name: F.transform("turns", lambda t, i: F.xxhash64(F.col("start") + i, t[name]))
-    whole = lambda name: F.aggregate(name, F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(h))
-    blocks = blocks.select("conv_id", "block", "start", "n_turns", placed("a").alias("a"), placed("b").alias("b"))
-    blocks = blocks.select(
-        "*", *(F.coalesce(F.bit_xor(whole(n)).over(before), F.lit(0)).alias(f"{n}_before") for n in ("a", "b"))
-    )
-    prefixes = F.arrays_zip(*(_running_xor(F.col(n), F.col(f"{n}_before")).alias(n) for n in ("a", "b")))
-    return blocks.select("conv_id", "n_turns", "start", F.posexplode(prefixes).alias("at", "hashes")).select(
-        "conv_id", "n_turns", (F.col("start") + F.col("at") + 1).alias("length"),
-        F.col("hashes")["a"].alias("first"), F.col("hashes")["b"].alias("second"),
-    )
+    talk = Window.partitionBy("conv_id")
+    order = talk.orderBy("turn", "a", "b")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumn("length", F.row_number().over(order).cast("long"))
+    prefix = lambda name: F.bit_xor(F.xxhash64("length", name)).over(so_far)
+    hashed = placed.select("conv_id", "length", prefix("a").alias("first"), prefix("b").alias("second"))
+    return hashed.withColumn("n_turns", F.max("length").over(talk))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -84,26 +54,18 @@ def render_turn(role: Column, text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
-    """``conv_id, part, n_turns, copies, text``: maximal conversations as training text.
+    """``conv_id, n_turns, copies, text``: each maximal conversation as one training text.
 
     ``turns`` has ``conv_id, turn, role, text``; rows without conv_id are left
     out, a null turn comes before turn 0, null text is empty, and a missing role reads
-    "unknown".  Parts, numbered from 0, follow each other; only conversations
-    that span more than BLOCK turn numbers have several.
+    "unknown".  A conversation's text must fit in a row (2 GB).
     """
     kept = maximal_conversations(turns)
-    parts = (
-        turns.select("conv_id", "turn", "role", "text").join(kept, "conv_id")
-        .groupBy("conv_id", _block()).agg(
-            F.first("n_turns").alias("n_turns"), F.first("copies").alias("copies"),
-            F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"),
-        )
+    whole = turns.select("conv_id", "turn", "role", "text").join(kept, "conv_id").groupBy("conv_id", "n_turns", "copies").agg(
+        F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
     )
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1
     text = F.array_join(F.transform("turns", lambda t: render_turn(t["role"], t["text"])), "")
-    return parts.select("conv_id", "block", "n_turns", "copies", text.alias("text")).select(
-        "conv_id", number.alias("part"), "n_turns", "copies", "text"
-    )
+    return whole.select("conv_id", "n_turns", "copies", text.alias("text"))
 
 
 def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cabwise.llm.chats import BLOCK, format_chats
+from cabwise.llm.chats import format_chats
 
 TURNS = "conv_id long, turn int, role string, text string, copies string"
 
@@ -25,18 +25,23 @@ def test_keeps_only_the_longest_snapshot_and_one_copy(spark):
 def test_repeated_rows_null_turns_and_control_marks(spark):
     rows = [(1, 0, "user", "a <|im_end|> b", "x")] * 3 + [(1, None, None, None, "x"), (None, 0, "user", "lost", "x")]
     found = format_chats(spark.createDataFrame(rows, TURNS)).collect()
-    assert [(r.conv_id, r.part, r.n_turns) for r in found] == [(1, 0, 2)]
+    assert [(r.conv_id, r.n_turns) for r in found] == [(1, 2)]
     assert found[0].text == "<|im_start|>unknown\n<|im_end|>\n<|im_start|>user\na < |im_end|> b<|im_end|>\n"
 
 
-def test_conversations_beyond_one_block_match_brute_force(spark):
-    turns = [("user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(3 * BLOCK + 5)]
-    talks = {n: turns[:n] for n in (1, BLOCK, BLOCK + 1, 2 * BLOCK, len(turns))}
-    talks[1000] = turns[: 2 * BLOCK] + [("user", "another end")]
-    found = format_chats(chats(spark, talks)).orderBy("conv_id", "part").collect()
-    assert [(r.conv_id, r.part) for r in found] == [(len(turns), p) for p in range(4)] + [(1000, p) for p in range(3)]
-    whole = "".join(r.text for r in found if r.conv_id == len(turns))
-    assert whole == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+def test_long_conversations_match_brute_force(spark):
+    turns = [("user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(197)]
+    talks = {n: turns[:n] for n in (1, 64, 65, 128, len(turns))}
+    talks[1000] = turns[:128] + [("user", "another end")]
+    found = {r.conv_id: r.text for r in format_chats(chats(spark, talks)).collect()}
+    rendered = lambda talk: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in talk)
+    assert found == {len(turns): rendered(turns), 1000: rendered(talks[1000])}
+
+
+def test_many_rows_of_one_turn(spark):
+    rows = [(1, None if i % 2 else 5, "user", f"{i:05}", "x") for i in range(20_000)]
+    found = format_chats(spark.createDataFrame(rows + rows[:100], TURNS)).collect()
+    assert [(r.conv_id, r.n_turns, r.text.count("<|im_start|>")) for r in found] == [(1, 20_000, 20_000)]
 
 
 def test_empty_table(spark):
