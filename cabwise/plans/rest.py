@@ -15,7 +15,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,7 @@ class LoadResult:
     tables: dict[str, str]
     schema_version: int
     schemas: dict[str, T.StructType]
+    rows: dict[str, int]
 
 
 def land_records(responses: DataFrame, raw_path: str) -> None:
@@ -142,7 +143,7 @@ def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str)
     history = _read_or_empty(spark, f"{root}/{LOADS}", LOADS_SCHEMA)
     past = history.filter(F.col("schema").isNotNull()).orderBy(F.col("inserted_at").desc()).first()
     version, doc = (past["schema_version"] if past else 0), None
-    status, rows, paths, schemas = "failed", 0, {}, {}
+    status, paths, schemas, rows = "failed", {}, {}, {}
     try:
         pages_path = f"{root}/raw_pages/{load_id}"
         responses.write.mode("overwrite").parquet(pages_path)
@@ -153,9 +154,11 @@ def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str)
         for name, df in tables.items():
             path = f"{root}/{name}"
             # Each load owns its partition: a rerun of the same load replaces it.
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_load_id").parquet(path)
-            paths[name], schemas[name] = path, df.schema
-        rows = sum(spark.read.parquet(p).filter(F.col("_load_id") == F.lit(load_id)).count() for p in paths.values())
+            written = Observation()  # counts the rows on their way into the table
+            df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("_load_id").parquet(path)
+            paths[name], schemas[name], rows[name] = path, df.schema, written.get.get("rows", 0)
         doc = _schema_doc(tables)
         if not past or _columns(doc).items() - _columns(past["schema"]).items():
             version += 1
@@ -169,9 +172,9 @@ def run_load(spark: SparkSession, responses: DataFrame, root: str, load_id: str)
         status = "loaded"
     finally:
         spark.createDataFrame(
-            [(load_id, status, len(paths), rows, version, doc, dt.datetime.now(dt.timezone.utc))], LOADS_SCHEMA
+            [(load_id, status, len(paths), sum(rows.values()) if status == "loaded" else 0, version, doc, dt.datetime.now(dt.timezone.utc))], LOADS_SCHEMA
         ).write.mode("append").parquet(f"{root}/{LOADS}")
-    return LoadResult(load_id, paths, version, schemas)
+    return LoadResult(load_id, paths, version, schemas, rows)
 
 
 def fetch_and_load(
@@ -219,18 +222,9 @@ def rest_nested_children(spark: SparkSession, tables: str, load_id: str = "load-
 
 
 def row_metrics(spark: SparkSession, result: LoadResult, names: list[str]) -> DataFrame:
-    """Rows per data table of one load; metadata tables are not listed."""
-    parts = []
-    for name in names:
-        if name in result.tables:
-            counted = read_table_of_load(spark, result, name).agg(F.count(F.lit(1)).alias("items_count"))
-        else:
-            counted = spark.createDataFrame([(0,)], "items_count bigint")
-        parts.append(counted.select(F.lit(result.load_id).alias("load_id"), F.lit(name).alias("table_name"), "items_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows that one load wrote into each of its data tables, as counted by the writes."""
+    rows = [(result.load_id, name, result.rows.get(name, 0)) for name in names]
+    return spark.createDataFrame(rows, "load_id string, table_name string, items_count bigint")
 
 
 def load_row_metrics(spark: SparkSession, tables: str, load_id: str = "load-0001") -> DataFrame:

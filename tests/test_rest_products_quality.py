@@ -10,7 +10,7 @@ import pytest
 from cabwise.operators.nesting import snake_case
 from cabwise.operators.quality import Check, offending_rows, run_checks
 from cabwise.plans.products import brand_prices, current_catalog, project_fields, unnest_products
-from cabwise.plans.rest import STATE, read_table_of_load, run_load, trip_summary
+from cabwise.plans.rest import STATE, read_table_of_load, row_metrics, run_load, trip_summary
 from cabwise.session import run_folder
 from cabwise.sources.rest import RESPONSE_SCHEMA, pages_to_load
 
@@ -52,6 +52,9 @@ def test_normalize_children_and_row_ids(spark):
     assert sorted(r["_list_idx"] for r in child.collect()) == [0, 0, 1, 1]
     again = run_load(spark, _responses(spark, [("r", 1, 200, T0, body)]), root, "load-b")
     assert again.schema_version == result.schema_version
+    counted = {r["table_name"]: r["items_count"] for r in row_metrics(spark, again, [*again.tables, "no_such_table"]).collect()}
+    assert counted == {"yellow_trips": 4, "yellow_trips__fare_adjustments": 4, "no_such_table": 0}
+    assert row_metrics(spark, run_load(spark, _responses(spark, [("r", 1, 200, T0, "[]")]), root, "load-c"), ["yellow_trips"]).first()["items_count"] == 0
 
 
 def test_later_loads_keep_new_columns_and_the_page_where_fetching_ended(spark):
