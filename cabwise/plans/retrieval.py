@@ -76,48 +76,60 @@ def _usable(vec) -> F.Column:
     return vec.isNotNull() & F.exists(vec, lambda x: x != F.lit(0.0))
 
 
-def _blocks(rows: DataFrame, ids: list[str], name: str, size: int) -> DataFrame:
-    """Rows packed into blocks of at most `size`: one array for each id column and one flat array of unit vectors."""
+def _blocks(rows: DataFrame, ids: list[str], name: str, size: int) -> tuple[DataFrame, int]:
+    """Rows with usable vectors, dealt by hash into blocks of about `size`, and the number of blocks."""
+    n = max(1, -(-rows.count() // size))
+    usable = rows.filter(_usable(F.col("embedding"))).select(*ids, "embedding")
+    return usable.withColumn(name, F.pmod(F.xxhash64(*ids, "embedding"), F.lit(n)).cast("int")), n
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                part = batch.slice(start, size)
-                vectors = np.stack([np.asarray(v, np.float64) for v in part.column(len(ids)).to_pylist()])
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                yield pa.RecordBatch.from_pydict(
-                    {f"{name}_{c}": [part.column(i).to_pylist()] for i, c in enumerate(ids)} | {f"{name}_vectors": [vectors.ravel()]}
-                )
 
-    schema = ", ".join(f"{name}_{c} array<bigint>" for c in ids) + f", {name}_vectors array<double>"
-    return rows.filter(_usable(F.col("embedding"))).select(*ids, "embedding").mapInArrow(pack, schema)
+def _unit_vectors(rows: pa.Table) -> np.ndarray:
+    vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    vectors = vectors.reshape(rows.num_rows, -1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors
 
 
-def top_k_similar(questions: DataFrame, chunks: DataFrame, k: int = 3, block: int = 1024) -> DataFrame:
+def top_k_similar(questions: DataFrame, chunks: DataFrame, k: int = 3, block: int = 16384) -> DataFrame:
     """Exact top-k chunks per question by cosine similarity.
 
-    Questions and chunks are packed into blocks of at most `block` rows.  Every
-    question block meets every chunk block in a task, which holds just these
-    two and keeps the k best of each question (ties to the smaller vec_id), so
-    no (question, chunk) pair is ever a row.  Undefined scores rank last.
+    Questions and chunks are dealt into blocks of about `block` rows.  Every
+    question block meets every chunk block in a group of its own, which keeps
+    the k best of each question (ties to the smaller vec_id), so no (question,
+    chunk) pair is ever a row and a task's memory depends on `block` alone.
+    Undefined scores rank last.
     """
-    pairs = _blocks(questions, ["question_id"], "q", block).crossJoin(_blocks(chunks, ["vec_id", "doc_id"], "c", block))
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                questions, q, vec_ids, doc_ids, c = (np.asarray(column[row].values) for column in batch.columns)
-                scores = q.reshape(len(questions), -1) @ c.reshape(len(vec_ids), -1).T
-                ranked = np.where(np.isnan(scores), -np.inf, scores)
-                by_id = np.argsort(vec_ids, kind="stable")
-                first = by_id[np.argsort(-ranked[:, by_id], axis=1, kind="stable")[:, :k]]
-                found = questions.repeat(first.shape[1]), vec_ids[first].ravel(), doc_ids[first].ravel()
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, found), pa.array(np.take_along_axis(scores, first, axis=1).ravel())],
-                    ["question_id", "vec_id", "doc_id", "score"],
-                )
-
-    results = pairs.mapInArrow(best, "question_id bigint, vec_id bigint, doc_id bigint, score double")
+    q_rows, q_blocks = _blocks(questions, ["question_id"], "q_block", block)
+    c_rows, c_blocks = _blocks(chunks, ["vec_id", "doc_id"], "c_block", block)
+    q_rows = q_rows.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
+    c_rows = c_rows.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
+    schema = pa.schema([("question_id", pa.int64()), ("vec_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
+
+    def best(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        if not asked.num_rows or not stored.num_rows:
+            return schema.empty_table()
+        stored = stored.sort_by("vec_id")  # the first of equal scores is then the smallest vec_id
+        by_dimension = _unit_vectors(stored).T
+        undefined, taken = -2.0, -3.0  # below every cosine
+        found = []
+        for start in range(0, asked.num_rows, 32):
+            scores = _unit_vectors(asked.slice(start, 32)) @ by_dimension
+            scores[np.isnan(scores)] = undefined
+            row = np.arange(len(scores))
+            for _ in range(min(k, stored.num_rows)):
+                column = scores.argmax(axis=1)
+                found.append((start + row, column, scores[row, column]))
+                scores[row, column] = taken
+        row, column, score = map(np.concatenate, zip(*found))
+        score[score == undefined] = np.nan
+        return pa.Table.from_arrays(
+            [asked["question_id"].take(row), stored["vec_id"].take(column), stored["doc_id"].take(column), pa.array(score)], schema=schema
+        )
+
+    keys = ["q_block", "c_block"]
+    results = q_rows.groupBy(*keys).cogroup(c_rows.groupBy(*keys)).applyInArrow(
+        best, "question_id bigint, vec_id bigint, doc_id bigint, score double"
+    )
     order = [F.isnan("score").asc(), F.col("score").desc(), F.col("vec_id").asc()]
     ranked = top_per_group(results, ["question_id"], order, k, rank_col="rank")
     return ranked.select("question_id", F.col("rank").cast("int").alias("rank"), "vec_id", "doc_id", "score")
@@ -190,16 +202,16 @@ def prompts(question_contexts_df: DataFrame, questions: DataFrame) -> DataFrame:
 def answer(prompts_df: DataFrame, model: ChatFn, batch: int = 32) -> DataFrame:
     """Call the chat model on prompts in batches inside tasks; adds `answer`."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in prompts_df.schema.fields) + ", answer string"
+    names = [*prompts_df.columns, "answer"]
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = frame["prompt"].tolist()
-            replies: list[str] = []
-            for i in range(0, len(texts), batch):
-                replies.extend(model(texts[i:i + batch]))
-            yield frame.assign(answer=replies)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for i in range(0, rows.num_rows, batch):
+                asked = rows.slice(i, batch)
+                replies = model(asked.column("prompt").to_pylist())
+                yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(replies, pa.string())], names)
 
-    return prompts_df.mapInPandas(run, schema)
+    return prompts_df.mapInArrow(run, schema)
 
 
 # Reference SQL (DuckDB) for the deterministic retrieval queries.

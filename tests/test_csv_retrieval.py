@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -94,6 +95,15 @@ def test_top_k_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_search_runs_one_python_step_on_pairs_of_blocks(spark):
+    chunks = spark.createDataFrame([(1, 1, [1.0, 0.0])], "vec_id bigint, doc_id bigint, embedding array<float>")
+    questions = spark.createDataFrame([(7, [1.0, 0.0])], "question_id bigint, embedding array<float>")
+    plan = top_k_similar(questions, chunks)._jdf.queryExecution().sparkPlan().toString()
+    # Rows of a join that carry whole blocks fill a worker's batches; chained Python steps keep several workers for each task.
+    assert len(re.findall("InArrow|InPandas|ArrowEvalPython", plan)) == 1
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 def test_contexts_and_model_calls(spark):
     ranked = spark.createDataFrame([(1, 2, 20), (1, 1, 10)], "question_id bigint, rank int, vec_id bigint")
     chunks = spark.createDataFrame([(10, "first"), (20, "second")], "vec_id bigint, content string")
