@@ -89,9 +89,10 @@ def local_text(c: Column, length: int = 19) -> Column:
 
 def local_as_utc(c: Column) -> Column:
     """Read a zone-less timestamp as a UTC instant (microseconds kept)."""
-    whole = _utc_instant(local_text(c), "yyyy-MM-dd HH:mm:ss")
-    micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint") % F.lit(1_000_000)
-    return F.timestamp_micros(F.unix_micros(whole) + micros)
+    local = c.cast("timestamp_ntz")  # its fields never depend on the session time zone
+    minutes = F.unix_date(local.cast("date")).cast("bigint") * F.lit(1440) + F.hour(local) * F.lit(60) + F.minute(local)
+    micros = (F.date_part(F.lit("SECOND"), local) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_micros(minutes * F.lit(60_000_000) + micros)
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

@@ -232,6 +232,9 @@ def staging_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 MONEY = "decimal(38,9)"
 
+#: Rows in each part of a monthly file, about a second's work for the task that reads it.
+FILE_ROWS = 50_000
+
 #: Columns that the warehouse takes from each service's files, with their types there.
 WAREHOUSE_LAYOUTS = {
     "yellow": [
@@ -319,7 +322,11 @@ def warehouse_merge(spark: SparkSession, source: DataFrame, service: str, name:
     if months:
         source = from_months(source, service, months)
     layout = [c for c, _ in LAYOUTS[service]]
-    source.select(*layout, "source_file").hint("rebalance", "source_file").write.partitionBy("source_file").parquet(f"{folder}/files")
+    # A month in one file would be typed and fingerprinted by one task, while the other months wait.
+    (
+        source.select(*layout, "source_file").hint("rebalance", "source_file")
+        .write.option("maxRecordsPerFile", FILE_ROWS).partitionBy("source_file").parquet(f"{folder}/files")
+    )
     names = [r[0] for r in source.select("source_file").distinct().collect()]
     for file_name in sorted(names):
         warehouse_load_month(spark, service, file_name, f"{folder}/files", name, folder)

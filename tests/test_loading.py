@@ -35,6 +35,15 @@ def test_warehouse_load_is_rerun_safe_and_described(spark):
     assert all(c.description for c in spark.catalog.listColumns(name))
 
 
+def test_large_month_is_loaded_by_many_tasks(spark):
+    name = "warehouse_large_month"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    one = yellow_frame(spark, [yellow_row(source_file=JAN)])
+    month = one.drop("VendorID").crossJoin(spark.range(150_000).withColumnRenamed("id", "VendorID")).select(one.columns)
+    assert warehouse_merge(spark, month, "yellow", name).count() == 150_000
+    assert len(spark.table(f"{name}_month").inputFiles()) > 1
+
+
 def _ids(df):
     return sorted(r["VendorID"] for r in df.collect())
 
