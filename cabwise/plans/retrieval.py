@@ -83,13 +83,6 @@ def _blocks(rows: DataFrame, ids: list[str], name: str, size: int) -> tuple[Data
     return usable.withColumn(name, F.pmod(F.xxhash64(*ids, "embedding"), F.lit(n)).cast("int")), n
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    vectors = vectors.reshape(rows.num_rows, -1)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors
-
-
 def top_k_similar(questions: DataFrame, chunks: DataFrame, k: int = 3, block: int = 16384) -> DataFrame:
     """Exact top-k chunks per question by cosine similarity.
 
@@ -105,15 +98,22 @@ def top_k_similar(questions: DataFrame, chunks: DataFrame, k: int = 3, block: in
     c_rows = c_rows.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     schema = pa.schema([("question_id", pa.int64()), ("vec_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
 
+    # Nested, so that it is sent along: workers need not have this library.
+    def unit_vectors(rows: pa.Table) -> np.ndarray:
+        vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+        vectors = vectors.reshape(rows.num_rows, -1)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        return vectors
+
     def best(asked: pa.Table, stored: pa.Table) -> pa.Table:
         if not asked.num_rows or not stored.num_rows:
             return schema.empty_table()
         stored = stored.sort_by("vec_id")  # the first of equal scores is then the smallest vec_id
-        by_dimension = _unit_vectors(stored).T
+        by_dimension = unit_vectors(stored).T
         undefined, taken = -2.0, -3.0  # below every cosine
         found = []
         for start in range(0, asked.num_rows, 32):
-            scores = _unit_vectors(asked.slice(start, 32)) @ by_dimension
+            scores = unit_vectors(asked.slice(start, 32)) @ by_dimension
             scores[np.isnan(scores)] = undefined
             row = np.arange(len(scores))
             for _ in range(min(k, stored.num_rows)):
